@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 from tablelens.functions.columns import MISSING_TOKENS, col, is_missing, string_columns
 
 
-def _count_columns(df: DataFrame, tokens: Sequence[str] | None) -> DataFrame:
+def missing_count_row(df: DataFrame, tokens: Sequence[str] | None = None) -> DataFrame:
+    """One row: ``_total`` rows and ``_m<i>`` missing cells of the i-th column.
+
+    This is the only aggregate of every missing-value report; a streaming job
+    keeps it as its state.
+    """
     aggs = [F.count_if(is_missing(df, c, tokens)).alias(f"_m{i}") for i, c in enumerate(df.columns)]
     return df.agg(F.count(F.lit(1)).alias("_total"), *aggs)
 
@@ -33,6 +38,20 @@ def _long(one_row: DataFrame, names: Sequence[str]) -> DataFrame:
     return one_row.select(F.col("_total"), F.inline(F.array(*cells)))
 
 
+def report_from_counts(one_row: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The missing report from the row of :func:`missing_count_row`."""
+    long = _long(one_row, names)
+    return (
+        long.where(F.col("n_missing") > 0)
+        .select(
+            "column_name",
+            "n_missing",
+            (F.try_divide(F.col("n_missing"), F.col("_total")) * F.lit(100)).alias("pct_missing"),
+        )
+        .orderBy(F.desc("n_missing"), F.asc("column_name"))
+    )
+
+
 def missing_counts(df: DataFrame, tokens: Sequence[str] | None = None) -> DataFrame:
     """``(position, column_name, n_missing)`` for every column, zeros included.
 
@@ -41,7 +60,7 @@ def missing_counts(df: DataFrame, tokens: Sequence[str] | None = None) -> DataFr
     """
     if not df.columns:
         return df.sparkSession.createDataFrame([], "position int, column_name string, n_missing bigint")
-    return _long(_count_columns(df, tokens), df.columns).select("position", "column_name", "n_missing")
+    return _long(missing_count_row(df, tokens), df.columns).select("position", "column_name", "n_missing")
 
 
 def missing_count(df: DataFrame, column: str, tokens: Sequence[str] | None = None) -> DataFrame:
@@ -58,16 +77,7 @@ def missing_report(df: DataFrame, tokens: Sequence[str] | None = None) -> DataFr
     """
     if not df.columns:
         return df.sparkSession.createDataFrame([], "column_name string, n_missing bigint, pct_missing double")
-    long = _long(_count_columns(df, tokens), df.columns)
-    return (
-        long.where(F.col("n_missing") > 0)
-        .select(
-            "column_name",
-            "n_missing",
-            (F.try_divide(F.col("n_missing"), F.col("_total")) * F.lit(100)).alias("pct_missing"),
-        )
-        .orderBy(F.desc("n_missing"), F.asc("column_name"))
-    )
+    return report_from_counts(missing_count_row(df, tokens), df.columns)
 
 
 def missing_report_by(

@@ -25,44 +25,64 @@ def _pearson(sxy: Column, sxx: Column, syy: Column) -> Column:
     return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
-def corr_with(
-    df: DataFrame, target: str, columns: Sequence[str] | None = None, by: Sequence[str] = ()
+def correlation_moments(
+    df: DataFrame, target: str, columns: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Correlation of each numeric column with ``target``.
+    """``(*by, column_name, _sxy, _sxx, _syy)``: the pairwise moments behind each correlation.
 
-    Returns ``(*by, column_name, corr)`` with one row per group and column,
-    the target itself included.  Values that are null, NaN or infinite are
-    skipped pairwise.  The aggregate is partial per task, so a group that
-    holds most rows is no slower than others.
+    One grouped aggregate over the unpivoted cells; the moments merge across
+    tasks (and across the batches of a stream) without losing precision.
     """
     by = list(by)
-    names = list(columns) if columns is not None else numeric_columns(df, exclude=by)
     y = numeric_value(df, target, finite=True)
     cells = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("column_name"), numeric_value(df, c, finite=True).alias("_x")) for c in names])
+        F.array(*[F.struct(F.lit(c).alias("column_name"), numeric_value(df, c, finite=True).alias("_x")) for c in columns])
     )
     long = (
         df.select(*[col(b).alias(b) for b in by], y.alias("_y"), cells.alias("_cell"))
         .select(*by, "_y", "_cell.column_name", "_cell._x")
         .where(F.col("_x").isNotNull() & F.col("_y").isNotNull())
     )
-    moments = long.groupBy(*by, "column_name").agg(
+    return long.groupBy(*by, "column_name").agg(
         F.regr_sxy("_y", "_x").alias("_sxy"),
         F.regr_sxx("_y", "_x").alias("_sxx"),
         F.regr_syy("_y", "_x").alias("_syy"),
     )
+
+
+def correlations_from_moments(moments: DataFrame, columns: Sequence[str], groups: DataFrame | None = None,
+                              by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, column_name, corr)`` with a row for every column (and group), null without data."""
+    by = list(by)
     corr = moments.select(*by, "column_name", _pearson(F.col("_sxy"), F.col("_sxx"), F.col("_syy")).alias("corr"))
-    # Every column appears even without a single complete pair.
-    name_array = F.array(*[F.lit(c) for c in names])
+    name_array = F.array(*[F.lit(c) for c in columns])
     if by:
-        keys_present = reduce(lambda a, b: a & b, [F.col(b).isNotNull() for b in by])
-        groups = df.select(*[col(b).alias(b) for b in by]).where(keys_present).distinct()
         grid = groups.select(*by, F.explode(name_array).alias("column_name"))
     else:
-        grid = df.sparkSession.range(1).select(F.explode(name_array).alias("column_name"))
+        grid = moments.sparkSession.range(1).select(F.explode(name_array).alias("column_name"))
     return grid.join(corr, [*by, "column_name"], "left").select(*by, "column_name", "corr")
 
 
+def corr_with(
+    df: DataFrame, target: str, columns: Sequence[str] | None = None, by: Sequence[str] = ()
+) -> DataFrame:
+    """Correlation of each numeric column with ``target``.
+
+    Returns ``(*by, column_name, corr)`` with one row per group and column,
+    the target itself included.  Values that are null, NaN or infinite are
+    skipped pairwise.  The aggregate is partial per task, so a group that
+    holds most rows is no slower than others.
+    """
+    by = list(by)
+    names = list(columns) if columns is not None else numeric_columns(df, exclude=by)
+    moments = correlation_moments(df, target, names, by)
+    groups = None
+    if by:
+        keys_present = reduce(lambda a, b: a & b, [F.col(b).isNotNull() for b in by])
+        groups = df.select(*[col(b).alias(b) for b in by]).where(keys_present).distinct()
+    return correlations_from_moments(moments, names, groups, by)
+
+
 def sort_correlations(corr: DataFrame) -> DataFrame:
     """Weakest first: ``corr`` ascending, nulls last, ties by column name."""
     return corr.orderBy(F.col("corr").asc_nulls_last(), F.col("column_name").asc())

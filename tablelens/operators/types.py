@@ -29,7 +29,7 @@ TYPE_NAMES = {"bigint": "bigint", "double": "double", "boolean": "boolean", "str
 
 def _fails(c: Column) -> tuple[Column, Column, Column]:
     present = c.isNotNull()
-    not_int = present & ~(c.rlike(INTEGER_PATTERN) & F.try_cast(c, "bigint").isNotNull())
+    not_int = present & ~(c.rlike(INTEGER_PATTERN) & c.try_cast("bigint").isNotNull())
     not_dec = present & ~c.rlike(DECIMAL_PATTERN)
     not_bool = present & ~c.isin(list(BOOLEAN_WORDS))
     return not_int, not_dec, not_bool

@@ -41,8 +41,9 @@ FILE_NAME_COLUMN = "file_name"
 # join is a regular shuffle join.
 BROADCAST_FILE_LIMIT = 200_000
 
-# A quoted CSV field: quote, then anything but a quote or a doubled quote, then quote.
-_QUOTED_FIELD = r'"(?:[^"]|"")*"'
+# A quoted CSV field: quote, text without quotes or with doubled quotes, quote.
+# Possessive runs keep the regex engine from recursing once per character.
+_QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 
 
 def list_sources(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
@@ -222,7 +223,11 @@ def read_csv_as_text(
         table = F.broadcast(table)
     joined = scan.join(table, scan[FILE_COLUMN] == table["_hpath"])
     n_fields = _field_count(F.col(raw_name), width)
-    too_long = n_fields > F.col("_hwidth")
+    # Spark refuses a CSV scan whose only column is the raw-text one (as in a
+    # bare row count), so the check also reads the first field; the extra
+    # term is always true.
+    reads_first = F.coalesce(F.length(F.col("_f0")), F.lit(0)) >= 0
+    too_long = (n_fields > F.col("_hwidth")) & reads_first
     error = F.raise_error(
         F.concat(
             F.lit("row longer than its header in "),
