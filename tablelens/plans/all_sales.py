@@ -173,3 +173,12 @@ MISSING_REPORT_LEGACY_SALES_SQL = (
     )
     + "\n) WHERE n_missing > 0"
 )
+
+
+def _explore_sql() -> str:
+    from tablelens.plans.house_sales import exploration_sizes_sql
+
+    return exploration_sizes_sql(f"({ALL_SALES_SQL})", MISSING_REPORT_ALL_SALES_SQL, len(_ALL_NUMERIC))
+
+
+EXPLORE_ALL_SALES_SQL = _explore_sql()

@@ -364,3 +364,116 @@ def first_five_sales(spark: SparkSession, folder: str) -> DataFrame:
 def explore_house_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Run and write every exploration section; return each section's row count."""
     return write_exploration(spark, house_sales(spark, folder), SALES_EXPLORATION)
+
+
+# --- more DuckDB statements of the same results ----------------------------------
+
+_FLOAT_COLUMNS = ("lot_frontage", "basement_area", "garage_area")
+SALES_COLUMNS = (
+    "sale_id", "parcel_id", "sold_at", "recorded_at", "neighborhood", "ms_zoning", "central_air",
+    "building_type", "lot_area", "lot_frontage", "overall_quality", "overall_condition", "year_built",
+    "year_remodeled", "living_area", "basement_area", "garage_cars", "garage_area", "full_baths",
+    "bedrooms", "fireplaces", "pool_area", "misc_value", "paved_drive", "schema_version", "sale_type",
+    "sale_condition", "remarks", "sale_price",
+)
+
+
+def _num_sql(c: str, finite: bool = False) -> str:
+    """A numeric column as DOUBLE with NaN (and, if ``finite``, infinity) as NULL."""
+    if c == "paved_drive":
+        return f"CASE WHEN {c} THEN 1.0 WHEN NOT {c} THEN 0.0 END"
+    if c in _FLOAT_COLUMNS:
+        bad = f"isnan({c}) OR isinf({c})" if finite else f"isnan({c})"
+        return f"CASE WHEN {bad} THEN NULL ELSE {c} END"
+    return f"{c}::DOUBLE"
+
+
+MISSING_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT {i}::INTEGER AS position, '{c}' AS column_name, "
+    f"count_if({c} IS NULL{' OR isnan(' + c + ')' if c in _FLOAT_COLUMNS else ''})::BIGINT AS n_missing FROM house_sales"
+    for i, c in enumerate(SALES_COLUMNS)
+)
+
+
+def histogram_sql(source: str, value: str, column_name: str | None = None) -> str:
+    """Sixty bins of ``value`` over ``source`` (a table or subquery), edges as the library computes them."""
+    label = f"'{column_name}' AS column_name, " if column_name else ""
+    return f"""
+SELECT {label}bin, lower, upper, n FROM (
+WITH v AS (SELECT {value} AS x FROM {source}),
+p AS (SELECT x FROM v WHERE x IS NOT NULL),
+r AS (
+  SELECT CASE WHEN count(x) = 0 THEN 0.0 WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+         CASE WHEN count(x) = 0 THEN 1.0 WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi
+  FROM p),
+b AS (
+  SELECT i::INTEGER AS bin, lo + i::DOUBLE * ((hi - lo) / 60.0) AS lower,
+         CASE WHEN i = 59 THEN hi ELSE lo + (i + 1)::DOUBLE * ((hi - lo) / 60.0) END AS upper
+  FROM r, range(60) t(i))
+SELECT bin, lower, upper,
+       (SELECT count(*) FROM p WHERE x >= lower AND (x < upper OR (bin = 59 AND x <= upper)))::BIGINT AS n
+FROM b)
+"""
+
+
+HISTOGRAM_EACH_NUMERIC_COLUMN_SQL = "\nUNION ALL\n".join(
+    histogram_sql("(SELECT * FROM house_sales WHERE sale_price IS NOT NULL)", _num_sql(c), c)
+    for c in SALES_NUMERIC_COLUMNS
+)
+
+
+def _fences_sql(c: str) -> str:
+    v = _num_sql(c)
+    return f"""
+SELECT '{c}' AS column_name, n, q1, q3, lower_fence, upper_fence, n_outliers FROM (
+WITH p AS (SELECT {v} AS x FROM house_sales WHERE sale_price IS NOT NULL),
+q AS (SELECT count(x)::BIGINT AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM p),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence FROM q)
+SELECT n, q1, q3, lower_fence, upper_fence,
+       CASE WHEN n = 0 THEN NULL ELSE (SELECT count(*) FROM p WHERE x < lower_fence OR x > upper_fence) END::BIGINT
+         AS n_outliers
+FROM f)
+"""
+
+
+OUTLIERS_EACH_NUMERIC_COLUMN_SQL = "\nUNION ALL\n".join(_fences_sql(c) for c in SALES_NUMERIC_COLUMNS)
+
+CORRELATION_MATRIX_SQL = (
+    "SELECT column_a, column_b, CASE WHEN r IS NULL OR isnan(r) THEN NULL "
+    "ELSE greatest(-1.0, least(1.0, r)) END AS corr FROM (\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{a}' AS column_a, '{b}' AS column_b, corr({_num_sql(b, True)}, {_num_sql(a, True)}) AS r "
+        "FROM house_sales WHERE sale_price IS NOT NULL"
+        for a in SALES_NUMERIC_COLUMNS
+        for b in SALES_NUMERIC_COLUMNS
+    )
+    + "\n)"
+)
+
+FIRST_FIVE_SALES_SQL = (
+    "SELECT (row_number() OVER ())::INTEGER AS position, * FROM (SELECT * FROM house_sales LIMIT 5)"
+)
+
+
+def exploration_sizes_sql(source: str, missing_report_sql: str, numeric: int, flag: str = "central_air",
+                          zoning: str = "ms_zoning", target: str = "sale_price") -> str:
+    """Row counts of every exploration section over ``source`` (a table or subquery)."""
+    priced = f"(SELECT * FROM {source} WHERE {target} IS NOT NULL) AS s"
+    box = f"""(WITH v AS (SELECT {flag} AS k, {target}::DOUBLE AS x FROM {source} WHERE {target} IS NOT NULL AND {flag} IS NOT NULL),
+q AS (SELECT k, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM v GROUP BY k)
+SELECT count(*) AS n FROM v JOIN q USING (k) WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1))"""
+    return f"""
+SELECT 'loaded' AS result_name, count(*)::BIGINT AS n_rows FROM {source}
+UNION ALL SELECT 'missing_report', count(*)::BIGINT FROM ({missing_report_sql})
+UNION ALL SELECT 'unpriced', count(*)::BIGINT FROM {source} WHERE {target} IS NULL
+UNION ALL SELECT 'priced', count(*)::BIGINT FROM {priced}
+UNION ALL SELECT 'histogram', 60::BIGINT
+UNION ALL SELECT 'correlation', {numeric}::BIGINT
+UNION ALL SELECT 'box_stats', count(DISTINCT {flag})::BIGINT FROM {priced}
+UNION ALL SELECT 'outliers', (SELECT n FROM {box})::BIGINT
+UNION ALL SELECT 'filtered', count(*)::BIGINT FROM {priced} WHERE {target} > 600000 AND {flag} = 'Y'
+UNION ALL SELECT 'group_means', count(DISTINCT {zoning})::BIGINT FROM {priced}
+"""
+
+
+EXPLORE_HOUSE_SALES_SQL = exploration_sizes_sql("house_sales", MISSING_REPORT_SQL, len(SALES_NUMERIC_COLUMNS))

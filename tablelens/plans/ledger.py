@@ -117,3 +117,41 @@ NORMALIZE_MISSING_TOKENS_SQL = (
     + ", ".join(f"CASE WHEN list_contains({_TOKENS_SQL}, {c}) THEN NULL ELSE {c} END AS {c}" for c in LEDGER_CELLS)
     + " FROM raw_sale_rows"
 )
+
+# The typed ledger in DuckDB, with the types inference gives on these columns.
+_LEDGER_TYPES = {
+    "id": "BIGINT", "ms_zoning": "VARCHAR", "central_air": "VARCHAR", "lot_area": "BIGINT", "lot_frontage": "DOUBLE",
+    "year_built": "BIGINT", "living_area": "BIGINT", "garage_cars": "VARCHAR", "paved_drive": "BOOLEAN",
+    "sold_on": "VARCHAR", "remarks": "VARCHAR", "sale_price": "BIGINT",
+}
+
+TYPE_RAW_SALE_ROWS_SQL = (
+    "SELECT line_id, file_name, line_number, "
+    + ", ".join(
+        f"(CASE WHEN list_contains({_TOKENS_SQL}, {c}) THEN NULL ELSE {c} END)::{_LEDGER_TYPES[c]} AS {c}"
+        for c in LEDGER_CELLS
+    )
+    + " FROM raw_sale_rows"
+)
+
+
+def _typed_missing_report_sql() -> str:
+    parts = [
+        f"SELECT '{c}' AS column_name, count_if({c} IS NULL)::BIGINT AS n_missing, count(*) AS total FROM t"
+        for c in LEDGER_COLUMNS
+    ]
+    return (
+        f"WITH t AS ({TYPE_RAW_SALE_ROWS_SQL})\nSELECT column_name, n_missing, n_missing / total * 100 AS pct_missing "
+        "FROM (\n" + "\nUNION ALL\n".join(parts) + "\n) WHERE n_missing > 0"
+    )
+
+
+def _explore_sql() -> str:
+    from tablelens.plans.house_sales import exploration_sizes_sql
+
+    # line_id and line_number, plus the cells typed as numbers or booleans.
+    numeric = 2 + sum(1 for t in _LEDGER_TYPES.values() if t in ("BIGINT", "DOUBLE", "BOOLEAN"))
+    return exploration_sizes_sql(f"({TYPE_RAW_SALE_ROWS_SQL})", _typed_missing_report_sql(), numeric)
+
+
+EXPLORE_RAW_SALE_ROWS_SQL = _explore_sql()

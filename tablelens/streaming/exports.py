@@ -52,7 +52,16 @@ def load_exports_stream(
     Run it again with the same ``output`` and ``checkpoint`` after new files
     arrive (or after a stop): only files not yet loaded are read.
     """
-    reader = spark.readStream.format("binaryFile").option("pathGlobFilter", pattern)
+    # The file metadata schema of the binaryFile source; the content is never read.
+    listing = T.StructType(
+        [
+            T.StructField("path", T.StringType(), False),
+            T.StructField("modificationTime", T.TimestampType(), False),
+            T.StructField("length", T.LongType(), False),
+            T.StructField("content", T.BinaryType(), True),
+        ]
+    )
+    reader = spark.readStream.format("binaryFile").schema(listing).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.load(folder).select("path")
