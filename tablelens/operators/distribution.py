@@ -106,8 +106,10 @@ def histogram_long(df: DataFrame, columns: Sequence[str], bins: int = 60, weight
     )
     counts = binned.groupBy("column_name", "bin").agg(F.sum("_wt").alias("n"))
     grid = _bins_grid(ranges, bins)
-    return grid.join(counts, ["column_name", "bin"], "left").select(
-        "column_name", "bin", "lower", "upper", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")
+    return (
+        grid.join(counts, ["column_name", "bin"], "left")
+        .select("column_name", "bin", "lower", "upper", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
+        .orderBy("column_name", "bin")
     )
 
 

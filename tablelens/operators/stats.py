@@ -51,10 +51,16 @@ def correlation_moments(
 
 
 def correlations_from_moments(moments: DataFrame, columns: Sequence[str], groups: DataFrame | None = None,
-                              by: Sequence[str] = ()) -> DataFrame:
-    """``(*by, column_name, corr)`` with a row for every column (and group), null without data."""
+                              by: Sequence[str] = (), target: str | None = None) -> DataFrame:
+    """``(*by, column_name, corr)`` with a row for every column (and group), null without data.
+
+    The target's correlation with itself is exactly 1.0 wherever it is defined.
+    """
     by = list(by)
-    corr = moments.select(*by, "column_name", _pearson(F.col("_sxy"), F.col("_sxx"), F.col("_syy")).alias("corr"))
+    r = _pearson(F.col("_sxy"), F.col("_sxx"), F.col("_syy"))
+    if target is not None:
+        r = F.when((F.col("column_name") == F.lit(target)) & r.isNotNull(), F.lit(1.0)).otherwise(r)
+    corr = moments.select(*by, "column_name", r.alias("corr"))
     name_array = F.array(*[F.lit(c) for c in columns])
     if by:
         grid = groups.select(*by, F.explode(name_array).alias("column_name"))
@@ -80,7 +86,7 @@ def corr_with(
     if by:
         keys_present = reduce(lambda a, b: a & b, [F.col(b).isNotNull() for b in by])
         groups = df.select(*[col(b).alias(b) for b in by]).where(keys_present).distinct()
-    return correlations_from_moments(moments, names, groups, by)
+    return correlations_from_moments(moments, names, groups, by, target)
 
 
 def sort_correlations(corr: DataFrame) -> DataFrame:
@@ -120,7 +126,10 @@ def corr_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
         F.regr_sxx("_y", "_x").alias("_sxx"),
         F.regr_syy("_y", "_x").alias("_syy"),
     )
-    tri = moments.select("_i", "_j", _pearson(F.col("_sxy"), F.col("_sxx"), F.col("_syy")).alias("corr"))
+    r = _pearson(F.col("_sxy"), F.col("_sxx"), F.col("_syy"))
+    # A column's correlation with itself is exactly 1.0 wherever it is defined.
+    r = F.when((F.col("_i") == F.col("_j")) & r.isNotNull(), F.lit(1.0)).otherwise(r)
+    tri = moments.select("_i", "_j", r.alias("corr"))
     spark = df.sparkSession
     grid_rows = [(i, j, names[i], names[j]) for i in range(k) for j in range(k)]
     grid = spark.createDataFrame(grid_rows, "_a int, _b int, column_a string, column_b string")

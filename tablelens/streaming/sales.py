@@ -208,7 +208,7 @@ class SalesStream:
         s = drop_missing(self.stream(), self.target)
         names = numeric_columns(s)
         moments = run_aggregate(correlation_moments(s, self.target, names), ["column_name"], output, checkpoint)
-        return sort_correlations(correlations_from_moments(moments, names))
+        return sort_correlations(correlations_from_moments(moments, names, target=self.target))
 
 
 def token_census_stream(stream: DataFrame, columns: Sequence[str], tokens: Sequence[str],
