@@ -14,7 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import col, numeric_value
-from tablelens.operators.quantiles import WEIGHT, approx_quantiles, exact_quantiles, value_frequencies
+from tablelens.operators.quantiles import (
+    WEIGHT,
+    approx_quantiles,
+    chunked_frequencies,
+    exact_quantiles,
+    value_frequencies,
+)
 
 _INF = float("inf")
 
@@ -165,10 +171,16 @@ def _whiskers(values: DataFrame, fenced: DataFrame, by: Sequence[str], weight: C
 
 
 def box_stats_from_frequencies(freq: DataFrame, by: Sequence[str], whis: float = 1.5, weight: str = WEIGHT) -> DataFrame:
-    """Box-plot numbers from a ``(*by, _v, weight)`` value-frequency table."""
+    """Box-plot numbers from a ``(*by, _v, weight)`` value-frequency table.
+
+    The frequency table is written once (range-chunked); the quartile and
+    whisker passes both read it.
+    """
     by = list(by)
-    stats = exact_quantiles(freq, by, "_v", [0.25, 0.5, 0.75], weight=weight, names=["q1", "median", "q3"])
-    return _whiskers(freq, _fences(stats, whis), by, F.col(weight))
+    chunked = chunked_frequencies(freq, by, "_v")
+    stats = exact_quantiles(freq, by, "_v", [0.25, 0.5, 0.75], weight=weight, names=["q1", "median", "q3"],
+                            chunked=chunked)
+    return _whiskers(chunked.drop("_chunk"), _fences(stats, whis), by, F.col(weight))
 
 
 def box_stats(df: DataFrame, column: str, by: str | Sequence[str], whis: float = 1.5, approx: bool = False,
@@ -201,16 +213,25 @@ def quartile_fences(df: DataFrame, column: str, by: Sequence[str], whis: float =
                         (F.col("q3") + F.lit(whis) * iqr).alias("_hi_f"))
 
 
-def outliers(df: DataFrame, column: str, by: str | Sequence[str], whis: float = 1.5) -> DataFrame:
+def outliers(df: DataFrame, column: str, by: str | Sequence[str], whis: float = 1.5,
+             stats: DataFrame | None = None) -> DataFrame:
     """Rows whose value lies strictly outside its group's fences; every column kept.
 
-    The fences are one row per group.  The join back to the full rows is left
-    to adaptive execution: it broadcasts the fences when they are small and
-    otherwise falls back to a sort-merge join whose skewed partitions it
-    splits.
+    ``stats`` may hold the groups' ``q1`` and ``q3`` already (for instance a
+    written :func:`box_stats` result); otherwise the exact quartiles are
+    computed.  The fences are one row per group.  The join back to the full
+    rows is left to adaptive execution: it broadcasts the fences when they
+    are small and otherwise falls back to a sort-merge join whose skewed
+    partitions it splits.
     """
     by = [by] if isinstance(by, str) else list(by)
-    fences = quartile_fences(df, column, by, whis).select(*[F.col(b).alias(f"_k{i}") for i, b in enumerate(by)], "_lo_f", "_hi_f")
+    if stats is None:
+        fences = quartile_fences(df, column, by, whis)
+    else:
+        iqr = F.col("q3") - F.col("q1")
+        fences = stats.select(*by, (F.col("q1") - F.lit(whis) * iqr).alias("_lo_f"),
+                              (F.col("q3") + F.lit(whis) * iqr).alias("_hi_f"))
+    fences = fences.select(*[F.col(b).alias(f"_k{i}") for i, b in enumerate(by)], "_lo_f", "_hi_f")
     v = numeric_value(df, column)
     cond = None
     for i, b in enumerate(by):
@@ -230,7 +251,9 @@ def outlier_fences(df: DataFrame, columns: Sequence[str], whis: float = 1.5) ->
     spark = df.sparkSession
     long = _long_values(df, columns)
     freq = value_frequencies(long, ["column_name"], "_v")
-    stats = exact_quantiles(freq, ["column_name"], "_v", [0.25, 0.75], names=["q1", "q3"])
+    chunked = chunked_frequencies(freq, ["column_name"], "_v")
+    stats = exact_quantiles(freq, ["column_name"], "_v", [0.25, 0.75], names=["q1", "q3"], chunked=chunked)
+    freq = chunked.drop("_chunk")
     iqr = F.col("q3") - F.col("q1")
     fenced = stats.select("column_name", "n", "q1", "q3",
                           (F.col("q1") - F.lit(whis) * iqr).alias("lower_fence"),

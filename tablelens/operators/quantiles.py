@@ -45,6 +45,18 @@ def _chunks(spark) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
 
 
+def chunked_frequencies(freq: DataFrame, keys: Sequence[str], value: str, num_chunks: int | None = None) -> DataFrame:
+    """Write the frequency table once, range-partitioned, with each row's ``_chunk``.
+
+    Every later use reads these files, so all steps see the same chunks (a
+    recomputed range exchange may sample other bounds) and the scan and
+    fold behind ``freq`` run once.
+    """
+    chunks = num_chunks or _chunks(freq.sparkSession)
+    ranged = freq.repartitionByRange(chunks, *keys, value).withColumn("_chunk", F.spark_partition_id())
+    return write_result(freq.sparkSession, ranged, "quantile_chunks")
+
+
 def exact_quantiles(
     freq: DataFrame,
     keys: Sequence[str],
@@ -53,22 +65,17 @@ def exact_quantiles(
     weight: str = WEIGHT,
     names: Sequence[str] | None = None,
     num_chunks: int | None = None,
+    chunked: DataFrame | None = None,
 ) -> DataFrame:
     """Exact interpolated quantiles per group from a value-frequency table.
 
     Returns ``(*keys, n, <name per prob>)`` where ``n`` is the summed weight
-    of the group.  ``value`` must be numeric and non-null.
+    of the group.  ``value`` must be numeric and non-null.  ``chunked`` may
+    be the result of :func:`chunked_frequencies` for ``freq``.
     """
     keys = list(keys)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
-    chunks = num_chunks or _chunks(freq.sparkSession)
-    # The chunk of each value is written once: both branches below must see
-    # the same chunks, and a recomputed range exchange may sample other bounds.
-    ranged = write_result(
-        freq.sparkSession,
-        freq.repartitionByRange(chunks, *keys, value).withColumn("_chunk", F.spark_partition_id()),
-        "quantile_chunks",
-    )
+    ranged = chunked if chunked is not None else chunked_frequencies(freq, keys, value, num_chunks)
 
     totals = ranged.groupBy("_chunk", *keys).agg(F.sum(weight).alias("_cw"))
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)

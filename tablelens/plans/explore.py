@@ -62,33 +62,44 @@ class Exploration:
         return [greater_than(df, self.target, self.threshold), equals(df, self.box_by, self.flag_value)]
 
 
-def explore_sections(df: DataFrame, plan: Exploration, priced: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Every section as a lazy DataFrame, keyed by section name, in order.
+def _builders(df: DataFrame, plan: Exploration, priced: DataFrame | None = None) -> dict[str, Callable[[], DataFrame]]:
+    """How to build each section; nothing runs until a builder is called.
 
-    ``priced`` may be a materialised copy of the rows with a target; without
-    it the cleaning filter is part of each later plan.
+    The exact quartiles write their chunk table when built, so sections are
+    built only when they are wanted.
     """
     cleaned = priced if priced is not None else drop_missing(df, plan.target)
     numeric = numeric_columns(cleaned)
     return {
-        "loaded": df,
-        "missing_report": missing_report(df),
-        "unpriced": keep_missing(df, plan.target),
-        "priced": cleaned,
-        "histogram": histogram(cleaned, plan.target, plan.bins),
-        "correlation": sort_correlations(corr_with(cleaned, plan.target, numeric)),
-        "box_stats": box_stats(cleaned, plan.target, plan.box_by, plan.whis),
-        "outliers": outliers(cleaned, plan.target, plan.box_by, plan.whis),
-        "filtered": filter_rows(cleaned, *plan.filter_masks(cleaned)),
-        "group_means": group_mean(cleaned, plan.mean_by, numeric),
+        "loaded": lambda: df,
+        "missing_report": lambda: missing_report(df),
+        "unpriced": lambda: keep_missing(df, plan.target),
+        "priced": lambda: cleaned,
+        "histogram": lambda: histogram(cleaned, plan.target, plan.bins),
+        "correlation": lambda: sort_correlations(corr_with(cleaned, plan.target, numeric)),
+        "box_stats": lambda: box_stats(cleaned, plan.target, plan.box_by, plan.whis),
+        "outliers": lambda: outliers(cleaned, plan.target, plan.box_by, plan.whis),
+        "filtered": lambda: filter_rows(cleaned, *plan.filter_masks(cleaned)),
+        "group_means": lambda: group_mean(cleaned, plan.mean_by, numeric),
     }
 
 
+def explore_sections(df: DataFrame, plan: Exploration, priced: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Every section as a DataFrame, keyed by section name, in order.
+
+    ``priced`` may be a materialised copy of the rows with a target; without
+    it the cleaning filter is part of each later plan.
+    """
+    return {name: build() for name, build in _builders(df, plan, priced).items()}
+
+
 def write_exploration(spark: SparkSession, df: DataFrame, plan: Exploration, folder: str | None = None) -> DataFrame:
     """Write every section under ``folder`` and return ``(result_name, n_rows)``.
 
     ``folder`` defaults to a new folder under the shared folder.  Each
-    section's row count is read from its written table.
+    section's row count is read from its written table.  The outliers take
+    their fences from the written box-plot quartiles, so the exact quantile
+    job runs once.
     """
     folder = folder or new_location(spark, "exploration")
     written: dict[str, DataFrame] = {}
@@ -96,10 +107,13 @@ def write_exploration(spark: SparkSession, df: DataFrame, plan: Exploration, fol
     written["missing_report"] = write_table(missing_report(df), f"{folder}/missing_report")
     written["unpriced"] = write_table(keep_missing(df, plan.target), f"{folder}/unpriced")
     written["priced"] = write_table(drop_missing(df, plan.target), f"{folder}/priced")
-    sections = explore_sections(written["loaded"], plan, priced=written["priced"])
+    builders = _builders(written["loaded"], plan, priced=written["priced"])
+    builders["outliers"] = lambda: outliers(
+        written["priced"], plan.target, plan.box_by, plan.whis, stats=written["box_stats"]
+    )
     for name in SECTIONS:
         if name not in written:
-            written[name] = write_table(sections[name], f"{folder}/{name}")
+            written[name] = write_table(builders[name](), f"{folder}/{name}")
     rows = [(name, written[name].count()) for name in SECTIONS]
     return spark.createDataFrame(rows, "result_name string, n_rows bigint")
 

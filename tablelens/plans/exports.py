@@ -25,6 +25,7 @@ from tablelens.sources.csv_folder import (
     FILE_NAME_COLUMN,
     ROW_COLUMN,
     list_sources,
+    materialize_text,
     read_csv_as_text,
     read_headers,
     source_paths,
@@ -87,7 +88,7 @@ def loaded_exports(spark: SparkSession, folder: str, keep_source: bool = False)
     become null.  With ``keep_source`` the rows keep ``file_name`` and their
     place in the file.
     """
-    text = read_csv_as_text(spark, _paths(spark, folder))
+    text = materialize_text(spark, read_csv_as_text(spark, _paths(spark, folder)))
     return type_text_table(text, MISSING_TOKENS, keep_source=keep_source)
 
 

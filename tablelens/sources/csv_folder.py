@@ -272,10 +272,21 @@ def load_csv_folder(
     """
     listed = list_sources(spark, path, pattern)
     paths = source_paths(listed)
-    text = read_csv_as_text(spark, paths, multiline=multiline)
+    text = materialize_text(spark, read_csv_as_text(spark, paths, multiline=multiline))
     return type_text_table(text, tokens=tokens, types=types, keep_source=keep_source)
 
 
+def materialize_text(spark: SparkSession, text: DataFrame) -> DataFrame:
+    """Write the text table once so that typing reads Parquet instead of parsing CSV again.
+
+    Inference and casting are two passes; without this each would parse
+    every file again.  A row longer than its header fails this write.
+    """
+    from tablelens.output import write_result
+
+    return write_result(spark, text, "csv_text")
+
+
 def type_text_table(
     text: DataFrame,
     tokens: Sequence[str] = MISSING_TOKENS,
