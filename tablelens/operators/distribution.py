@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.functions.columns import col, numeric_value
+from tablelens.functions.columns import col, name_table, numeric_value
 from tablelens.operators.quantiles import (
     WEIGHT,
     approx_quantiles,
@@ -44,8 +44,7 @@ def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _ranges(spark, columns: Sequence[str], stats: DataFrame) -> DataFrame:
     """Histogram range per column: min to max, ``v ± 0.5`` if constant, 0 to 1 if empty."""
-    names = spark.createDataFrame([(c,) for c in columns], "column_name string")
-    joined = names.join(stats, "column_name", "left")
+    joined = name_table(spark, columns).join(stats, "column_name", "left")
     mn, mx = F.col("_min"), F.col("_max")
     bad = (F.abs(mn) == F.lit(_INF)) | (F.abs(mx) == F.lit(_INF))
     lo = (
@@ -263,8 +262,7 @@ def outlier_fences(df: DataFrame, columns: Sequence[str], whis: float = 1.5) ->
         F.sum(F.when((v < F.col("lower_fence")) | (v > F.col("upper_fence")), F.col(WEIGHT)).otherwise(0))
         .cast("bigint").alias("n_outliers")
     )
-    names = spark.createDataFrame([(c,) for c in columns], "column_name string")
-    out = names.join(counted, "column_name", "left")
+    out = name_table(spark, columns).join(counted, "column_name", "left")
     return out.select(
         "column_name",
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),

@@ -131,8 +131,12 @@ def corr_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     r = F.when((F.col("_i") == F.col("_j")) & r.isNotNull(), F.lit(1.0)).otherwise(r)
     tri = moments.select("_i", "_j", r.alias("corr"))
     spark = df.sparkSession
-    grid_rows = [(i, j, names[i], names[j]) for i in range(k) for j in range(k)]
-    grid = spark.createDataFrame(grid_rows, "_a int, _b int, column_a string, column_b string")
+    name_array = F.array(*[F.lit(c) for c in names])
+    grid = (
+        spark.range(1)
+        .select(F.posexplode(name_array).alias("_a", "column_a"))
+        .select("_a", "column_a", F.posexplode(name_array).alias("_b", "column_b"))
+    )
     lo = F.least(F.col("_a"), F.col("_b"))
     hi = F.greatest(F.col("_a"), F.col("_b"))
     keyed = grid.select("column_a", "column_b", lo.alias("_i"), hi.alias("_j"))
