@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import col, name_table, numeric_value
+from tablelens.operators.table import spread
 from tablelens.operators.quantiles import (
     WEIGHT,
     approx_quantiles,
@@ -38,7 +39,8 @@ def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         long = df.select(F.lit(c).alias("column_name"), numeric_value(df, c).alias("_v"))
     else:
         cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), numeric_value(df, c).alias("_v")) for c in columns]))
-        long = df.select(cells.alias("_c")).select("_c.column_name", "_c._v")
+        narrow = spread(df.select(*[col(c) for c in columns]))
+        long = narrow.select(cells.alias("_c")).select("_c.column_name", "_c._v")
     return long.where(F.col("_v").isNotNull())
 
 

@@ -18,11 +18,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import col, numeric_columns, numeric_value
+from tablelens.operators.table import spread
 
 
-def _pearson(sxy: Column, sxx: Column, syy: Column) -> Column:
-    r = F.try_divide(sxy, F.sqrt(sxx) * F.sqrt(syy))
-    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+def _moments(y: str, x: str) -> list[Column]:
+    """The mergeable moments of one pair, plus the exact facts that decide a null result.
+
+    Merging partial variances is not exact in floating point: a constant
+    column can come out with a variance of 1e-28 instead of 0, and the
+    ratio of two such crumbs is noise.  Whether a column is constant over
+    the pair's rows is therefore decided exactly, from its min and max.
+    """
+    return [
+        F.regr_sxy(y, x).alias("_sxy"),
+        F.regr_sxx(y, x).alias("_sxx"),
+        F.regr_syy(y, x).alias("_syy"),
+        F.count(F.lit(1)).alias("_n"),
+        F.min(x).alias("_xmin"),
+        F.max(x).alias("_xmax"),
+        F.min(y).alias("_ymin"),
+        F.max(y).alias("_ymax"),
+    ]
+
+
+def _pearson_from() -> Column:
+    """Pearson's r from the columns of :func:`_moments`; null with fewer than two rows or a constant side."""
+    defined = (F.col("_n") >= 2) & (F.col("_xmin") < F.col("_xmax")) & (F.col("_ymin") < F.col("_ymax"))
+    r = F.try_divide(F.col("_sxy"), F.sqrt(F.col("_sxx")) * F.sqrt(F.col("_syy")))
+    return F.when(defined & r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def correlation_moments(
@@ -43,11 +66,7 @@ def correlation_moments(
         .select(*by, "_y", "_cell.column_name", "_cell._x")
         .where(F.col("_x").isNotNull() & F.col("_y").isNotNull())
     )
-    return long.groupBy(*by, "column_name").agg(
-        F.regr_sxy("_y", "_x").alias("_sxy"),
-        F.regr_sxx("_y", "_x").alias("_sxx"),
-        F.regr_syy("_y", "_x").alias("_syy"),
-    )
+    return long.groupBy(*by, "column_name").agg(*_moments("_y", "_x"))
 
 
 def correlations_from_moments(moments: DataFrame, columns: Sequence[str], groups: DataFrame | None = None,
@@ -57,7 +76,7 @@ def correlations_from_moments(moments: DataFrame, columns: Sequence[str], groups
     The target's correlation with itself is exactly 1.0 wherever it is defined.
     """
     by = list(by)
-    r = _pearson(F.col("_sxy"), F.col("_sxx"), F.col("_syy"))
+    r = _pearson_from()
     if target is not None:
         r = F.when((F.col("column_name") == F.lit(target)) & r.isNotNull(), F.lit(1.0)).otherwise(r)
     corr = moments.select(*by, "column_name", r.alias("corr"))
@@ -111,7 +130,7 @@ def corr_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
         for j in range(i, k):
             pairs.append(F.struct(F.lit(i).alias("_i"), F.lit(j).alias("_j")))
     exploded = (
-        df.select(values.alias("_v"))
+        spread(df.select(values.alias("_v")))
         .select("_v", F.explode(F.array(*pairs)).alias("_p"))
         .select(
             F.col("_p._i").alias("_i"),
@@ -121,12 +140,8 @@ def corr_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
         )
         .where(F.col("_x").isNotNull() & F.col("_y").isNotNull())
     )
-    moments = exploded.groupBy("_i", "_j").agg(
-        F.regr_sxy("_y", "_x").alias("_sxy"),
-        F.regr_sxx("_y", "_x").alias("_sxx"),
-        F.regr_syy("_y", "_x").alias("_syy"),
-    )
-    r = _pearson(F.col("_sxy"), F.col("_sxx"), F.col("_syy"))
+    moments = exploded.groupBy("_i", "_j").agg(*_moments("_y", "_x"))
+    r = _pearson_from()
     # A column's correlation with itself is exactly 1.0 wherever it is defined.
     r = F.when((F.col("_i") == F.col("_j")) & r.isNotNull(), F.lit(1.0)).otherwise(r)
     tri = moments.select("_i", "_j", r.alias("corr"))

@@ -47,6 +47,22 @@ def shape_before_after(df: DataFrame, target: str) -> DataFrame:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a narrow input over all cores before an operator that expands each row.
+
+    A scan of one small file (or one Parquet row group) is a single task,
+    and an operator that turns each row into many (every column, every
+    pair of columns) would then run on one core.  When the input has fewer
+    partitions than the cluster has cores, it is repartitioned round-robin
+    to that many; a large input already has more partitions and is left as
+    it is, so at scale this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def drop_missing(df: DataFrame, column: str) -> DataFrame:
     """Rows where ``column`` is present; gaps in other columns stay."""
     return df.where(is_present(df, column))

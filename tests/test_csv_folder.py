@@ -4,6 +4,7 @@ import os
 import random
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -49,13 +50,13 @@ def test_short_row_is_padded_and_long_row_fails(spark, tmp_folder):
     folder = write_files(tmp_folder, {"s.csv": "x,y\n3\n"})
     assert rows(load_csv_folder(spark, folder), "x", "y") == [(3, None)]
     bad = write_files(os.path.join(tmp_folder, "bad"), {"l.csv": "x,y\n1,2\n4,5,6\n"})
-    with pytest.raises(PySparkException):
+    with pytest.raises((PySparkException, Py4JJavaError), match="longer than its header"):
         load_csv_folder(spark, bad).collect()
 
 
 def test_long_row_detected_in_narrow_file_next_to_wide_one(spark, tmp_folder):
     folder = write_files(tmp_folder, {"a.csv": "p,q,r,s\n1,2,3,4\n", "b.csv": "p\n1,2\n"})
-    with pytest.raises(PySparkException):
+    with pytest.raises((PySparkException, Py4JJavaError), match="longer than its header"):
         load_csv_folder(spark, folder).collect()
 
 

@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tablelens.operators.distribution import (
@@ -37,7 +38,8 @@ def test_constant_and_empty_histograms(spark):
 
 def test_infinite_value_is_an_error(spark):
     df = spark.createDataFrame([(1.0,), (float("inf"),)], "x double")
-    with pytest.raises(PySparkException):
+    # Spark may report the failure of several stages at once, as a plain Java error.
+    with pytest.raises((PySparkException, Py4JJavaError), match="infinite value"):
         histogram(df, "x").collect()
 
 

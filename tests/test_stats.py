@@ -70,3 +70,14 @@ def test_houses_group_means(houses):
         ("RL", 3.0, 190.0, 30.0, 1.0, 475000.0),
         ("RM", 4.5, 180.0, 20.0, 1.0, 500000.0),
     ]
+
+
+def test_constant_column_is_null_over_many_partitions(spark):
+    """Merged partial variances of a constant column are not exactly zero; the result must still be null."""
+    rng = random.Random(9)
+    data = [(float(rng.randint(0, 9)), 3, rng.gauss(0, 1)) for _ in range(5000)]
+    df = spark.createDataFrame(data, "x double, c long, z double").repartition(13)
+    got = dict(rows(corr_with(df, "x", ["c", "z"])))
+    assert got["c"] is None and got["z"] is not None
+    matrix = {(a, b): r for a, b, r in rows(corr_matrix(df))}
+    assert matrix[("x", "c")] is None and matrix[("c", "c")] is None and matrix[("c", "x")] is None
