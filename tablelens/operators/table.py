@@ -56,6 +56,10 @@ def spread(df: DataFrame) -> DataFrame:
     partitions than the cluster has cores, it is repartitioned round-robin
     to that many; a large input already has more partitions and is left as
     it is, so at scale this adds no shuffle.
+
+    Counting the partitions plans the input; under adaptive execution an
+    input that contains a shuffle would run that shuffle to find out, so
+    apply this to scans (and filters or projections of them) only.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:

@@ -31,6 +31,7 @@ from tablelens.operators.table import (
     first_rows,
     shape,
     shape_before_after,
+    spread,
     with_position,
     with_stored_order,
 )
@@ -146,10 +147,17 @@ FROM b
 """
 
 
+def _numeric_scan(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
+    """The numeric columns of the priced sales, spread over all cores if the scan is narrow."""
+    priced = priced_sales(spark, folder)
+    names = numeric_columns(priced)
+    return spread(priced.select(*[col(c) for c in names])), names
+
+
 def histogram_each_numeric_column(spark: SparkSession, folder: str) -> DataFrame:
     """Sixty bins for every numeric column of the priced sales, in one pair of jobs."""
-    priced = priced_sales(spark, folder)
-    return histogram_long(priced, numeric_columns(priced), 60)
+    values, names = _numeric_scan(spark, folder)
+    return histogram_long(values, names, 60)
 
 
 def price_box_stats_by_central_air(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,8 +223,8 @@ def approx_price_box_stats_by_neighborhood(spark: SparkSession, folder: str) ->
 
 def outliers_each_numeric_column(spark: SparkSession, folder: str) -> DataFrame:
     """Fences and outlier counts of every numeric column of the priced sales."""
-    priced = priced_sales(spark, folder)
-    return outlier_fences(priced, numeric_columns(priced))
+    values, names = _numeric_scan(spark, folder)
+    return outlier_fences(values, names)
 
 
 # --- correlations ---------------------------------------------------------------
@@ -230,7 +238,8 @@ def correlation_with_price(spark: SparkSession, folder: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Correlation of every ordered pair of numeric columns of the priced sales."""
-    return corr_matrix(priced_sales(spark, folder))
+    values, names = _numeric_scan(spark, folder)
+    return corr_matrix(values, names)
 
 
 def correlation_with_price_by_zoning(spark: SparkSession, folder: str) -> DataFrame:
