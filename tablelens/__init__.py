@@ -12,6 +12,7 @@ from tablelens.functions import (
     is_missing,
     is_present,
     numeric_columns,
+    percent_of_total,
 )
 from tablelens.operators.distribution import box_stats, histogram, histogram_long, outlier_fences, outliers
 from tablelens.operators.missing import (
@@ -33,7 +34,7 @@ from tablelens.operators.table import (
 )
 from tablelens.operators.types import apply_types, infer_types
 from tablelens.plans.explore import Exploration, explore_sections, write_exploration
-from tablelens.sources.csv_folder import list_sources, load_csv_folder, read_csv_as_text, read_headers
+from tablelens.sources.csv_folder import list_sources, load_csv_folder, read_csv, read_csv_as_text, read_headers
 
 __all__ = [
     "MISSING_TOKENS",
@@ -64,10 +65,12 @@ __all__ = [
     "numeric_columns",
     "outlier_fences",
     "outliers",
+    "read_csv",
     "read_csv_as_text",
     "read_headers",
     "shape",
     "sort_correlations",
+    "percent_of_total",
     "sort_values",
     "token_census",
     "with_position",

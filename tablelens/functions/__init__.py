@@ -11,6 +11,7 @@ from tablelens.functions.columns import (
     nan_to_null,
     numeric_columns,
     numeric_value,
+    percent_of_total,
     string_columns,
 )
 
@@ -25,5 +26,6 @@ __all__ = [
     "nan_to_null",
     "numeric_columns",
     "numeric_value",
+    "percent_of_total",
     "string_columns",
 ]

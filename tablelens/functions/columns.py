@@ -131,6 +131,11 @@ def equals(df: DataFrame, name: str, value) -> Column:
     return is_present(df, name) & (col(name) == F.lit(value))
 
 
+def percent_of_total(count: Column, total: Column) -> Column:
+    """``count / total * 100`` as a double, null (not an error) when ``total`` is 0."""
+    return F.try_divide(count, total) * F.lit(100)
+
+
 def name_table(spark, names: Sequence[str], column: str = "column_name") -> DataFrame:
     """A one-column table of ``names``, built in the JVM from a literal array."""
     return spark.range(1).select(F.explode(F.array(*[F.lit(n) for n in names])).alias(column))

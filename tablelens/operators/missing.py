@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.functions.columns import MISSING_TOKENS, col, is_missing, string_columns
+from tablelens.functions.columns import MISSING_TOKENS, col, is_missing, percent_of_total, string_columns
 
 
 def missing_count_row(df: DataFrame, tokens: Sequence[str] | None = None) -> DataFrame:
@@ -46,7 +46,7 @@ def report_from_counts(one_row: DataFrame, names: Sequence[str]) -> DataFrame:
         .select(
             "column_name",
             "n_missing",
-            (F.try_divide(F.col("n_missing"), F.col("_total")) * F.lit(100)).alias("pct_missing"),
+            percent_of_total(F.col("n_missing"), F.col("_total")).alias("pct_missing"),
         )
         .orderBy(F.desc("n_missing"), F.asc("column_name"))
     )
@@ -97,7 +97,7 @@ def missing_report_by(
         col(by),
         "column_name",
         "n_missing",
-        (F.try_divide(F.col("n_missing"), F.col("_total")) * F.lit(100)).alias("pct_missing"),
+        percent_of_total(F.col("n_missing"), F.col("_total")).alias("pct_missing"),
     )
 
 

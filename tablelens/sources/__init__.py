@@ -5,6 +5,7 @@ from tablelens.sources.csv_folder import (
     dedupe_names,
     list_sources,
     load_csv_folder,
+    read_csv,
     read_csv_as_text,
     read_headers,
     source_paths,
@@ -17,6 +18,7 @@ __all__ = [
     "dedupe_names",
     "list_sources",
     "load_csv_folder",
+    "read_csv",
     "read_csv_as_text",
     "read_headers",
     "read_table",

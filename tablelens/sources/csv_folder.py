@@ -253,6 +253,21 @@ def read_csv_as_text(
     return checked.where(F.col("_check").isNull()).drop("_check")
 
 
+def read_csv(
+    spark: SparkSession,
+    paths: Sequence[str],
+    tokens: Sequence[str] = MISSING_TOKENS,
+    types: Mapping[str, str] | None = None,
+    multiline: bool = True,
+) -> DataFrame:
+    """The given CSV files as one typed table, each read under its own header.
+
+    Like :func:`load_csv_folder` for an explicit list of files.
+    """
+    text = materialize_text(spark, read_csv_as_text(spark, sorted(paths), multiline=multiline))
+    return type_text_table(text, tokens=tokens, types=types)
+
+
 def load_csv_folder(
     spark: SparkSession,
     path: str,
