@@ -24,8 +24,6 @@ from tablelens.operators.quantiles import (
 
 _INF = float("inf")
 
-BOX_COLUMNS = ["n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers"]
-
 
 # ---------------------------------------------------------------------------
 # Histograms

@@ -24,8 +24,6 @@ DECIMAL_PATTERN = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|
 # The words read as booleans.
 BOOLEAN_WORDS = ("True", "TRUE", "true", "False", "FALSE", "false")
 
-TYPE_NAMES = {"bigint": "bigint", "double": "double", "boolean": "boolean", "string": "string"}
-
 
 def _fails(c: Column) -> tuple[Column, Column, Column]:
     present = c.isNotNull()

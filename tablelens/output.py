@@ -45,7 +45,3 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 def write_result(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared folder and return the written table."""
     return write_table(df, new_location(spark, name))
-
-
-def row_count(df: DataFrame) -> int:
-    return df.count()

@@ -20,7 +20,6 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablelens.functions.columns import equals, greater_than, numeric_columns
 from tablelens.operators.distribution import box_stats, histogram, outliers
@@ -116,12 +115,3 @@ def write_exploration(spark: SparkSession, df: DataFrame, plan: Exploration, fol
             written[name] = write_table(builders[name](), f"{folder}/{name}")
     rows = [(name, written[name].count()) for name in SECTIONS]
     return spark.createDataFrame(rows, "result_name string, n_rows bigint")
-
-
-def section_sizes(sections: dict[str, DataFrame]) -> DataFrame:
-    """``(result_name, n_rows)`` of lazy sections, without writing them."""
-    spark = next(iter(sections.values())).sparkSession
-    rows = [(name, df.count()) for name, df in sections.items()]
-    return spark.createDataFrame(rows, "result_name string, n_rows bigint").select(
-        "result_name", F.col("n_rows").cast("bigint")
-    )
