@@ -22,6 +22,8 @@ from tablelens.functions.columns import equals, greater_than, numeric_columns
 from tablelens.output import write_result
 from tablelens.plans.explore import Exploration, write_exploration
 from tablelens.sources.csv_folder import (
+    BLOCK_COLUMN,
+    FILE_COLUMN,
     FILE_NAME_COLUMN,
     ROW_COLUMN,
     list_sources,
@@ -33,6 +35,7 @@ from tablelens.sources.csv_folder import (
 )
 
 PATTERN = "*.csv"
+SOURCE_COLUMNS = (FILE_NAME_COLUMN, FILE_COLUMN, BLOCK_COLUMN, ROW_COLUMN)
 TARGET = "SalePrice"
 FLAG = "CentralAir"
 ZONING = "MSZoning"
@@ -78,7 +81,7 @@ def export_file_headers(spark: SparkSession, folder: str) -> DataFrame:
 def read_exports_as_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every record under its own file's header, all cells as exact text, with ``file_name``."""
     text = read_csv_as_text(spark, _paths(spark, folder))
-    return text.drop("_source_file", ROW_COLUMN)
+    return text.drop(FILE_COLUMN, BLOCK_COLUMN, ROW_COLUMN)
 
 
 def loaded_exports(spark: SparkSession, folder: str, keep_source: bool = False) -> DataFrame:
@@ -113,8 +116,8 @@ def load_sale_exports_shape(spark: SparkSession, folder: str) -> DataFrame:
 def first_five_loaded_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The first five records in file order (files by name, records by place)."""
     loaded = loaded_exports(spark, folder, keep_source=True)
-    data = [c for c in loaded.columns if c not in (FILE_NAME_COLUMN, "_source_file", ROW_COLUMN)]
-    top = loaded.orderBy(F.col(FILE_NAME_COLUMN), F.col(ROW_COLUMN)).limit(5)
+    data = [c for c in loaded.columns if c not in SOURCE_COLUMNS]
+    top = loaded.orderBy(F.col(FILE_NAME_COLUMN), F.col(BLOCK_COLUMN), F.col(ROW_COLUMN)).limit(5)
     return top.select(*[col(c) for c in data])
 
 
@@ -147,7 +150,7 @@ def missing_report_loaded_exports(spark: SparkSession, folder: str) -> DataFrame
 def missing_report_per_export_file(spark: SparkSession, folder: str) -> DataFrame:
     """Per file and loaded column with gaps: missing count and percent of that file's records."""
     loaded = loaded_exports(spark, folder, keep_source=True)
-    data = [c for c in loaded.columns if c not in (FILE_NAME_COLUMN, "_source_file", ROW_COLUMN)]
+    data = [c for c in loaded.columns if c not in SOURCE_COLUMNS]
     return missing_report_by(loaded.select(FILE_NAME_COLUMN, *[col(c) for c in data]), FILE_NAME_COLUMN, data)
 
 

@@ -34,6 +34,7 @@ from tablelens.operators.missing import normalize_missing
 from tablelens.operators.types import apply_types, infer_types
 
 FILE_COLUMN = "_source_file"
+BLOCK_COLUMN = "_source_block"
 ROW_COLUMN = "_source_row"
 FILE_NAME_COLUMN = "file_name"
 
@@ -118,11 +119,17 @@ def read_headers(spark: SparkSession, paths: Sequence[str]) -> Headers:
     reaches the driver.  Global column order is first appearance, files
     taken in path order.  A header split by a quoted newline is not supported.
     """
+    # Only the first block of a file can hold its header, and within one block
+    # the scan position follows the file; across blocks it need not, because
+    # splits are packed into partitions by size.
     lines = spark.read.text(list(paths)).select(
-        F.col("_metadata.file_path").alias("path"), "value", F.monotonically_increasing_id().alias("_pos")
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        "value",
+        F.monotonically_increasing_id().alias("_pos"),
     )
     firsts = (
-        lines.where(F.regexp_replace("value", "\r$", "") != "")
+        lines.where((F.col("_block") == 0) & (F.regexp_replace("value", "\r$", "") != ""))
         .groupBy("path")
         .agg(F.min_by("value", "_pos").alias("header"))
         .collect()
@@ -179,7 +186,9 @@ def read_csv_as_text(
     """Every record under its own file's header, all cells as exact text.
 
     Returns ``file_name``, one string column per header name (global order),
-    and the order columns ``_source_file`` and ``_source_row``.  A field
+    and the order columns ``_source_file``, ``_source_block`` and
+    ``_source_row``: records are in file order when sorted by the three
+    (the scan position follows the file only within one block).  A field
     present but empty is ``""``; a field missing from a short row, or a
     column the file lacks, is null.  Quoted fields are unquoted (a doubled
     quote becomes one).  Blank lines are not records; a row of only commas
@@ -215,6 +224,7 @@ def read_csv_as_text(
             "*",
             F.col("_metadata.file_path").alias(FILE_COLUMN),
             F.col("_metadata.file_name").alias(FILE_NAME_COLUMN),
+            F.col("_metadata.file_block_start").alias(BLOCK_COLUMN),
             F.monotonically_increasing_id().alias(ROW_COLUMN),
         )
     )
@@ -247,6 +257,7 @@ def read_csv_as_text(
         F.when(too_long, error.cast("string")).alias("_check"),
         *out,
         F.col(FILE_COLUMN),
+        F.col(BLOCK_COLUMN),
         F.col(ROW_COLUMN),
     )
     # Filtering on the check forces it to be evaluated for every record.
@@ -283,7 +294,7 @@ def load_csv_folder(
     values over all files: bigint, else double, else boolean, else string
     (no values gives double).  Pass ``types`` to skip inference, which saves
     a pass.  With ``keep_source`` the table keeps ``file_name`` and the order
-    columns ``_source_file``/``_source_row``.
+    columns ``_source_file``, ``_source_block`` and ``_source_row``.
     """
     listed = list_sources(spark, path, pattern)
     paths = source_paths(listed)
@@ -309,7 +320,7 @@ def type_text_table(
     keep_source: bool = False,
 ) -> DataFrame:
     """Normalise missing spellings and type the data columns of a text table."""
-    source = [FILE_NAME_COLUMN, FILE_COLUMN, ROW_COLUMN]
+    source = [FILE_NAME_COLUMN, FILE_COLUMN, BLOCK_COLUMN, ROW_COLUMN]
     data_columns = [c for c in text.columns if c not in source]
     cleaned = normalize_missing(text, data_columns, tokens)
     chosen = dict(types) if types is not None else infer_types(cleaned.select(*[col(c) for c in data_columns]))

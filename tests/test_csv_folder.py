@@ -146,5 +146,19 @@ def test_text_reading_matches_a_brute_force_reader(spark, tmp_folder):
 def test_records_keep_their_file_order(spark, tmp_folder):
     folder = write_files(tmp_folder, {"b.csv": "v\n3\n4\n", "a.csv": "v\n1\n2\n"})
     loaded = load_csv_folder(spark, folder, keep_source=True)
-    ordered = loaded.orderBy(F.col("file_name"), F.col("_source_row"))
+    ordered = loaded.orderBy(F.col("file_name"), F.col("_source_block"), F.col("_source_row"))
     assert [r["v"] for r in ordered.collect()] == [1, 2, 3, 4]
+
+
+def test_split_files_keep_their_header_and_order(spark, tmp_folder):
+    """A file read in many blocks still has one header and its records in file order."""
+    body = "n,s\n" + "".join(f"{i},{'x' * 40}\n" for i in range(20000))
+    folder = write_files(tmp_folder, {"big.csv": body, "small.csv": "s,n\nq,-1\n"})
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        loaded = load_csv_folder(spark, folder, multiline=False, keep_source=True)
+        ordered = loaded.where(F.col("file_name") == "big.csv").orderBy("_source_block", "_source_row")
+        assert [r["n"] for r in ordered.select("n").collect()] == list(range(20000))
+        assert [c for c in loaded.columns if c != "file_name" and not c.startswith("_")] == ["n", "s"]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
