@@ -10,12 +10,11 @@ every analysis:
   missing counts (one row), value frequencies for histograms and exact
   quartiles (one row per distinct value and group, spread over the state
   partitions by key), the mergeable means and correlation moments.  Nothing
-  is dropped for lateness, so there is no watermark.  Each batch emits the
-  keys it changed (update mode); :func:`write_batch_once` writes them as
-  that batch's part of a changelog, and :func:`latest` reads the current
-  value of every key back.  The final report is then computed from that
-  state with the same operators as the batch job, so both give the same
-  result.
+  is dropped for lateness, so there is no watermark.  Each batch writes the
+  whole state once to its own folder (:func:`write_batch_once`), and
+  :func:`current_state` reads the newest committed one.  The final report
+  is then computed from that state with the same operators as the batch
+  job, so both give the same result.
 
 The progress of every job (which files were read, and the aggregate state)
 lives in its checkpoint folder; running a job again with the same checkpoint
@@ -24,6 +23,7 @@ resumes where it stopped, reads no file twice and skips none.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,30 +89,40 @@ def write_batch_once(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("append").parquet(target)
 
 
-def changelog_writer(folder: str):
+def snapshot_writer(folder: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch_once(batch, folder, batch_id)
 
     return write
 
 
-def latest(spark: SparkSession, folder: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
-    """The current row of every key: the one from the latest batch that changed it."""
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
-    log = spark.read.schema(full).parquet(folder)
-    values = [c for c in schema.names if c not in keys]
-    if keys:
-        newest = log.groupBy(*keys).agg(F.max_by(F.struct(*[col(v) for v in values]), F.col(BATCH)).alias("_latest"))
-        return newest.select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values])
-    newest = log.agg(F.max_by(F.struct(*[col(v) for v in values]), F.col(BATCH)).alias("_latest"))
-    return newest.select(*[F.col(f"_latest.{v}").alias(v) for v in values])
+def current_state(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """The aggregate as of the newest committed batch: only that batch's folder is read.
 
+    Listing the batch folders is metadata only; reading stays bounded by the
+    size of the state, however many batches have run.
+    """
+    try:
+        files = spark.read.schema(schema).parquet(folder).inputFiles()
+    except Exception:
+        files = []
+    marker = re.compile(rf"/{BATCH}=(\d+)/")
+    batches = [int(m.group(1)) for f in files if (m := marker.search(f))]
+    if not batches:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{folder}/{BATCH}={max(batches)}")
 
-def run_aggregate(agg: DataFrame, keys: Sequence[str], output: str, checkpoint: str) -> DataFrame:
-    """Run a streaming aggregate to the end of its input and return its current state."""
-    writer = agg.writeStream.outputMode("update").foreachBatch(changelog_writer(output))
+
+def run_aggregate(agg: DataFrame, output: str, checkpoint: str) -> DataFrame:
+    """Run a streaming aggregate to the end of its input and return its current state.
+
+    Each batch writes the whole state (complete output mode) once, to its own
+    folder; the state is one row per key of the aggregate (value, group or
+    column), never one per input row.
+    """
+    writer = agg.writeStream.outputMode("complete").foreachBatch(snapshot_writer(output))
     run_available(writer, checkpoint)
-    return latest(agg.sparkSession, output, keys, agg.schema)
+    return current_state(agg.sparkSession, output, agg.schema)
 
 
 def run_append(stream: DataFrame, output: str, checkpoint: str) -> DataFrame:
@@ -168,7 +178,7 @@ class SalesStream:
         """The missing-value report over every row read so far."""
         output, checkpoint = _locations(self.spark, "stream_missing", output, checkpoint)
         s = self.stream()
-        counts = run_aggregate(missing_count_row(s), [], output, checkpoint)
+        counts = run_aggregate(missing_count_row(s), output, checkpoint)
         return report_from_counts(counts, s.columns)
 
     def _price_frequencies(self, keys: Sequence[str], output: str, checkpoint: str) -> DataFrame:
@@ -178,7 +188,7 @@ class SalesStream:
             keep = keep & F.col(k).isNotNull()
         values = s.select(*[col(k).alias(k) for k in keys], numeric_value(s, self.target).alias("_v")).where(keep)
         freq = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias(WEIGHT))
-        return run_aggregate(freq, [*keys, "_v"], output, checkpoint)
+        return run_aggregate(freq, output, checkpoint)
 
     def price_histogram(self, bins: int = 60, output: str | None = None, checkpoint: str | None = None) -> DataFrame:
         """Equal-width bins of the target over every priced row read; re-cut as the range grows."""
@@ -199,7 +209,7 @@ class SalesStream:
         s = s.where(col(self.zoning).isNotNull())
         names = numeric_columns(s, exclude=[self.zoning])
         agg = s.groupBy(col(self.zoning).alias(self.zoning)).agg(*[F.avg(numeric_value(s, c)).alias(c) for c in names])
-        state = run_aggregate(agg, [self.zoning], output, checkpoint)
+        state = run_aggregate(agg, output, checkpoint)
         return state.orderBy(F.col(self.zoning).asc())
 
     def correlation_with_target(self, output: str | None = None, checkpoint: str | None = None) -> DataFrame:
@@ -207,7 +217,7 @@ class SalesStream:
         output, checkpoint = _locations(self.spark, "stream_corr", output, checkpoint)
         s = drop_missing(self.stream(), self.target)
         names = numeric_columns(s)
-        moments = run_aggregate(correlation_moments(s, self.target, names), ["column_name"], output, checkpoint)
+        moments = run_aggregate(correlation_moments(s, self.target, names), output, checkpoint)
         return sort_correlations(correlations_from_moments(moments, names, target=self.target))
 
 
@@ -215,4 +225,4 @@ def token_census_stream(stream: DataFrame, columns: Sequence[str], tokens: Seque
                         output: str, checkpoint: str) -> DataFrame:
     """Counts of each missing spelling per column over every line read."""
     census = token_census(stream, columns, tokens)
-    return run_aggregate(census, ["column_name", "token"], output, checkpoint)
+    return run_aggregate(census, output, checkpoint)
