@@ -30,7 +30,6 @@ from tablelens.sources.csv_folder import (
     materialize_text,
     read_csv_as_text,
     read_headers,
-    source_paths,
     type_text_table,
 )
 
@@ -64,23 +63,19 @@ def list_export_files(spark: SparkSession, folder: str) -> DataFrame:
     return list_sources(spark, folder, PATTERN).select(FILE_NAME_COLUMN)
 
 
-def _paths(spark: SparkSession, folder: str) -> list[str]:
-    return source_paths(list_sources(spark, folder, PATTERN))
+def _headers(spark: SparkSession, folder: str):
+    list_sources(spark, folder, PATTERN)
+    return read_headers(spark, folder, PATTERN)
 
 
 def export_file_headers(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_name, position, column_name)``: each file's header fields exactly as written."""
-    headers = read_headers(spark, _paths(spark, folder))
-    rows = []
-    for path, fields in headers.raw.items():
-        name = path.rsplit("/", 1)[-1]
-        rows += [(name, i, field) for i, field in enumerate(fields)]
-    return spark.createDataFrame(rows, "file_name string, position int, column_name string")
+    return _headers(spark, folder).fields(spark, raw=True)
 
 
 def read_exports_as_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every record under its own file's header, all cells as exact text, with ``file_name``."""
-    text = read_csv_as_text(spark, _paths(spark, folder))
+    text = read_csv_as_text(spark, folder, headers=_headers(spark, folder), pattern=PATTERN)
     return text.drop(FILE_COLUMN, BLOCK_COLUMN, ROW_COLUMN)
 
 
@@ -91,8 +86,8 @@ def loaded_exports(spark: SparkSession, folder: str, keep_source: bool = False)
     become null.  With ``keep_source`` the rows keep ``file_name`` and their
     place in the file.
     """
-    text = materialize_text(spark, read_csv_as_text(spark, _paths(spark, folder)))
-    return type_text_table(text, MISSING_TOKENS, keep_source=keep_source)
+    text = read_csv_as_text(spark, folder, headers=_headers(spark, folder), pattern=PATTERN)
+    return type_text_table(materialize_text(spark, text), MISSING_TOKENS, keep_source=keep_source)
 
 
 def load_sale_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,12 +97,12 @@ def load_sale_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_sale_exports_shape(spark: SparkSession, folder: str) -> DataFrame:
     """One row: matching files, records over them, distinct header names."""
-    paths = _paths(spark, folder)
-    headers = read_headers(spark, paths)
-    text = read_csv_as_text(spark, paths, headers=headers)
+    n_files = list_sources(spark, folder, PATTERN).count()
+    headers = read_headers(spark, folder, PATTERN)
+    text = read_csv_as_text(spark, folder, headers=headers, pattern=PATTERN)
     n_rows = text.agg(F.count(F.lit(1)).alias("n_rows"))
     return n_rows.select(
-        F.lit(len(paths)).cast("bigint").alias("n_files"),
+        F.lit(n_files).cast("bigint").alias("n_files"),
         F.col("n_rows").cast("bigint").alias("n_rows"),
         F.lit(len(headers.columns)).cast("bigint").alias("n_columns"),
     )
@@ -123,22 +118,19 @@ def first_five_loaded_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_column_type_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per file and header field: the type its own cells imply and the type over all files."""
-    paths = _paths(spark, folder)
-    headers = read_headers(spark, paths)
-    text = read_csv_as_text(spark, paths, headers=headers)
+    headers = _headers(spark, folder)
+    text = materialize_text(spark, read_csv_as_text(spark, folder, headers=headers, pattern=PATTERN))
     columns = headers.columns
     cleaned = normalize_missing(text, columns, MISSING_TOKENS)
     overall = infer_types(cleaned.select(*[col(c) for c in columns]))
     per_file = infer_types_by(cleaned, FILE_NAME_COLUMN, columns)
-    present = [
-        (path.rsplit("/", 1)[-1], name) for path, names in headers.names.items() for name in names
-    ]
-    fields = spark.createDataFrame(present, "file_name string, column_name string")
+    fields = headers.fields(spark, raw=False).select(FILE_NAME_COLUMN, "column_name")
+    # One row per column of the loaded table: bounded by the schema.
     overall_df = spark.createDataFrame(list(overall.items()), "column_name string, overall_type string")
     return (
-        fields.join(per_file.withColumnRenamed("inferred_type", "file_type"), ["file_name", "column_name"])
+        fields.join(per_file.withColumnRenamed("inferred_type", "file_type"), [FILE_NAME_COLUMN, "column_name"])
         .join(F.broadcast(overall_df), "column_name")
-        .select("file_name", "column_name", "file_type", "overall_type")
+        .select(FILE_NAME_COLUMN, "column_name", "file_type", "overall_type")
     )
 
 

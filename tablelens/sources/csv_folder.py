@@ -7,11 +7,13 @@ header lines and one row of type counters) reaches the driver:
 
 1. ``list_sources``: the files of the folder matching a name pattern.
 2. ``read_headers``: one text scan that keeps the first non-blank line of
-   each file; the header lines are split into names on the driver.
+   each file, written as a table of one row per file; only the distinct
+   header lines are split into names on the driver.
 3. ``read_csv_as_text``: one CSV scan of all files with a positional schema
    one column wider than the widest header.  Each record is joined to its
    file's header positions (one small row per file) and every output column
-   picks the field at *its* position in *its* file.  The scan also keeps the
+   picks the field at *its* position in *its* file.  A folder is scanned
+   with a name filter, so no list of every file is built on the driver.  The scan also keeps the
    raw text of each record, which gives the exact field count: that is how a
    present-but-empty field (``""``) is told apart from one missing from a
    short row (null), and how a row longer than its header raises an error.
@@ -24,6 +26,7 @@ from __future__ import annotations
 import csv
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Union
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +41,8 @@ BLOCK_COLUMN = "_source_block"
 ROW_COLUMN = "_source_row"
 FILE_NAME_COLUMN = "file_name"
 
-# Files whose header table is joined by broadcast; beyond this many files the
-# join is a regular shuffle join.
+# Rows (files, or distinct header layouts) up to which a header table is
+# joined by broadcast; beyond it the join is a regular shuffle join.
 BROADCAST_FILE_LIMIT = 200_000
 
 # A quoted CSV field: quote, text without quotes or with doubled quotes, quote.
@@ -47,6 +50,18 @@ BROADCAST_FILE_LIMIT = 200_000
 _QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 
 
+Source = Union[str, Sequence[str]]
+
+
+def _files(reader, source: Source, pattern: str | None):
+    """Point a reader at a folder (with a name pattern) or at explicit files."""
+    if isinstance(source, str):
+        if pattern:
+            reader = reader.option("pathGlobFilter", pattern)
+        return reader, [source]
+    return reader, sorted(source)
+
+
 def list_sources(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
     """``(path, file_name)`` of the files directly in ``path`` whose name matches ``pattern``.
 
@@ -61,8 +76,7 @@ def list_sources(spark: SparkSession, path: str, pattern: str = "*.csv") -> Data
         .load(path)
         .select("path", F.element_at(F.split("path", "/"), -1).alias(FILE_NAME_COLUMN))
     )
-    paths = source_paths(listed)
-    if not paths:
+    if listed.limit(1).count() == 0:
         raise ValueError(f"no file in {path!r} matches {pattern!r}")
     return listed
 
@@ -100,70 +114,102 @@ def split_header(line: str) -> list[str]:
 
 @dataclass(frozen=True)
 class Headers:
-    """Header of every file: ``names[path]`` in order, plus global column order."""
+    """The headers of a set of files.
 
+    ``files`` is a Spark table of one row per file (``path``, ``file_name``,
+    ``header``), written once.  Only the distinct header lines reach the
+    driver: ``names`` maps each to its column names (made unique), ``raw``
+    to its fields as written.  ``columns`` is the global column order: first
+    appearance, files taken in path order.
+    """
+
+    files: DataFrame
     names: Mapping[str, list[str]]
-    columns: list[str]
     raw: Mapping[str, list[str]]
+    columns: list[str]
+    n_files: int
 
     @property
     def width(self) -> int:
         return max((len(v) for v in self.names.values()), default=0)
 
+    def fields(self, spark: SparkSession, raw: bool = True) -> DataFrame:
+        """``(file_name, position, column_name)`` for every header field of every file."""
+        source = self.raw if raw else self.names
+        rows = [(line, i, name) for line, names in source.items() for i, name in enumerate(names)]
+        layout = spark.createDataFrame(rows, "header string, position int, column_name string")
+        if len(source) <= BROADCAST_FILE_LIMIT:
+            layout = F.broadcast(layout)
+        return self.files.join(layout, "header").select(FILE_NAME_COLUMN, "position", "column_name")
 
-def read_headers(spark: SparkSession, paths: Sequence[str]) -> Headers:
+
+def read_headers(spark: SparkSession, source: Source, pattern: str | None = "*.csv") -> Headers:
     """The header of each file: its first non-blank line.
 
-    One text scan over the files; per file the first line with any text is
-    kept by ``min_by`` over the scan position, so only one line per file
-    reaches the driver.  Global column order is first appearance, files
-    taken in path order.  A header split by a quoted newline is not supported.
+    One text scan over the files keeps, per file, the first line with any
+    text (``min_by`` over the scan position within the file's first block).
+    That table of one row per file is written once; only its distinct
+    header lines, with the first path that uses each, are collected.  A
+    header split by a quoted newline is not supported.
     """
+    reader, where = _files(spark.read.format("text"), source, pattern)
     # Only the first block of a file can hold its header, and within one block
     # the scan position follows the file; across blocks it need not, because
     # splits are packed into partitions by size.
-    lines = spark.read.text(list(paths)).select(
+    lines = reader.load(where).select(
         F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_name").alias(FILE_NAME_COLUMN),
         F.col("_metadata.file_block_start").alias("_block"),
         "value",
         F.monotonically_increasing_id().alias("_pos"),
     )
     firsts = (
         lines.where((F.col("_block") == 0) & (F.regexp_replace("value", "\r$", "") != ""))
-        .groupBy("path")
+        .groupBy("path", FILE_NAME_COLUMN)
         .agg(F.min_by("value", "_pos").alias("header"))
-        .collect()
     )
-    found = {r["path"]: r["header"] for r in firsts}
+    from tablelens.output import write_result
+
+    files = write_result(spark, firsts, "csv_headers")
+    layouts = (
+        files.groupBy("header").agg(F.min("path").alias("_first"), F.count(F.lit(1)).alias("_files")).collect()
+    )
     raw: dict[str, list[str]] = {}
     names: dict[str, list[str]] = {}
     columns: list[str] = []
     known: set[str] = set()
-    for path in sorted(found):
-        fields = split_header(found[path])
-        raw[path] = fields
-        names[path] = dedupe_names(fields)
-        for name in names[path]:
+    for row in sorted(layouts, key=lambda r: r["_first"]):
+        fields = split_header(row["header"])
+        raw[row["header"]] = fields
+        names[row["header"]] = dedupe_names(fields)
+        for name in names[row["header"]]:
             if name not in known:
                 known.add(name)
                 columns.append(name)
-    return Headers(names=names, columns=columns, raw=raw)
+    n_files = sum(r["_files"] for r in layouts)
+    return Headers(files=files, names=names, raw=raw, columns=columns, n_files=n_files)
 
 
 def _header_table(spark: SparkSession, headers: Headers, columns: Sequence[str]) -> DataFrame:
-    """One row per file: its header width and the 1-based position of each column (or null)."""
+    """One row per file: its header width and the 1-based position of each column (or null).
+
+    Built from the distinct header layouts joined to the per-file table.
+    """
     rows = []
-    for path, names in headers.names.items():
+    for line, names in headers.names.items():
         index = {n: i + 1 for i, n in enumerate(names)}
-        rows.append((path, len(names), [index.get(c) for c in columns]))
+        rows.append((line, len(names), [index.get(c) for c in columns]))
     schema = T.StructType(
         [
-            T.StructField("_hpath", T.StringType()),
+            T.StructField("header", T.StringType()),
             T.StructField("_hwidth", T.IntegerType()),
             T.StructField("_hpos", T.ArrayType(T.IntegerType())),
         ]
     )
-    return spark.createDataFrame(rows, schema)
+    layouts = spark.createDataFrame(rows, schema)
+    if len(rows) <= BROADCAST_FILE_LIMIT:
+        layouts = F.broadcast(layouts)
+    return headers.files.join(layouts, "header").select(F.col("path").alias("_hpath"), "_hwidth", "_hpos")
 
 
 def _field_count(raw: Column, width: int) -> Column:
@@ -179,9 +225,10 @@ def _field_count(raw: Column, width: int) -> Column:
 
 def read_csv_as_text(
     spark: SparkSession,
-    paths: Sequence[str],
+    source: Source,
     headers: Headers | None = None,
     multiline: bool = True,
+    pattern: str | None = "*.csv",
 ) -> DataFrame:
     """Every record under its own file's header, all cells as exact text.
 
@@ -195,19 +242,20 @@ def read_csv_as_text(
     is.  A row longer than its header raises an error when the rows are
     computed.
 
+    ``source`` is a folder (files matching ``pattern``) or a list of files.
     ``multiline=True`` lets quoted fields span lines but makes each file one
     task; turn it off for large files without quoted newlines.
     """
-    paths = sorted(paths)
-    headers = headers or read_headers(spark, paths)
+    headers = headers or read_headers(spark, source, pattern)
     columns = headers.columns
     width = headers.width + 1
     raw_name = "_raw_record"
     schema = T.StructType(
         [T.StructField(f"_f{i}", T.StringType()) for i in range(width)] + [T.StructField(raw_name, T.StringType())]
     )
+    reader, where = _files(spark.read.format("csv"), source, pattern)
     scan = (
-        spark.read.schema(schema)
+        reader.schema(schema)
         .options(
             header=True,
             multiLine=multiline,
@@ -219,7 +267,7 @@ def read_csv_as_text(
             ignoreTrailingWhiteSpace=False,
             enforceSchema=True,
         )
-        .csv(paths)
+        .load(where)
         .select(
             "*",
             F.col("_metadata.file_path").alias(FILE_COLUMN),
@@ -229,7 +277,7 @@ def read_csv_as_text(
         )
     )
     table = _header_table(spark, headers, columns)
-    if len(headers.names) <= BROADCAST_FILE_LIMIT:
+    if headers.n_files <= BROADCAST_FILE_LIMIT:
         table = F.broadcast(table)
     joined = scan.join(table, scan[FILE_COLUMN] == table["_hpath"])
     n_fields = _field_count(F.col(raw_name), width)
@@ -275,7 +323,7 @@ def read_csv(
 
     Like :func:`load_csv_folder` for an explicit list of files.
     """
-    text = materialize_text(spark, read_csv_as_text(spark, sorted(paths), multiline=multiline))
+    text = materialize_text(spark, read_csv_as_text(spark, list(paths), multiline=multiline))
     return type_text_table(text, tokens=tokens, types=types)
 
 
@@ -296,9 +344,8 @@ def load_csv_folder(
     a pass.  With ``keep_source`` the table keeps ``file_name`` and the order
     columns ``_source_file``, ``_source_block`` and ``_source_row``.
     """
-    listed = list_sources(spark, path, pattern)
-    paths = source_paths(listed)
-    text = materialize_text(spark, read_csv_as_text(spark, paths, multiline=multiline))
+    list_sources(spark, path, pattern)
+    text = materialize_text(spark, read_csv_as_text(spark, path, multiline=multiline, pattern=pattern))
     return type_text_table(text, tokens=tokens, types=types, keep_source=keep_source)
 
 
