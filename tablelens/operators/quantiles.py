@@ -10,12 +10,13 @@ here never does that:
 2. The frequency table is range-partitioned on ``(group, value)``.  The
    partitioner samples the composite key, so a large group is cut into many
    value ranges ("chunks"), each in its own task.
-3. A running sum of weights inside each ``(chunk, group)`` plus the total of
-   the group's earlier chunks gives every value its rank interval
-   ``[start, end]``.  The per-chunk totals are one row per chunk and group,
-   small by construction.
-4. Only values whose interval holds a needed order statistic survive (at
-   most two per quantile and group), and the interpolation runs on those.
+3. Per-chunk totals (one row per chunk and group, small by construction)
+   give each chunk the range of ranks it holds, so the chunk that holds each
+   needed order statistic is known without looking at a single value.
+4. Only those chunks (at most two per quantile and group) are sorted: a
+   running sum of weights inside the chunk, plus the totals of the group's
+   earlier chunks, gives each value its rank, and the values at the needed
+   ranks are interpolated.
 
 Quantiles are linearly interpolated between order statistics, as in pandas
 and NumPy's default: with ``h = (n - 1) p``, the result is
@@ -83,41 +84,44 @@ def exact_quantiles(
     offsets = totals.select(
         "_chunk",
         *keys,
+        "_cw",
         F.coalesce(F.sum("_cw").over(earlier), F.lit(0)).alias("_before"),
         F.sum("_cw").over(whole).alias("_n"),
     )
 
-    running = Window.partitionBy("_chunk", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    within = ranged.withColumn("_cum", F.sum(weight).over(running))
-    ranked = within.join(offsets, ["_chunk", *keys]).select(
-        *keys,
-        F.col(value).cast("double").alias("_v"),
-        "_n",
-        (F.col("_before") + F.col("_cum") - F.col(weight) + 1).alias("_start"),
-        (F.col("_before") + F.col("_cum")).alias("_end"),
-    )
-
-    def covers(rank):
-        return (F.col("_start") <= rank) & (rank <= F.col("_end"))
+    # 1-based ranks of the two order statistics around each quantile, and the
+    # interpolation weight between them.
+    def bounds(p: float):
+        h = (F.col("_n") - 1).cast("double") * F.lit(float(p))
+        return F.floor(h) + 1, F.ceil(h) + 1, h - F.floor(h)
 
-    # 1-based ranks of the two order statistics around each quantile.
-    targets = []
+    ranks = []
     for p in probs:
-        h = (F.col("_n") - 1).cast("double") * F.lit(float(p))
-        lo = F.floor(h) + 1
-        hi = F.ceil(h) + 1
-        targets.append((h, lo, hi))
-    keep = None
-    for _, lo, hi in targets:
-        cond = covers(lo) | covers(hi)
-        keep = cond if keep is None else keep | cond
-    picked = ranked.where(keep)
+        lo, hi, _ = bounds(p)
+        ranks += [lo, hi]
+    # The chunk that holds each needed rank: a table of at most two rows per
+    # quantile and group.
+    targets = (
+        offsets.select("_chunk", *keys, "_cw", "_before", "_n", F.explode(F.array(*ranks)).alias("_t"))
+        .where((F.col("_t") > F.col("_before")) & (F.col("_t") <= F.col("_before") + F.col("_cw")))
+        .select("_chunk", *keys, "_before", "_n", "_t")
+    )
+    # Only those chunks are sorted: a running sum of weights gives each value
+    # its rank interval within the chunk.
+    needed = targets.select("_chunk", *keys).distinct()
+    running = Window.partitionBy("_chunk", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    within = ranged.join(needed, ["_chunk", *keys]).withColumn("_cum", F.sum(weight).over(running))
+    picked = within.join(targets, ["_chunk", *keys]).where(
+        (F.col("_t") > F.col("_before") + F.col("_cum") - F.col(weight))
+        & (F.col("_t") <= F.col("_before") + F.col("_cum"))
+    )
     aggs = [F.max("_n").alias("n")]
-    for i, (h, lo, hi) in enumerate(targets):
+    for i, p in enumerate(probs):
+        lo, hi, frac = bounds(p)
         aggs += [
-            F.max(F.when(covers(lo), F.col("_v"))).alias(f"_lo{i}"),
-            F.max(F.when(covers(hi), F.col("_v"))).alias(f"_hi{i}"),
-            F.max(h - F.floor(h)).alias(f"_f{i}"),
+            F.max(F.when(F.col("_t") == lo, F.col(value).cast("double"))).alias(f"_lo{i}"),
+            F.max(F.when(F.col("_t") == hi, F.col(value).cast("double"))).alias(f"_hi{i}"),
+            F.max(frac).alias(f"_f{i}"),
         ]
     per_group = picked.groupBy(*keys).agg(*aggs)
     quantiles = [
