@@ -103,7 +103,12 @@ def corr_with(
     groups = None
     if by:
         keys_present = reduce(lambda a, b: a & b, [F.col(b).isNotNull() for b in by])
-        groups = df.select(*[col(b).alias(b) for b in by]).where(keys_present).distinct()
+        if target in names:
+            # Every group with a present target has the target's own pair, so
+            # the small moments table already lists the groups.
+            groups = moments.select(*by).where(keys_present).distinct()
+        else:
+            groups = df.select(*[col(b).alias(b) for b in by]).where(keys_present).distinct()
     return correlations_from_moments(moments, names, groups, by, target)
 
 
