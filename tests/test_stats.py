@@ -81,3 +81,13 @@ def test_constant_column_is_null_over_many_partitions(spark):
     assert got["c"] is None and got["z"] is not None
     matrix = {(a, b): r for a, b, r in rows(corr_matrix(df))}
     assert matrix[("x", "c")] is None and matrix[("c", "c")] is None and matrix[("c", "x")] is None
+
+
+def test_group_without_a_usable_target_still_appears(spark):
+    df = spark.createDataFrame(
+        [("a", 1.0, 2.0), ("a", 2.0, 4.5), ("a", 3.0, 5.0), ("b", float("nan"), 1.0), ("b", float("nan"), 2.0)],
+        "k string, y double, x double",
+    )
+    got = {(r[0], r[1]): r[2] for r in rows(corr_with(df, "y", ["y", "x"], by=["k"]))}
+    assert set(got) == {("a", "y"), ("a", "x"), ("b", "y"), ("b", "x")}
+    assert got[("b", "y")] is None and got[("b", "x")] is None and got[("a", "y")] == 1.0
