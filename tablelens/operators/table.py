@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
-from tablelens.output import write_result
 from tablelens.functions.columns import (
     FRACTIONAL_TYPES,
     INTEGRAL_TYPES,
@@ -17,6 +17,7 @@ from tablelens.functions.columns import (
     is_missing,
     is_present,
 )
+from tablelens.output import write_result
 
 _INTEGRAL_ORDER = [T.ByteType, T.ShortType, T.IntegerType, T.LongType]
 
@@ -112,10 +113,7 @@ def first_rows(df: DataFrame, order: Sequence[Column], n: int = 5) -> DataFrame:
     ``n`` and only those reach the final merge.
     """
     top = df.orderBy(*order).limit(n)
-    keys = [F.col(c.name) if isinstance(c, str) else c for c in order]
-    from pyspark.sql.window import Window
-
-    pos = F.row_number().over(Window.orderBy(*keys)).cast("int")
+    pos = F.row_number().over(Window.orderBy(*order)).cast("int")
     return top.withColumn("position", pos)
 
 
@@ -140,8 +138,6 @@ def with_position(df: DataFrame, order: Sequence[Column], num_partitions: int |
         (mid - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)).alias("_local"),
     )
     fixed = write_result(spark, ranged, "sorted_positions")
-    from pyspark.sql.window import Window
-
     counts = fixed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
