@@ -37,6 +37,7 @@ def tmp_folder():
     return tempfile.mkdtemp(prefix="tablelens-case-", dir="/tmp")
 
 
+# Invented house sales for the tests: two CSV files with different column orders.
 HOUSES_A = """Id,MSZoning,CentralAir,Area,Frontage,Floors,Note,SalePrice
 1,RL,Y,100,10,1,NA,100000
 2,RL,Y,120,NA,1,,200000

@@ -21,6 +21,7 @@ SCHEMA = "sale_id long, central_air string, ms_zoning string, area double, sale_
 
 
 def _parts(rng, n):
+    """Invented sales rows for the tests, with missing prices, flags and NaN areas."""
     data = []
     for i in range(n):
         price = None if rng.random() < 0.1 else rng.choice([rng.randint(50, 500) * 1000, 700000, 900000])
