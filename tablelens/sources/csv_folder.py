@@ -108,8 +108,14 @@ def dedupe_names(names: Sequence[str]) -> list[str]:
 
 
 def split_header(line: str) -> list[str]:
-    """Split one header line into its fields (CSV quoting applies)."""
+    """Split one header line into its fields (CSV quoting applies).
+
+    A UTF-8 byte-order mark at the start of the file is not part of the
+    first name.
+    """
     line = line.rstrip("\r")
+    if line.startswith("\ufeff"):
+        line = line[1:]
     return next(csv.reader([line], delimiter=",", quotechar='"', doublequote=True, strict=False))
 
 

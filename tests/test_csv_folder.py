@@ -162,3 +162,10 @@ def test_split_files_keep_their_header_and_order(spark, tmp_folder):
         assert [c for c in loaded.columns if c != "file_name" and not c.startswith("_")] == ["n", "s"]
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_byte_order_mark_is_not_part_of_the_first_name(spark, tmp_folder):
+    folder = write_files(tmp_folder, {"bom.csv": "\ufeffId,v\n1,a\n", "plain.csv": "v,Id\nb,2\n"})
+    df = load_csv_folder(spark, folder)
+    assert df.columns == ["Id", "v"]
+    assert sorted(rows(df)) == [(1, "a"), (2, "b")]
