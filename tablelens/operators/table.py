@@ -62,8 +62,13 @@ def spread(df: DataFrame) -> DataFrame:
     input that contains a shuffle would run that shuffle to find out, so
     apply this to scans (and filters or projections of them) only.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the context (Spark Connect).
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
 

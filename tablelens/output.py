@@ -20,8 +20,15 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder (``spark.checkpoint.dir``)."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_KEY, None)
+    configured = spark.conf.get(CHECKPOINT_KEY, None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without direct access to the context (Spark Connect).
+        if configured:
+            return configured.rstrip("/")
+        raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
+    current = sc.getCheckpointDir() or configured
     if current:
         return current.rstrip("/")
     if not sc.master.startswith("local"):

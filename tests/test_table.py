@@ -68,3 +68,13 @@ def test_first_rows_follow_stored_order(spark, tmp_folder):
     stored = with_stored_order(spark.read.parquet(path))
     top = first_rows(stored, [F.col("_file"), F.col("_row")], 5)
     assert rows(top, "position", "v") == [(1, 0), (2, 1), (3, 2), (4, 3), (5, 4)]
+
+
+def test_spread_leaves_wide_inputs_alone(spark):
+    from tablelens.operators.table import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(100).repartition(cores + 3)
+    assert spread(wide) is wide
+    narrow = spark.range(100).coalesce(1)
+    assert spread(narrow).rdd.getNumPartitions() == cores
