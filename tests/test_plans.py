@@ -57,3 +57,15 @@ def test_group_means_read_only_numeric_columns_and_key(spark, folder):
     scan = next(line for line in plan.split("\n") if "FileScan parquet" in line)
     for text_column in ("remarks", "sale_type", "neighborhood", "sold_at"):
         assert text_column not in scan.split("ReadSchema")[-1]
+
+
+def test_exact_quantiles_sort_only_needed_chunks(spark, folder):
+    """The window that ranks values sits behind a join with the chunks that hold needed ranks."""
+    plan = _plan(hs.price_box_stats_by_central_air(spark, folder))
+    lines = plan.split("\n")
+    window_rows = [i for i, line in enumerate(lines) if "Window [sum(_w" in line]
+    assert window_rows
+    below = "\n".join(lines[window_rows[0]:])
+    first_join = below.find("Join")
+    first_scan = below.find("FileScan parquet")
+    assert 0 <= first_join < first_scan
