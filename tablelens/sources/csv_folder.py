@@ -54,6 +54,14 @@ _QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 Source = Union[str, Sequence[str]]
 
 
+def file_name_of(metadata_name: Column) -> Column:
+    """The file's name as written: Spark's metadata keeps it URL-encoded (a space is ``%20``).
+
+    A ``+`` is protected first, since URL decoding would read it as a space.
+    """
+    return F.url_decode(F.regexp_replace(metadata_name, r"\+", "%2B"))
+
+
 def _files(reader, source: Source, pattern: str | None):
     """Point a reader at a folder (with a name pattern) or at explicit files."""
     if isinstance(source, str):
@@ -75,7 +83,7 @@ def list_sources(spark: SparkSession, path: str, pattern: str = "*.csv") -> Data
         .option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", "false")
         .load(path)
-        .select("path", F.element_at(F.split("path", "/"), -1).alias(FILE_NAME_COLUMN))
+        .select("path", file_name_of(F.col("_metadata.file_name")).alias(FILE_NAME_COLUMN))
     )
     if listed.limit(1).count() == 0:
         raise ValueError(f"no file in {path!r} matches {pattern!r}")
@@ -165,7 +173,7 @@ def read_headers(spark: SparkSession, source: Source, pattern: str | None = "*.c
     # splits are packed into partitions by size.
     lines = reader.load(where).select(
         F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_name").alias(FILE_NAME_COLUMN),
+        file_name_of(F.col("_metadata.file_name")).alias(FILE_NAME_COLUMN),
         F.col("_metadata.file_block_start").alias("_block"),
         "value",
         F.monotonically_increasing_id().alias("_pos"),
@@ -276,7 +284,7 @@ def read_csv_as_text(
         .select(
             "*",
             F.col("_metadata.file_path").alias(FILE_COLUMN),
-            F.col("_metadata.file_name").alias(FILE_NAME_COLUMN),
+            file_name_of(F.col("_metadata.file_name")).alias(FILE_NAME_COLUMN),
             F.col("_metadata.file_block_start").alias(BLOCK_COLUMN),
             F.monotonically_increasing_id().alias(ROW_COLUMN),
         )

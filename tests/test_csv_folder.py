@@ -169,3 +169,11 @@ def test_byte_order_mark_is_not_part_of_the_first_name(spark, tmp_folder):
     df = load_csv_folder(spark, folder)
     assert df.columns == ["Id", "v"]
     assert sorted(rows(df)) == [(1, "a"), (2, "b")]
+
+
+def test_file_names_with_spaces(spark, tmp_folder):
+    folder = write_files(tmp_folder, {"spring sales.csv": "a\n1\n", "a+b%20c.csv": "a\n2\n"})
+    expected = ["a+b%20c.csv", "spring sales.csv"]
+    assert sorted(r["file_name"] for r in list_sources(spark, folder).collect()) == expected
+    loaded = load_csv_folder(spark, folder, keep_source=True)
+    assert sorted(r["file_name"] for r in loaded.collect()) == expected
