@@ -17,6 +17,7 @@ re-running the scan and filter each time, and lineage is cut at that point.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,26 +93,37 @@ def explore_sections(df: DataFrame, plan: Exploration, priced: DataFrame | None
     return {name: build() for name, build in _builders(df, plan, priced).items()}
 
 
-def write_exploration(spark: SparkSession, df: DataFrame, plan: Exploration, folder: str | None = None) -> DataFrame:
+def write_exploration(spark: SparkSession, df: DataFrame, plan: Exploration, folder: str | None = None,
+                      parallel: int = 4) -> DataFrame:
     """Write every section under ``folder`` and return ``(result_name, n_rows)``.
 
     ``folder`` defaults to a new folder under the shared folder.  Each
     section's row count is read from its written table.  The outliers take
     their fences from the written box-plot quartiles, so the exact quantile
-    job runs once.
+    job runs once.  Independent sections are written as concurrent Spark
+    jobs (up to ``parallel`` at a time), in three waves: the sections read
+    from the input, those read from the written priced rows, and the
+    outliers, which need the written box-plot numbers.
     """
     folder = folder or new_location(spark, "exploration")
     written: dict[str, DataFrame] = {}
-    written["loaded"] = write_table(df, f"{folder}/loaded")
-    written["missing_report"] = write_table(missing_report(df), f"{folder}/missing_report")
-    written["unpriced"] = write_table(keep_missing(df, plan.target), f"{folder}/unpriced")
-    written["priced"] = write_table(drop_missing(df, plan.target), f"{folder}/priced")
+
+    def run(jobs: dict[str, Callable[[], DataFrame]]) -> None:
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            futures = {name: pool.submit(lambda b=build, n=name: write_table(b(), f"{folder}/{n}"))
+                       for name, build in jobs.items()}
+            for name, future in futures.items():
+                written[name] = future.result()
+
+    run({
+        "loaded": lambda: df,
+        "missing_report": lambda: missing_report(df),
+        "unpriced": lambda: keep_missing(df, plan.target),
+        "priced": lambda: drop_missing(df, plan.target),
+    })
     builders = _builders(written["loaded"], plan, priced=written["priced"])
-    builders["outliers"] = lambda: outliers(
-        written["priced"], plan.target, plan.box_by, plan.whis, stats=written["box_stats"]
-    )
-    for name in SECTIONS:
-        if name not in written:
-            written[name] = write_table(builders[name](), f"{folder}/{name}")
+    run({name: builders[name] for name in ("histogram", "correlation", "box_stats", "filtered", "group_means")})
+    run({"outliers": lambda: outliers(written["priced"], plan.target, plan.box_by, plan.whis,
+                                       stats=written["box_stats"])})
     rows = [(name, written[name].count()) for name in SECTIONS]
     return spark.createDataFrame(rows, "result_name string, n_rows bigint")
