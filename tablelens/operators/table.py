@@ -16,6 +16,7 @@ from tablelens.functions.columns import (
     col,
     is_missing,
     is_present,
+    percent_of_total,
 )
 from tablelens.output import write_result
 
@@ -83,6 +84,29 @@ def keep_missing(df: DataFrame, column: str) -> DataFrame:
     return df.where(is_missing(df, column))
 
 
+def value_counts(df: DataFrame, column: str, dropna: bool = True) -> DataFrame:
+    """Rows per exact value of ``column``: ``(column, n_rows, pct_rows)``.
+
+    Values are compared as stored, so ``'R1'``, ``' R1'`` and ``'r1'`` count
+    apart.  With ``dropna`` (the default) missing values are left out and
+    ``pct_rows`` is the share of the counted rows, in percent; without it they
+    form a group of their own.  Most frequent first, ties by value.
+
+    The counts are a grouped aggregate with map-side partial counts, so a value
+    held by most rows costs no more than any other.  The total is a one-row
+    aggregate of those counts, used as a scalar subquery: no join, and no
+    window gathers every distinct value into one task.
+    """
+    rows = df.where(is_present(df, column)) if dropna else df
+    counts = rows.groupBy(col(column).alias(column)).agg(F.count(F.lit(1)).alias("n_rows"))
+    total = counts.agg(F.sum("n_rows")).scalar()
+    return counts.select(
+        col(column),
+        "n_rows",
+        percent_of_total(F.col("n_rows"), total).alias("pct_rows"),
+    ).orderBy(F.desc("n_rows"), F.asc_nulls_first(column))
+
+
 def filter_rows(df: DataFrame, *masks: Column) -> DataFrame:
     """Rows where every mask holds; all columns kept."""
     if not masks:

@@ -32,6 +32,7 @@ from tablelens.operators.table import (
     shape,
     shape_before_after,
     spread,
+    value_counts,
     with_position,
     with_stored_order,
 )
@@ -275,6 +276,21 @@ def group_means_high_price(spark: SparkSession, folder: str) -> DataFrame:
     return group_mean(_high_price(house_sales(spark, folder)), ZONING)
 
 
+def value_counts_by_zoning(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded sales per exact zoning code, with each code's share in percent.
+
+    Codes are counted as stored, so misspelled variants ('r1', ' R1', 'R-1')
+    show up before any grouping by zoning lumps or splits them.
+    """
+    return value_counts(house_sales(spark, folder), ZONING)
+
+
+VALUE_COUNTS_BY_ZONING_SQL = """
+SELECT ms_zoning, count(*)::BIGINT AS n_rows, (count(*) * 100.0 / sum(count(*)) OVER ())::DOUBLE AS pct_rows
+FROM house_sales WHERE ms_zoning IS NOT NULL GROUP BY ms_zoning
+"""
+
+
 # The numeric columns of house_sales, in schema order.
 SALES_NUMERIC_COLUMNS = (
     "sale_id", "parcel_id", "lot_area", "lot_frontage", "overall_quality", "overall_condition",

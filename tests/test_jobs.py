@@ -31,6 +31,7 @@ JOBS = [
     (house_sales.group_means_by_zoning, house_sales.GROUP_MEANS_BY_ZONING_SQL),
     (house_sales.group_means_by_neighborhood, house_sales.GROUP_MEANS_BY_NEIGHBORHOOD_SQL),
     (house_sales.group_means_high_price, house_sales.GROUP_MEANS_HIGH_PRICE_SQL),
+    (house_sales.value_counts_by_zoning, house_sales.VALUE_COUNTS_BY_ZONING_SQL),
     (house_sales.sales_sorted_by_price, house_sales.SALES_SORTED_BY_PRICE_SQL),
     (house_sales.first_five_sales, house_sales.FIRST_FIVE_SALES_SQL),
     (house_sales.sales_shape, house_sales.SALES_SHAPE_SQL),

@@ -9,6 +9,7 @@ from tablelens.operators.table import (
     shape,
     shape_before_after,
     sort_values,
+    value_counts,
     with_position,
     with_stored_order,
 )
@@ -78,3 +79,25 @@ def test_spread_leaves_wide_inputs_alone(spark):
     assert spread(wide) is wide
     narrow = spark.range(100).coalesce(1)
     assert spread(narrow).rdd.getNumPartitions() == cores
+
+
+def test_value_counts_keeps_spellings_apart_and_orders_by_frequency(spark):
+    codes = ["RL", "RL", "RL", " RL", "rl", None, None, "RM", "RM", ""]
+    df = spark.createDataFrame([(c,) for c in codes], "zone string")
+    got = [tuple(r) for r in value_counts(df, "zone").collect()]
+    counted = [c for c in codes if c is not None]
+    brute = {c: counted.count(c) for c in set(counted)}
+    expected = sorted(
+        ((c, n, n * 100.0 / len(counted)) for c, n in brute.items()), key=lambda t: (-t[1], t[0])
+    )
+    assert [(c, n) for c, n, _ in got] == [(c, n) for c, n, _ in expected]
+    assert [round(p, 9) for _, _, p in got] == [round(p, 9) for _, _, p in expected]
+
+    with_nulls = [tuple(r)[:2] for r in value_counts(df, "zone", dropna=False).collect()]
+    assert with_nulls[:2] == [("RL", 3), (None, 2)]
+    assert sum(n for _, n in with_nulls) == len(codes)
+
+
+def test_value_counts_of_empty_table(spark):
+    df = spark.createDataFrame([], "zone string")
+    assert value_counts(df, "zone").collect() == []
