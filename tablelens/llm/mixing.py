@@ -17,6 +17,9 @@ from pyspark.sql.window import Window
 from tablelens.llm.common import read
 from tablelens.output import write_result
 
+#: The wished-for part of the largest possible entropy, and how often a source may repeat.
+ENTROPY = 0.97
+REPEATS = 4
 #: Each refinement of a source's last pass splits a block into so many.
 SPLIT_BITS = 12
 SPLITS = 2
@@ -151,8 +154,8 @@ def mix(
 def document_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which documents a mixture of the sources takes, how often and in which order.
 
-    As many tokens as the corpus has, halfway from its own mixture to equal sources by entropy,
-    and no source over four times.
+    As many tokens as the corpus has, with sources evened out to ``ENTROPY`` and none repeated
+    over ``REPEATS`` times.
     """
     docs = read(spark, sf_dir, "documents").select("doc_id", "source", "text")
-    return mix(docs, entropy=0.97, repeats=4).drop("text")
+    return mix(docs, entropy=ENTROPY, repeats=REPEATS).drop("text")

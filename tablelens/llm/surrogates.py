@@ -221,7 +221,11 @@ def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataF
     return docs.where(~has_one).withColumn("n_replaced", F.lit(0)).unionByName(changed)
 
 
+def session_key(spark: SparkSession) -> str:
+    """The key that surrogates follow from, ``spark.tablelens.surrogate.key``: whoever knows it can link them to entities."""
+    return spark.conf.get("spark.tablelens.surrogate.key", "an example: set your own")
+
+
 def documents_with_surrogates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's text with surrogates for personal data and secrets, and how many there are."""
-    key = spark.conf.get("spark.tablelens.surrogate.key", "example key: set your own")
-    return replace_entities(read(spark, sf_dir, "documents").select("doc_id", "text"), key)
+    return replace_entities(read(spark, sf_dir, "documents").select("doc_id", "text"), session_key(spark))
