@@ -4,10 +4,13 @@ import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
+from sample_tables import HOUSES_A, HOUSES_B, write_files
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if REPO not in sys.path:
     sys.path.insert(0, REPO)
+# Python workers find the library there too.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, (REPO, os.environ.get("PYTHONPATH"))))
 
 
 @pytest.fixture(scope="session")
@@ -37,32 +40,6 @@ def tmp_folder():
     return tempfile.mkdtemp(prefix="tablelens-case-", dir="/tmp")
 
 
-# Invented house sales for the tests: two CSV files with different column orders.
-HOUSES_A = """Id,MSZoning,CentralAir,Area,Frontage,Floors,Note,SalePrice
-1,RL,Y,100,10,1,NA,100000
-2,RL,Y,120,NA,1,,200000
-3,RL,Y,140,30,1,"corner, ""big"" lot",300000
-4,RM,Y,160,20,1,None,400000
-5,RM,Y,200,,1,N/A,600000
-6,RL,Y,400,50,1,pool,1300000
-7,NA,N,260,40,1,,700000
-8,FV,,300,NA,1,,800000
-"""
-
-HOUSES_B = """CentralAir,Id,Area,MSZoning,Floors,Frontage,Note
-Y,9,90,RL,1,15.5,
-N,10,80,RH,1,NA,shed
-"""
-
-
-def write_files(folder, files):
-    os.makedirs(folder, exist_ok=True)
-    for name, body in files.items():
-        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
-            f.write(body)
-    return folder
-
-
 @pytest.fixture()
 def houses_folder(tmp_folder):
     """The ten-row, two-file folder of invented house sales."""
@@ -74,8 +51,3 @@ def houses(spark, houses_folder):
     from tablelens.sources.csv_folder import load_csv_folder
 
     return load_csv_folder(spark, houses_folder)
-
-
-def rows(df, *cols):
-    cols = cols or df.columns
-    return [tuple(r[c] for c in cols) for r in df.collect()]

@@ -17,7 +17,7 @@ from tablelens.sources.csv_folder import (
     source_paths,
 )
 
-from conftest import rows, write_files
+from sample_tables import rows, write_files
 
 
 def test_houses_schema_and_shape(houses):

@@ -15,7 +15,7 @@ from tablelens.operators.distribution import (
 from tablelens.operators.quantiles import exact_quantiles, value_frequencies
 from tablelens.operators.table import drop_missing
 
-from conftest import rows
+from sample_tables import rows
 
 
 def test_houses_histogram(houses):

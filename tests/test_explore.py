@@ -1,6 +1,6 @@
 from tablelens.plans.explore import Exploration, explore_sections, write_exploration
 
-from conftest import rows
+from sample_tables import rows
 
 PLAN = Exploration(target="SalePrice", box_by="CentralAir", mean_by="MSZoning")
 

@@ -14,7 +14,7 @@ from tablelens.sources.csv_folder import read_csv
 from tablelens.sources.tables import read_table
 from pyspark.sql import functions as F
 
-from conftest import rows
+from sample_tables import rows
 
 
 @pytest.fixture(scope="module")

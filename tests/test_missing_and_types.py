@@ -14,7 +14,7 @@ from tablelens.operators.missing import (
 from tablelens.operators.table import filter_rows
 from tablelens.operators.types import apply_types, infer_types
 
-from conftest import rows
+from sample_tables import rows
 
 
 def test_houses_missing_report(houses):

@@ -5,7 +5,7 @@ import numpy as np
 from tablelens.operators.stats import corr_matrix, corr_with, group_mean, sort_correlations
 from tablelens.operators.table import drop_missing
 
-from conftest import rows
+from sample_tables import rows
 
 
 def test_houses_correlation_with_price(houses):

@@ -15,7 +15,7 @@ from tablelens.streaming.exports import load_exports_stream
 from tablelens.streaming.sales import SalesStream
 from tablelens.sources.csv_folder import load_csv_folder
 
-from conftest import HOUSES_A, HOUSES_B, rows, write_files
+from sample_tables import HOUSES_A, HOUSES_B, rows, write_files
 
 SCHEMA = "sale_id long, central_air string, ms_zoning string, area double, sale_price long"
 

@@ -15,7 +15,7 @@ from tablelens.operators.table import (
 )
 from pyspark.sql import types as T
 
-from conftest import rows
+from sample_tables import rows
 
 
 def test_shape_of_houses(houses):
