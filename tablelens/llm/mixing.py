@@ -134,13 +134,13 @@ def mix(
     docs = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c.lower() not in added))
     row = (F.col(id_col).cast("string"), F.xxhash64(text_col))
     slim = docs.select(F.col(source_col).cast("string").alias("source"), F.regexp_count(text_col, F.lit(r"\S+")).alias("n"), F.struct(*row).alias("row"))
-    slim = write_result(docs.sparkSession, slim.where("n > 0"), "token-counts")
+    slim = write_result(docs.sparkSession, slim, "token-counts").where("n > 0")
     shares = source_tokens(slim, F.col("source"), F.col("n"))
     plan = budgets(shares, exponent(shares, entropy, repeats), tokens)
     last = _place(seed, F.lit(-1), F.col("row"))
     plan = last_places(slim, plan, last, F.col("n"), F.col("source"))
     plan = plan.select(F.col("source").alias("_source"), F.floor("passes").cast("int").alias("_whole"), "before", F.col("weight"))
-    counted = docs.withColumns({"n_tokens": F.regexp_count(text_col, F.lit(r"\S+")), "_row": F.struct(*row)}).where("n_tokens > 0")
+    counted = docs.where(F.col(text_col).rlike(r"\S")).withColumns({"n_tokens": F.regexp_count(text_col, F.lit(r"\S+")), "_row": F.struct(*row)})
     joined = counted.join(plan, F.col(f"`{source_col}`").cast("string").eqNullSafe(F.col("_source")))
     taken = F.col("_whole") + (_place(seed, F.lit(-1), F.col("_row")) < F.col("before")).cast("int")
     passes = F.filter(F.sequence(F.lit(0), taken), lambda i: i > 0)
