@@ -113,8 +113,9 @@ def mark_leaks(
     item_text: str = "text",
     edit_rate: float = EDIT_RATE,
     block_chars: int = BLOCK_CHARS,
+    into: str = "leaks",
 ) -> DataFrame:
-    """``docs`` with the column ``leaks``, which replaces any of that name: the items in each text.
+    """``docs`` with the column ``into``, which replaces any of that name: the items in each text.
 
     A null or empty text has no leaks.  Items that are null or under ``LEAST_CHARS`` characters
     are not searched; equal items are each reported.  The benchmark is taken in blocks of about
@@ -123,8 +124,8 @@ def mark_leaks(
     """
     items = benchmark.select(F.col(item_id).cast("long").alias("id"), F.col(item_text).cast("string").alias("text")).where("text is not null")
     blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / block_chars)
-    kept = [c for c in docs.columns if c.lower() != "leaks"]
-    docs = docs.select(*(F.col(f"`{c}`") for c in kept), F.array().cast(LEAKS).alias("leaks"))
+    kept = [c for c in docs.columns if c.lower() != into.lower()]
+    docs = docs.select(*(F.col(f"`{c}`") for c in kept), F.array().cast(LEAKS).alias(into))
     schema, text_at = docs.schema, docs.columns.index(text_col)
     leak_type = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32()), ("ends_at", pa.int64())]))
 
@@ -134,9 +135,9 @@ def mark_leaks(
             for batch in batches:
                 found = [
                     [*before, *finder.find(text.as_py())]
-                    for before, text in zip(batch.column("leaks").to_pylist(), batch.column(text_at), strict=True)
+                    for before, text in zip(batch.columns[-1].to_pylist(), batch.column(text_at), strict=True)
                 ]
-                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, leak_type)], names=[*kept, "leaks"])
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, leak_type)], names=[*kept, into])
 
         return of
 
@@ -149,7 +150,8 @@ def mark_leaks(
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, **how) -> DataFrame:
     """The documents that hold no benchmark item, columns unchanged."""
-    return mark_leaks(docs, benchmark, **how).where(F.size("leaks") == 0).select(*(F.col(f"`{c}`") for c in docs.columns))
+    free = "leaks" + "_" * max(map(len, docs.columns))  # longer than any column's name
+    return mark_leaks(docs, benchmark, into=free, **how).where(F.size(free) == 0).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ def exponent(shares: DataFrame, entropy: float | None = None, repeats: float | N
 
     power = lambda a: F.exp(a * F.log("share"))
     sum_of = lambda a: F.sum(power(a))
-    best = 1.0
+    best = 1.0 if entropy is not None else 0.0
     if entropy is not None:
         spread = lambda a: F.log(sum_of(a)) - a * F.sum(power(a) * F.log("share")) / sum_of(a)
         enough = lambda a: spread(a) >= entropy * F.log(F.count(F.lit(1)))
@@ -91,7 +91,7 @@ def last_places(docs: DataFrame, plan: DataFrame, place: Column, tokens: Column,
     """
     spark = docs.sparkSession
     keyed = docs.select(source.cast("string").alias("source"), place.alias("place"), tokens.cast("long").alias("n"))
-    ends = plan.withColumn("_left", (F.col("passes") - F.floor("passes")) * F.col("tokens")).withColumn("_from", F.lit(0).cast("long"))
+    ends = plan.withColumn("_left", F.round((F.col("passes") - F.floor("passes")) * F.col("tokens"))).withColumn("_from", F.lit(0).cast("long"))
     bits = 48
     for _ in range(SPLITS):
         bits -= SPLIT_BITS

@@ -2,7 +2,8 @@
 
 Labels exist for whole documents only, yet most sentences of a toxic document are harmless.
 So the model scores sentences: a document is toxic if at least one sentence is (noisy-or), and
-the labels of documents teach it which words make a sentence toxic.
+the labels of documents teach it which words make a sentence toxic.  Sentences with the same
+signs, most often none, count once, so a long document is not toxic for its length.
 """
 
 from __future__ import annotations
@@ -44,14 +45,15 @@ class Model:
 
     def score(self, text: str | None) -> tuple[float, int | None, int | None, float | None]:
         """The text's probability to be toxic; its worst sentence's start, length and probability."""
-        get, clean, worst = self.weights.get, 0.0, (-math.inf, None, None)
+        get, signs, worst = self.weights.get, set(), (-math.inf, None, None)
         for sentence in SENTENCE.finditer(text or ""):
             odds = self.bias + sum(get(f, 0.0) for f in features(sentence[0]))
-            clean -= math.log1p(math.exp(min(odds, 30.0)))
+            signs.add(round(odds, 9))
             if odds > worst[0]:
                 worst = (odds, sentence.start(), sentence.end() - sentence.start())
         if worst[1] is None:
             return 0.0, None, None, None
+        clean = -sum(math.log1p(math.exp(min(odds, 30.0))) for odds in sorted(signs))
         return -math.expm1(clean), worst[1], worst[2], 1 / (1 + math.exp(-max(worst[0], -700.0)))
 
 
@@ -72,17 +74,16 @@ def train(texts: list[str], toxic: list[int], steps: int = 500, rate: float = 1.
     clean_docs = len(toxic) - positives
     telling = {f for f, n in in_docs[1].items() if n >= max(2, least_share * positives) and n / positives > 1.25 * in_docs[0][f] / clean_docs}
     ids = {f: i for i, f in enumerate(sorted(telling))}
-    # Sentences of one document with the same features, most often none, are one row with their number.
-    rows = [(d, own, n) for d, doc in enumerate(split) for own, n in Counter(tuple(sorted(ids[f] for f in s & telling)) for s in doc).items()]
-    of_doc, times = (np.array([r[i] for r in rows], dtype=np.int64) for i in (0, 2))
-    of_row = np.repeat(np.arange(len(rows)), [len(own) for _, own, _ in rows])
-    feature = np.array([f for _, own, _ in rows for f in own], dtype=np.int64)
+    rows = [(d, own) for d, doc in enumerate(split) for own in sorted({tuple(sorted(ids[f] for f in s & telling)) for s in doc})]
+    of_doc = np.array([d for d, _ in rows], dtype=np.int64)
+    of_row = np.repeat(np.arange(len(rows)), [len(own) for _, own in rows])
+    feature = np.array([f for _, own in rows for f in own], dtype=np.int64)
     label = np.array(toxic)[of_doc]
     bias, weights, bias_speed, speed = -6.0, np.zeros(len(ids)), 0.0, np.zeros(len(ids))
     for _ in range(steps):
         odds = np.clip(bias + np.bincount(of_row, weights[feature], len(rows)), -30, 30)
-        clean = np.exp(-np.bincount(of_doc, times * np.logaddexp(0, odds), len(texts)))[of_doc]
-        slope = times * np.where(label == 1, -clean / np.maximum(1 - clean, 1e-4), 1.0) / (1 + np.exp(-odds)) / positives
+        clean = np.exp(-np.bincount(of_doc, np.logaddexp(0, odds), len(texts)))[of_doc]
+        slope = np.where(label == 1, -clean / np.maximum(1 - clean, 1e-4), 1.0) / (1 + np.exp(-odds)) / positives
         speed = 0.9 * speed + np.bincount(feature, slope[of_row], len(ids))
         bias_speed = 0.9 * bias_speed + slope.sum()
         weights -= rate * speed
