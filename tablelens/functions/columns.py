@@ -56,6 +56,11 @@ def col(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def plain_names(names: Sequence[str]) -> dict[str, str]:
+    """Names without dots or backticks for those of ``names`` that have some, which grouping by name would misread."""
+    return {name: f"_key{i}" for i, name in enumerate(names) if "." in name or "`" in name}
+
+
 def column_type(df: DataFrame, name: str) -> T.DataType:
     return df.schema[name].dataType
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.functions.columns import col, name_table, numeric_value
+from tablelens.functions.columns import col, name_table, numeric_value, plain_names
 from tablelens.operators.quantiles import (
     WEIGHT,
     approx_quantiles,
@@ -21,6 +21,7 @@ from tablelens.operators.quantiles import (
     exact_quantiles,
     value_frequencies,
 )
+from tablelens.output import write_result
 
 _INF = float("inf")
 
@@ -145,8 +146,12 @@ def _fences(stats: DataFrame, whis: float) -> DataFrame:
 
 
 def _whiskers(values: DataFrame, fenced: DataFrame, by: Sequence[str], weight: Column) -> DataFrame:
-    """Whiskers and outlier counts given per-group fences."""
+    """Whiskers and outlier counts given per-group fences.
+
+    The fences are written first: once their size is known, Spark need not move the values to them.
+    """
     by = list(by)
+    fenced = write_result(values.sparkSession, fenced, "fences")
     v = F.col("_v")
     joined = values.join(fenced, by)
     outside = (v < F.col("_lo_f")) | (v > F.col("_hi_f"))
@@ -192,6 +197,10 @@ def box_stats(df: DataFrame, column: str, by: str | Sequence[str], whis: float =
     strictly outside.
     """
     by = [by] if isinstance(by, str) else list(by)
+    if plain := plain_names(by):
+        keys = [plain.get(b, b) for b in by]
+        stats = box_stats(df.withColumnsRenamed(plain), plain.get(column, column), keys, whis, approx, accuracy)
+        return stats.withColumnsRenamed({new: old for old, new in plain.items()})
     values = _present_pairs(df, column, by)
     if approx:
         stats = approx_quantiles(values, by, "_v", [0.25, 0.5, 0.75], names=["q1", "median", "q3"], accuracy=accuracy)
@@ -216,12 +225,16 @@ def outliers(df: DataFrame, column: str, by: str | Sequence[str], whis: float =
 
     ``stats`` may hold the groups' ``q1`` and ``q3`` already (for instance a
     written :func:`box_stats` result); otherwise the exact quartiles are
-    computed.  The fences are one row per group.  The join back to the full
-    rows is left to adaptive execution: it broadcasts the fences when they
-    are small and otherwise falls back to a sort-merge join whose skewed
-    partitions it splits.
+    computed.  The fences, one row per group, are written first.  Spark then
+    knows their size: it broadcasts them when they are small, which leaves
+    the full rows where they are, and otherwise joins by sorting and splits
+    skewed partitions.
     """
     by = [by] if isinstance(by, str) else list(by)
+    if plain := plain_names(by):
+        stats = stats.withColumnsRenamed(plain) if stats is not None else None
+        found = outliers(df.withColumnsRenamed(plain), plain.get(column, column), [plain.get(b, b) for b in by], whis, stats)
+        return found.withColumnsRenamed({new: old for old, new in plain.items()})
     if stats is None:
         fences = quartile_fences(df, column, by, whis)
     else:
@@ -229,6 +242,7 @@ def outliers(df: DataFrame, column: str, by: str | Sequence[str], whis: float =
         fences = stats.select(*by, (F.col("q1") - F.lit(whis) * iqr).alias("_lo_f"),
                               (F.col("q3") + F.lit(whis) * iqr).alias("_hi_f"))
     fences = fences.select(*[F.col(b).alias(f"_k{i}") for i, b in enumerate(by)], "_lo_f", "_hi_f")
+    fences = write_result(df.sparkSession, fences, "fences")
     v = numeric_value(df, column)
     cond = None
     for i, b in enumerate(by):

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.functions.columns import col, numeric_columns, numeric_value
+from tablelens.functions.columns import col, is_present, numeric_columns, numeric_value, plain_names
 
 
 def _moments(y: str, x: str) -> list[Column]:
@@ -99,6 +99,9 @@ def corr_with(
     """
     by = list(by)
     names = list(columns) if columns is not None else numeric_columns(df, exclude=by)
+    if plain := plain_names(by):
+        found = corr_with(df.withColumnsRenamed(plain), target, names, [plain.get(b, b) for b in by])
+        return found.withColumnsRenamed({new: old for old, new in plain.items()})
     moments = correlation_moments(df, target, names, by)
     groups = None
     if by:
@@ -166,7 +169,7 @@ def group_mean(df: DataFrame, by: str, columns: Sequence[str] | None = None, ord
     column gets null.  The key itself is not averaged.
     """
     names = list(columns) if columns is not None else numeric_columns(df, exclude=[by])
-    keyed = df.where(col(by).isNotNull())
+    keyed = df.where(is_present(df, by))
     aggs = [F.avg(numeric_value(keyed, c)).alias(c) for c in names]
     out = keyed.groupBy(col(by).alias(by)).agg(*aggs)
-    return out.orderBy(F.col(by).asc()) if order else out
+    return out.orderBy(col(by).asc()) if order else out

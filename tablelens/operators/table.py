@@ -104,7 +104,7 @@ def value_counts(df: DataFrame, column: str, dropna: bool = True) -> DataFrame:
         col(column),
         "n_rows",
         percent_of_total(F.col("n_rows"), total).alias("pct_rows"),
-    ).orderBy(F.desc("n_rows"), F.asc_nulls_first(column))
+    ).orderBy(F.desc("n_rows"), col(column).asc_nulls_first())
 
 
 def filter_rows(df: DataFrame, *masks: Column) -> DataFrame:
@@ -117,7 +117,7 @@ def filter_rows(df: DataFrame, *masks: Column) -> DataFrame:
 def sort_values(df: DataFrame, column: str, ascending: bool = True, tie_breakers: Sequence[str] = ()) -> DataFrame:
     """Sort by one column with missing values last in both directions."""
     key = col(column).asc_nulls_last() if ascending else col(column).desc_nulls_last()
-    return df.orderBy(key, *[col(t).asc_nulls_last() for t in tie_breakers])
+    return df.orderBy(is_missing(df, column).asc(), key, *[col(t).asc_nulls_last() for t in tie_breakers])
 
 
 def head(df: DataFrame, n: int = 5, order_by: Sequence[Column] | None = None) -> DataFrame:
@@ -203,14 +203,20 @@ def merge_types(a: T.DataType, b: T.DataType) -> T.DataType:
 
 
 def _as_text(c: Column, dt: T.DataType) -> Column:
-    """Text for a value of ``dt``; numbers in plain decimal digits."""
-    if isinstance(dt, FRACTIONAL_TYPES):
-        plain = F.regexp_replace(
-            F.regexp_replace(c.cast("decimal(38,10)").cast("string"), r"0+$", ""), r"\.$", ""
-        )
-        text = c.cast("string")
-        return F.when(F.isnan(c), F.lit(None)).when(text.contains("E"), plain).otherwise(text)
-    return c.cast("string")
+    """Text for a value of ``dt``; numbers in plain decimal digits, all that the value has."""
+    if not isinstance(dt, FRACTIONAL_TYPES):
+        return c.cast("string")
+    text = c.cast("string")
+    # "-1.25E-7": the digits stay and the exponent says where the point goes.
+    digits = F.regexp_replace(F.regexp_replace(text, r"E.*|[-.]", ""), r"(?<=.)0+$", "")
+    point = F.regexp_extract(text, r"E(-?\d+)", 1).cast("int") + 1
+    plain = (
+        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        .when(point >= F.length(digits), F.rpad(digits, point, "0"))
+        .otherwise(F.concat(F.left(digits, point), F.lit("."), F.substring(digits, point + 1, F.length(digits))))
+    )
+    plain = F.concat(F.when(text.startswith("-"), "-").otherwise(""), plain)
+    return F.when(F.isnan(c), F.lit(None)).when(text.rlike(r"\dE"), plain).otherwise(text)
 
 
 def _convert(c: Column, src: T.DataType, dst: T.DataType) -> Column:

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from tablelens.functions.columns import col, string_columns
 
 # Optionally signed decimal digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-# A decimal number with optional fraction and exponent, or an infinity.
-DECIMAL_PATTERN = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+# A decimal number with optional fraction and exponent.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # The words read as booleans.
 BOOLEAN_WORDS = ("True", "TRUE", "true", "False", "FALSE", "false")
 

@@ -128,9 +128,10 @@ def export_column_type_drift(spark: SparkSession, folder: str) -> DataFrame:
     # One row per column of the loaded table: bounded by the schema.
     overall_df = spark.createDataFrame(list(overall.items()), "column_name string, overall_type string")
     return (
-        fields.join(per_file.withColumnRenamed("inferred_type", "file_type"), [FILE_NAME_COLUMN, "column_name"])
+        fields.join(per_file.withColumnRenamed("inferred_type", "file_type"), [FILE_NAME_COLUMN, "column_name"], "left")
         .join(F.broadcast(overall_df), "column_name")
-        .select(FILE_NAME_COLUMN, "column_name", "file_type", "overall_type")
+        # A file without records has no value in any column, which makes it double.
+        .select(FILE_NAME_COLUMN, "column_name", F.coalesce("file_type", F.lit("double")).alias("file_type"), "overall_type")
     )
 
 

@@ -46,9 +46,10 @@ FILE_NAME_COLUMN = "file_name"
 # joined by broadcast; beyond it the join is a regular shuffle join.
 BROADCAST_FILE_LIMIT = 200_000
 
-# A quoted CSV field: quote, text without quotes or with doubled quotes, quote.
+# A quoted CSV field: quote, text without quotes or with doubled quotes, quote.  A quote
+# opens a field only at its start; anywhere else it is text.
 # Possessive runs keep the regex engine from recursing once per character.
-_QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
+_QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"'
 
 
 Source = Union[str, Sequence[str]]

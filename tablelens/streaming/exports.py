@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from tablelens.functions.columns import MISSING_TOKENS, col
 from tablelens.operators.missing import normalize_missing
 from tablelens.sources.csv_folder import read_csv_as_text
-from tablelens.streaming.sales import run_available, write_batch_once
+from tablelens.streaming.sales import committed_batches, run_available, write_batch_once
 
 _SPARK_TYPES = {"bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType(), "string": T.StringType()}
 
@@ -75,8 +75,7 @@ def load_exports_stream(
 
     run_available(files.writeStream.foreachBatch(load_batch), checkpoint)
     schema = fixed_schema(types)
-    try:
-        table = spark.read.schema(schema).parquet(output)
-    except Exception:
+    parts = [f"{output}/{r.part}" for r in committed_batches(spark, output).collect()]
+    if not parts:
         return spark.createDataFrame([], schema)
-    return table.select(*[col(c) for c in types])
+    return spark.read.schema(schema).parquet(*parts).select(*[col(c) for c in types])

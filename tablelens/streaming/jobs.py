@@ -1,7 +1,7 @@
 """Streaming jobs over the tables folder: each runs its stream to the end of the input.
 
-``house_sales.parquet`` and ``raw_sale_rows.parquet`` are read as streams
-from the folder that holds them; each call uses a fresh checkpoint and
+``house_sales.parquet`` and ``raw_sale_rows.parquet``, each one file or a
+folder of part files, are read as streams; each call uses a fresh checkpoint and
 output under the shared folder and returns the result once everything
 available has been processed.  The classes in :mod:`tablelens.streaming.sales`
 take explicit checkpoint folders for jobs that run again as data arrives.
@@ -14,13 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tablelens.functions.columns import MISSING_TOKENS
 from tablelens.output import new_location
 from tablelens.plans.ledger import cell_columns
-from tablelens.sources.tables import read_table
+from tablelens.sources.tables import read_table, table_path
 from tablelens.streaming.sales import SalesStream, parquet_stream, token_census_stream
 
 
+def either_path(folder: str, name: str) -> str:
+    """The table's path as a pattern: Spark streams a single file only if a pattern names it."""
+    return table_path(folder, name).replace(".parquet", "[.]parquet")
+
+
 def sales_stream(spark: SparkSession, folder: str) -> SalesStream:
     schema = read_table(spark, folder, "house_sales").schema
-    return SalesStream(spark, folder, schema, pattern="house_sales.parquet")
+    return SalesStream(spark, either_path(folder, "house_sales"), schema)
 
 
 def streaming_clean_house_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,6 +66,6 @@ def streaming_correlation_with_price(spark: SparkSession, folder: str) -> DataFr
 def streaming_missing_token_census(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of each missing spelling per ledger column kept current as lines arrive."""
     raw = read_table(spark, folder, "raw_sale_rows")
-    stream = parquet_stream(spark, folder, raw.schema, pattern="raw_sale_rows.parquet")
+    stream = parquet_stream(spark, either_path(folder, "raw_sale_rows"), raw.schema)
     base = new_location(spark, "stream_census")
     return token_census_stream(stream, cell_columns(raw), MISSING_TOKENS, f"{base}/output", f"{base}/checkpoint")

@@ -23,9 +23,10 @@ resumes where it stopped, reads no file twice and skips none.
 
 from __future__ import annotations
 
-import re
+import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,7 +39,8 @@ from tablelens.operators.stats import correlation_moments, correlations_from_mom
 from tablelens.operators.table import drop_missing, filter_rows
 from tablelens.output import new_location
 
-BATCH = "stream_batch"
+BATCH = "stream-batch"
+COMMITS = "batch long, part string"
 
 
 # --- sources and sinks ----------------------------------------------------------
@@ -51,7 +53,7 @@ def parquet_stream(
     pattern: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A stream of the rows of the Parquet files in ``folder`` (matching ``pattern``)."""
+    """A stream of the rows of the Parquet files in ``folder`` (matching ``pattern``), which may also be one file."""
     reader = spark.readStream.schema(schema).format("parquet")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
@@ -68,25 +70,29 @@ def run_available(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def batch_written(spark: SparkSession, folder: str, schema: T.StructType) -> bool:
-    """True when ``folder`` already holds a committed write."""
+def committed_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """``batch`` and ``part`` (its folder under ``folder``) of every batch written in full."""
     try:
-        return len(spark.read.schema(schema).parquet(folder).inputFiles()) > 0
-    except Exception:
-        return False
+        commits = spark.read.schema(COMMITS).parquet(f"{folder}/commits")
+    except AnalysisException:  # nothing is written yet
+        commits = spark.createDataFrame([], COMMITS)
+    return commits.groupBy("batch").agg(F.min("part").alias("part"))
 
 
 def write_batch_once(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write a micro-batch to ``folder/stream_batch=<id>`` unless an earlier attempt committed it.
+    """Write a micro-batch to a new folder of its own, unless an earlier attempt wrote it in full.
 
-    ``foreachBatch`` may run a batch again after a failure; the committed
-    check makes the write idempotent.  A failed attempt leaves only staging
-    files, which readers ignore, so appending next to them is safe.
+    ``foreachBatch`` may run a batch again after a failure.  A batch counts only once a commit
+    names its folder, and that is written after all its files, so what a broken attempt has
+    left is never read.
     """
-    target = f"{folder}/{BATCH}={batch_id}"
-    if batch_written(df.sparkSession, target, df.schema):
+    spark = df.sparkSession
+    if not committed_batches(spark, folder).where(F.col("batch") == batch_id).isEmpty():
         return
-    df.write.mode("append").parquet(target)
+    part = f"{BATCH}-{batch_id}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(f"{folder}/{part}")
+    commit = spark.range(1).select(F.lit(batch_id).cast("long").alias("batch"), F.lit(part).alias("part"))
+    commit.coalesce(1).write.mode("append").parquet(f"{folder}/commits")
 
 
 def snapshot_writer(folder: str):
@@ -97,20 +103,11 @@ def snapshot_writer(folder: str):
 
 
 def current_state(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """The aggregate as of the newest committed batch: only that batch's folder is read.
-
-    Listing the batch folders is metadata only; reading stays bounded by the
-    size of the state, however many batches have run.
-    """
-    try:
-        files = spark.read.schema(schema).parquet(folder).inputFiles()
-    except Exception:
-        files = []
-    marker = re.compile(rf"/{BATCH}=(\d+)/")
-    batches = [int(m.group(1)) for f in files if (m := marker.search(f))]
-    if not batches:
+    """The aggregate as of the newest committed batch: only that batch's folder is read."""
+    newest = committed_batches(spark, folder).orderBy(F.desc("batch")).first()
+    if newest is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{folder}/{BATCH}={max(batches)}")
+    return spark.read.schema(schema).parquet(f"{folder}/{newest.part}")
 
 
 def run_aggregate(agg: DataFrame, output: str, checkpoint: str) -> DataFrame:

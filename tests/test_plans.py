@@ -4,7 +4,9 @@ import os
 
 import pytest
 
+from tablelens.operators.quantiles import exact_quantiles, value_frequencies
 from tablelens.plans import house_sales as hs
+from tablelens.sources.tables import read_table
 
 
 def _plan(df):
@@ -61,7 +63,9 @@ def test_group_means_read_only_numeric_columns_and_key(spark, folder):
 
 def test_exact_quantiles_sort_only_needed_chunks(spark, folder):
     """The window that ranks values sits behind a join with the chunks that hold needed ranks."""
-    plan = _plan(hs.price_box_stats_by_central_air(spark, folder))
+    sales = read_table(spark, folder, "house_sales").select("central_air", "sale_price").dropna()
+    freq = value_frequencies(sales, ["central_air"], "sale_price")
+    plan = _plan(exact_quantiles(freq, ["central_air"], "sale_price", [0.25, 0.5, 0.75]))
     lines = plan.split("\n")
     window_rows = [i for i, line in enumerate(lines) if "Window [sum(_w" in line]
     assert window_rows
