@@ -64,17 +64,20 @@ def train(texts: list[str], toxic: list[int], steps: int = 500, rate: float = 1.
     ``least_share`` of the toxic documents can at best gain.  Rarer ones would stay at zero,
     so they are left out from the start, as are those that clean documents hold about as often.
     """
-    split = [[features(s) for s in SENTENCE.findall(t)] for t in texts]
     positives = sum(toxic)
     if not 0 < positives < len(toxic):
         return Model(30.0 if positives else -30.0, {})  # nothing to tell apart
-    in_docs = (Counter(), Counter())
-    for doc, y in zip(split, toxic, strict=True):
-        in_docs[y].update(set().union(*doc))
+    in_toxic = Counter(f for t, y in zip(texts, toxic, strict=True) if y for f in set().union(*map(features, SENTENCE.findall(t))))
+    names = sorted(f for f, n in in_toxic.items() if n >= max(2, least_share * positives))
+    numbers = {f: i for i, f in enumerate(names)}
+    # Only the numbers of these features are kept of each sentence, which is little of all texts.
+    split = [{tuple(sorted(numbers[f] for f in features(s) if f in numbers)) for s in SENTENCE.findall(t)} for t in texts]
+    in_clean = Counter(i for doc, y in zip(split, toxic, strict=True) if not y for i in set().union(*doc))
     clean_docs = len(toxic) - positives
-    telling = {f for f, n in in_docs[1].items() if n >= max(2, least_share * positives) and n / positives > 1.25 * in_docs[0][f] / clean_docs}
-    ids = {f: i for i, f in enumerate(sorted(telling))}
-    rows = [(d, own) for d, doc in enumerate(split) for own in sorted({tuple(sorted(ids[f] for f in s & telling)) for s in doc})]
+    telling = [i for i, f in enumerate(names) if in_toxic[f] / positives > 1.25 * in_clean[i] / clean_docs]
+    place = {i: k for k, i in enumerate(telling)}
+    ids = {names[i]: k for i, k in place.items()}
+    rows = [(d, own) for d, doc in enumerate(split) for own in sorted({tuple(place[i] for i in s if i in place) for s in doc})]
     of_doc = np.array([d for d, _ in rows], dtype=np.int64)
     of_row = np.repeat(np.arange(len(rows)), [len(own) for _, own in rows])
     feature = np.array([f for _, own in rows for f in own], dtype=np.int64)
