@@ -284,3 +284,21 @@ def outlier_fences(df: DataFrame, columns: Sequence[str], whis: float = 1.5) ->
         F.col("upper_fence").cast("double").alias("upper_fence"),
         F.when(F.col("n").isNotNull(), F.col("n_outliers")).cast("bigint").alias("n_outliers"),
     )
+
+
+def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(column_name, n, mean, std, min, q1, median, q3, max)`` of each column's present values.
+
+    Quartiles are exact and interpolated; ``std`` has the divisor ``n - 1``.  A column without
+    values has ``n = 0`` and nulls elsewhere.
+    """
+    long = _long_values(df, columns)
+    v = F.col("_v")
+    moments = long.groupBy("column_name").agg(
+        F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max")
+    )
+    freq = value_frequencies(long, ["column_name"], "_v")
+    quartiles = exact_quantiles(freq, ["column_name"], "_v", [0.25, 0.5, 0.75], names=["q1", "median", "q3"])
+    out = name_table(df.sparkSession, columns).join(quartiles, "column_name", "left").join(moments, "column_name", "left")
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")
+    return out.select("column_name", n, "mean", "std", "min", "q1", "median", "q3", "max")

@@ -23,6 +23,8 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # The words read as booleans.
 BOOLEAN_WORDS = ("True", "TRUE", "true", "False", "FALSE", "false")
+# A day as YYYY-MM-DD.
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _fails(c: Column) -> tuple[Column, Column, Column]:
@@ -115,6 +117,34 @@ def infer_types_by(df: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
     return long.select(col(by), "column_name", inferred.alias("inferred_type"))
 
 
+def read_as(c: Column, kind: str) -> Column:
+    """A text cell as ``bigint``, ``double``, ``boolean``, ``date`` or ``string``; null where it does not fit."""
+    if kind == "string":
+        return c
+    fits = {
+        "bigint": c.rlike(INTEGER_PATTERN),
+        "double": c.rlike(DECIMAL_PATTERN) & (F.abs(c.try_cast("double")) < float("inf")),
+        "boolean": c.isin(list(BOOLEAN_WORDS)),
+        "date": c.rlike(DATE_PATTERN),
+    }[kind]
+    return F.when(fits, c.try_cast(kind))
+
+
+def apply_declared_types(df: DataFrame, types: Mapping[str, str], unreadable: str = "unreadable") -> DataFrame:
+    """Read text columns as declared; a cell that does not fit becomes null and is listed.
+
+    ``unreadable`` holds such cells of a row as ``(column_name, cell)`` in column order, with
+    their text as it was.  No cell changes another one or makes the job fail.
+    """
+    read = {name: read_as(col(name), types[name]) for name in df.columns if name in types}
+    cells = [
+        F.when(col(name).isNotNull() & value.isNull(), F.struct(F.lit(name).alias("column_name"), col(name).alias("cell")))
+        for name, value in read.items()
+    ]
+    listed = F.filter(F.array(*cells), lambda cell: cell.isNotNull()).alias(unreadable)
+    return df.select(*[read[c].alias(c) if c in read else col(c) for c in df.columns], listed)
+
+
 def apply_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Cast text columns to the given types; text stays exactly as written."""
     out = []

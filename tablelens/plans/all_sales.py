@@ -15,7 +15,7 @@ from tablelens.functions.columns import numeric_columns
 from tablelens.operators.distribution import box_stats
 from tablelens.operators.missing import missing_report
 from tablelens.operators.stats import corr_with, group_mean, sort_correlations
-from tablelens.operators.table import concat_by_name, drop_missing
+from tablelens.operators.table import compare_columns, concat_by_name, drop_missing
 from tablelens.output import write_result
 from tablelens.plans.explore import Exploration, write_exploration
 from tablelens.plans.house_sales import exploration_sizes_sql
@@ -38,6 +38,11 @@ def missing_report_legacy_sales(spark: SparkSession, folder: str) -> DataFrame:
     return missing_report(legacy_sales(spark, folder))
 
 
+def compare_sales_registers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the current and the legacy register differ in each column, before they are stacked."""
+    return compare_columns(read_table(spark, folder, "house_sales"), legacy_sales(spark, folder), ("current", "legacy"))
+
+
 def union_current_and_legacy_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Write the combined table and return it."""
     return write_result(spark, all_sales(spark, folder), "all_sales")
@@ -181,3 +186,42 @@ def _explore_sql() -> str:
 
 
 EXPLORE_ALL_SALES_SQL = _explore_sql()
+
+
+_CURRENT_TYPES = {
+    "sale_id": "bigint", "parcel_id": "bigint", "sold_at": "timestamp", "recorded_at": "timestamp", "neighborhood": "string",
+    "ms_zoning": "string", "central_air": "string", "building_type": "string", "lot_area": "bigint", "lot_frontage": "double",
+    "overall_quality": "int", "overall_condition": "int", "year_built": "int", "year_remodeled": "int", "living_area": "bigint",
+    "basement_area": "double", "garage_cars": "int", "garage_area": "double", "full_baths": "int", "bedrooms": "int",
+    "fireplaces": "int", "pool_area": "bigint", "misc_value": "bigint", "paved_drive": "boolean", "schema_version": "int",
+    "sale_type": "string", "sale_condition": "string", "remarks": "string", "sale_price": "bigint",
+}
+_LEGACY_TYPES = {
+    "sale_id": "bigint", "sold_on": "string", "parcel_id": "bigint", "sale_price": "double", "central_air": "string",
+    "ms_zoning": "string", "lot_area": "string", "lot_frontage": "bigint", "living_area": "bigint", "overall_quality": "bigint",
+    "garage_type": "string", "assessor_note": "string",
+}
+
+
+def _compare_sql() -> str:
+    def column(c: str) -> str:
+        kinds, parts, values = (_CURRENT_TYPES.get(c), _LEGACY_TYPES.get(c)), [], []
+        common = "VARCHAR" if "string" in kinds else "DOUBLE" if "double" in kinds else None
+        for table, kind in zip(("house_sales", "legacy_sales"), kinds, strict=True):
+            present = f"{c} IS NOT NULL" + (f" AND NOT isnan({c})" if kind == "double" else "")
+            parts.append(
+                (f"'{kind}'", f"(SELECT 100.0 * count_if(NOT ({present})) / count(*) FROM {table})", f"(SELECT count(DISTINCT {c}) FROM {table} WHERE {present})")
+                if kind else ("NULL", "NULL", "NULL")
+            )
+            values.append(f"SELECT {f'{c}::{common}' if common else c} FROM {table} WHERE {present}")
+        shared = f"(SELECT count(*) FROM ({' INTERSECT '.join(values)}))" if all(kinds) else "NULL"
+        (t0, m0, v0), (t1, m1, v1) = parts
+        return (
+            f"SELECT '{c}' AS column_name, {t0} AS current_type, {t1} AS legacy_type, {m0}::DOUBLE AS current_pct_missing, "
+            f"{m1}::DOUBLE AS legacy_pct_missing, {v0} AS current_values, {v1} AS legacy_values, {shared} AS shared_values"
+        )
+
+    return "\nUNION ALL\n".join(column(c) for c in _CURRENT_TYPES | _LEGACY_TYPES)
+
+
+COMPARE_SALES_REGISTERS_SQL = _compare_sql()

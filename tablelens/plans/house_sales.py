@@ -10,14 +10,13 @@ compare the two.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import col, equals, greater_than, numeric_columns
 from tablelens.operators.distribution import (
     box_stats,
+    describe,
     histogram,
     histogram_long,
     outlier_fences,
@@ -29,6 +28,7 @@ from tablelens.operators.table import (
     drop_missing,
     filter_rows,
     first_rows,
+    repeated_rows,
     shape,
     shape_before_after,
     spread,
@@ -36,12 +36,10 @@ from tablelens.operators.table import (
     with_position,
     with_stored_order,
 )
-from tablelens.output import write_result
+from tablelens.output import new_location, write_result, write_table
 from tablelens.plans.explore import Exploration, write_exploration
 from tablelens.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 TABLE = "house_sales"
 TARGET = "sale_price"
 FLAG = "central_air"
@@ -110,20 +108,35 @@ UNPRICED_SALE_COUNT_SQL = "SELECT count_if(sale_price IS NULL)::BIGINT AS n_miss
 def clean_house_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Drop unpriced sales, write the cleaned table and return it.
 
-    Logs the row and column counts before and after; the counts come from
-    Parquet metadata and the written files, not from another scan.
+    The row and column counts before and after are written to the folder
+    ``counts`` beside it; they come from Parquet metadata, not another scan.
     """
     sales = house_sales(spark, folder)
-    written = write_result(spark, drop_missing(sales, TARGET), "clean_house_sales")
-    log.info(
-        "clean_house_sales: before %d rows x %d columns, after %d rows x %d columns",
-        sales.count(), len(sales.columns), written.count(), len(written.columns),
-    )
+    place = new_location(spark, "clean_house_sales")
+    written = write_table(drop_missing(sales, TARGET), f"{place}/sales")
+    counts = [shape(df).withColumn("when", F.lit(when)) for when, df in (("before", sales), ("after", written))]
+    write_table(counts[0].union(counts[1]), f"{place}/counts")
     return written
 
 
 CLEAN_HOUSE_SALES_SQL = "SELECT * FROM house_sales WHERE sale_price IS NOT NULL"
 
+
+def duplicate_sale_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales that were exported more than once, with how often each occurs."""
+    return repeated_rows(house_sales(spark, folder))
+
+
+DUPLICATE_SALE_ROWS_SQL = "SELECT *, count(*)::BIGINT AS n_copies FROM house_sales GROUP BY ALL HAVING count(*) > 1"
+
+
+def drop_repeated_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the sales with each exported copy kept once, and return the written table."""
+    return write_result(spark, house_sales(spark, folder).distinct(), "distinct_sales")
+
+
+DROP_REPEATED_SALES_SQL = "SELECT DISTINCT * FROM house_sales"
+
 # --- distributions --------------------------------------------------------------
 
 
@@ -161,6 +174,12 @@ def histogram_each_numeric_column(spark: SparkSession, folder: str) -> DataFrame
     return histogram_long(values, names, 60)
 
 
+def describe_numeric_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, standard deviation, minimum, quartiles and maximum of every numeric column of the priced sales."""
+    values, names = _numeric_scan(spark, folder)
+    return describe(values, names)
+
+
 def price_box_stats_by_central_air(spark: SparkSession, folder: str) -> DataFrame:
     """Exact box-plot numbers of the price per central-air value."""
     return box_stats(house_sales(spark, folder), TARGET, FLAG)
@@ -300,6 +319,19 @@ SALES_NUMERIC_COLUMNS = (
 )
 
 
+def _describe_sql() -> str:
+    def column(c: str) -> str:
+        v = f"CASE WHEN NOT isnan({c}::DOUBLE) THEN {c}::DOUBLE END"
+        return f"""SELECT '{c}' AS column_name, count(x)::BIGINT AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+       quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3, max(x) AS max
+FROM (SELECT {v} AS x FROM house_sales WHERE sale_price IS NOT NULL)"""
+
+    return "\nUNION ALL\n".join(column(c) for c in SALES_NUMERIC_COLUMNS)
+
+
+DESCRIBE_NUMERIC_COLUMNS_SQL = _describe_sql()
+
+
 def _means_sql(key: str, where: str) -> str:
     def mean(c: str) -> str:
         if c == "paved_drive":

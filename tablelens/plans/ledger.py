@@ -10,11 +10,12 @@ goes through the same exploration as the recorded sales.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablelens.functions.columns import MISSING_TOKENS, string_columns
 from tablelens.operators.missing import missing_report, normalize_missing, token_census
-from tablelens.operators.types import apply_types, infer_types
-from tablelens.output import write_result
+from tablelens.operators.types import apply_declared_types, apply_types, infer_types
+from tablelens.output import new_location, write_result, write_table
 from tablelens.plans.explore import Exploration, write_exploration
 from tablelens.plans.house_sales import exploration_sizes_sql
 from tablelens.sources.tables import read_table
@@ -23,6 +24,13 @@ TABLE = "raw_sale_rows"
 # Columns that describe where a line came from rather than what it says.
 PROVENANCE = ("line_id", "file_name", "line_number")
 
+# What each cell of a ledger line should hold.
+DECLARED_TYPES = {
+    "id": "bigint", "ms_zoning": "string", "central_air": "string", "lot_area": "bigint", "lot_frontage": "double",
+    "year_built": "bigint", "living_area": "bigint", "garage_cars": "bigint", "paved_drive": "boolean",
+    "sold_on": "date", "remarks": "string", "sale_price": "bigint",
+}
+
 LEDGER_EXPLORATION = Exploration(target="sale_price", box_by="central_air", mean_by="ms_zoning")
 
 
@@ -81,6 +89,19 @@ def type_raw_sale_rows(spark: SparkSession, folder: str) -> DataFrame:
     return write_result(spark, typed_ledger(spark, folder), "typed_ledger")
 
 
+def load_ledger_with_declared_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the ledger typed by ``DECLARED_TYPES`` and return it, with the names of each line's unreadable columns.
+
+    One stray cell so does not turn its whole column into text.  The unreadable cells are
+    written with their text to the folder ``unreadable`` beside the typed table.
+    """
+    typed = apply_declared_types(normalize_missing_tokens(spark, folder), DECLARED_TYPES)
+    place = new_location(spark, "declared_ledger")
+    write_table(typed.select("line_id", F.inline("unreadable")), f"{place}/unreadable")
+    named = typed.withColumn("unreadable_columns", F.col("unreadable.column_name")).drop("unreadable")
+    return write_table(named, f"{place}/ledger")
+
+
 def explore_raw_sale_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Type the ledger, then run and write the whole exploration on it."""
     typed = type_raw_sale_rows(spark, folder)
@@ -136,6 +157,25 @@ TYPE_RAW_SALE_ROWS_SQL = (
 )
 
 
+def _declared_types_sql() -> str:
+    cell = lambda c: f"(CASE WHEN list_contains({_TOKENS_SQL}, {c}) THEN NULL ELSE {c} END)"
+    fits = {
+        "bigint": "regexp_full_match({0}, '[+-]?[0-9]+')",
+        "double": "regexp_full_match({0}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST({0} AS DOUBLE))",
+        "boolean": "{0} IN ('True', 'TRUE', 'true', 'False', 'FALSE', 'false')",
+        "date": "regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')",
+        "string": "true",
+    }
+    names = {"string": "VARCHAR"}
+    read = {c: f"CASE WHEN {fits[t].format(cell(c))} THEN TRY_CAST({cell(c)} AS {names.get(t, t)}) END" for c, t in DECLARED_TYPES.items()}
+    bad = ", ".join(f"CASE WHEN {cell(c)} IS NOT NULL AND ({r}) IS NULL THEN '{c}' END" for c, r in read.items())
+    typed = ", ".join(f"{r} AS {c}" for c, r in read.items())
+    return f"SELECT line_id, file_name, line_number, {typed}, list_filter([{bad}], lambda x: x IS NOT NULL) AS unreadable_columns FROM raw_sale_rows"
+
+
+LOAD_LEDGER_WITH_DECLARED_TYPES_SQL = _declared_types_sql()
+
+
 def _typed_missing_report_sql() -> str:
     parts = [
         f"SELECT '{c}' AS column_name, count_if({c} IS NULL)::BIGINT AS n_missing, count(*) AS total FROM t"

@@ -35,15 +35,20 @@ JOBS = [
     (house_sales.sales_sorted_by_price, house_sales.SALES_SORTED_BY_PRICE_SQL),
     (house_sales.first_five_sales, house_sales.FIRST_FIVE_SALES_SQL),
     (house_sales.sales_shape, house_sales.SALES_SHAPE_SQL),
+    (house_sales.describe_numeric_columns, house_sales.DESCRIBE_NUMERIC_COLUMNS_SQL),
+    (house_sales.duplicate_sale_rows, house_sales.DUPLICATE_SALE_ROWS_SQL),
+    (house_sales.drop_repeated_sales, house_sales.DROP_REPEATED_SALES_SQL),
     (house_sales.explore_house_sales, house_sales.EXPLORE_HOUSE_SALES_SQL),
     (ledger.type_raw_sale_rows, ledger.TYPE_RAW_SALE_ROWS_SQL),
     (ledger.missing_report_raw_rows, ledger.MISSING_REPORT_RAW_ROWS_SQL),
     (ledger.normalize_missing_tokens, ledger.NORMALIZE_MISSING_TOKENS_SQL),
     (ledger.missing_token_census, ledger.MISSING_TOKEN_CENSUS_SQL),
+    (ledger.load_ledger_with_declared_types, ledger.LOAD_LEDGER_WITH_DECLARED_TYPES_SQL),
     (ledger.explore_raw_sale_rows, ledger.EXPLORE_RAW_SALE_ROWS_SQL),
     (all_sales.union_current_and_legacy_sales, all_sales.UNION_CURRENT_AND_LEGACY_SALES_SQL),
     (all_sales.missing_report_all_sales, all_sales.MISSING_REPORT_ALL_SALES_SQL),
     (all_sales.missing_report_legacy_sales, all_sales.MISSING_REPORT_LEGACY_SALES_SQL),
+    (all_sales.compare_sales_registers, all_sales.COMPARE_SALES_REGISTERS_SQL),
     (all_sales.correlation_with_price_all_sales, all_sales.CORRELATION_WITH_PRICE_ALL_SALES_SQL),
     (all_sales.group_means_all_sales, all_sales.GROUP_MEANS_ALL_SALES_SQL),
     (all_sales.box_stats_all_sales, all_sales.BOX_STATS_ALL_SALES_SQL),
