@@ -156,3 +156,24 @@ def nan_to_null(df: DataFrame) -> DataFrame:
         else:
             out.append(c)
     return df.select(*out)
+
+
+def dedupe_names(names: Sequence[str], known: Sequence[str] = ()) -> list[str]:
+    """Make header names usable as columns, beside the columns that are ``known`` already.
+
+    A blank name becomes ``Unnamed: <position>``; a repeated name gets a
+    ``.1``, ``.2`` ... suffix.  So does a name that differs from another only
+    in case, because Spark resolves columns case-insensitively.  Names equal
+    to a known one stand for that column.
+    """
+    out: list[str] = []
+    taken = {name.lower(): name for name in known}
+    for i, name in enumerate(names):
+        base = name if name != "" else f"Unnamed: {i}"
+        candidate, k = base, 0
+        while candidate in out or taken.get(candidate.lower(), candidate) != candidate:
+            k += 1
+            candidate = f"{base}.{k}"
+        taken[candidate.lower()] = candidate
+        out.append(candidate)
+    return out

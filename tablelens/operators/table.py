@@ -14,6 +14,7 @@ from tablelens.functions.columns import (
     FRACTIONAL_TYPES,
     INTEGRAL_TYPES,
     col,
+    dedupe_names,
     is_missing,
     is_present,
     percent_of_total,
@@ -243,13 +244,17 @@ def concat_by_name(dfs: Sequence[DataFrame], nan_as_null: bool = True) -> DataFr
     Columns are ordered by first appearance; a column a table lacks is null in
     its rows; types are reconciled with :func:`merge_types` before the union,
     so no implicit string-to-number cast can fail at run time.  Repeated rows
-    are kept.  With ``nan_as_null``, NaN in float columns becomes null.
+    are kept.  Names that differ only in case are columns of their own, with a
+    suffix.  With ``nan_as_null``, NaN in float columns becomes null.
     """
     if not dfs:
         raise ValueError("concat_by_name needs at least one table")
     order: list[str] = []
     types: dict[str, T.DataType] = {}
-    for df in dfs:
+    dfs = list(dfs)
+    for i, df in enumerate(dfs):
+        names = dedupe_names(df.columns, order)
+        df = dfs[i] = df.toDF(*names) if names != df.columns else df
         for f in df.schema.fields:
             if f.name not in types:
                 order.append(f.name)

@@ -147,6 +147,12 @@ def missing_report_per_export_file(spark: SparkSession, folder: str) -> DataFram
     return missing_report_by(loaded.select(FILE_NAME_COLUMN, *[col(c) for c in data]), FILE_NAME_COLUMN, data)
 
 
+def load_exports_with_multiline_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a folder whose headers hold names over two lines, join these names, and write the typed table."""
+    loaded = loaded_exports(spark, folder)
+    return write_result(spark, loaded.toDF(*[c.replace("\n", "") for c in loaded.columns]), "sale_exports")
+
+
 def drop_unpriced_loaded_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Loaded records that carry a sale price."""
     return drop_missing(loaded_exports(spark, folder), TARGET)

@@ -6,9 +6,9 @@ works in four steps, each a distributed job, and only metadata (file names,
 header lines and one row of type counters) reaches the driver:
 
 1. ``list_sources``: the files of the folder matching a name pattern.
-2. ``read_headers``: one text scan that keeps the first non-blank line of
-   each file, written as a table of one row per file; only the distinct
-   header lines are split into names on the driver.
+2. ``read_headers``: one scan that keeps the first record of each file that
+   is not blank, written as a table of one row per file; only the distinct
+   headers are split into names on the driver.
 3. ``read_csv_as_text``: one CSV scan of all files with a positional schema
    one column wider than the widest header.  Each record is joined to its
    file's header positions (one small row per file) and every output column
@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablelens.functions.columns import MISSING_TOKENS, col
+from tablelens.functions.columns import MISSING_TOKENS, col, dedupe_names
 from tablelens.operators.missing import normalize_missing
 from tablelens.operators.types import apply_types, infer_types
 from tablelens.output import write_result
@@ -41,6 +41,7 @@ FILE_COLUMN = "_source_file"
 BLOCK_COLUMN = "_source_block"
 ROW_COLUMN = "_source_row"
 FILE_NAME_COLUMN = "file_name"
+RAW_COLUMN = "_raw_record"
 
 # Rows (files, or distinct header layouts) up to which a header table is
 # joined by broadcast; beyond it the join is a regular shuffle join.
@@ -49,6 +50,7 @@ BROADCAST_FILE_LIMIT = 200_000
 # A quoted CSV field: quote, text without quotes or with doubled quotes, quote.  A quote
 # opens a field only at its start; anywhere else it is text.
 # Possessive runs keep the regex engine from recursing once per character.
+_BLANK = r"^[ \t\r\n]*\z"
 _QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"'
 
 
@@ -96,33 +98,13 @@ def source_paths(listed: DataFrame) -> list[str]:
     return sorted(r["path"] for r in listed.select("path").collect())
 
 
-def dedupe_names(names: Sequence[str]) -> list[str]:
-    """Make header names usable as columns, as pandas does.
-
-    A blank name becomes ``Unnamed: <position>``; a repeated name gets a
-    ``.1``, ``.2`` ... suffix.  Names equal up to case count as repeats,
-    because Spark resolves columns case-insensitively.
-    """
-    out: list[str] = []
-    seen: set[str] = set()
-    for i, name in enumerate(names):
-        base = name if name != "" else f"Unnamed: {i}"
-        candidate, k = base, 0
-        while candidate.lower() in seen:
-            k += 1
-            candidate = f"{base}.{k}"
-        seen.add(candidate.lower())
-        out.append(candidate)
-    return out
-
-
 def split_header(line: str) -> list[str]:
     """Split one header line into its fields (CSV quoting applies).
 
     A UTF-8 byte-order mark at the start of the file is not part of the
     first name.
     """
-    line = line.rstrip("\r")
+    line = line.rstrip("\r").replace("\r\n", "\n")
     if line.startswith("\ufeff"):
         line = line[1:]
     return next(csv.reader([line], delimiter=",", quotechar='"', doublequote=True, strict=False))
@@ -136,7 +118,8 @@ class Headers:
     ``header``), written once.  Only the distinct header lines reach the
     driver: ``names`` maps each to its column names (made unique), ``raw``
     to its fields as written.  ``columns`` is the global column order: first
-    appearance, files taken in path order.
+    appearance, files taken in order of their names.  ``late`` says that in
+    some file a record of only white space comes before the header.
     """
 
     files: DataFrame
@@ -144,6 +127,7 @@ class Headers:
     raw: Mapping[str, list[str]]
     columns: list[str]
     n_files: int
+    late: bool = False
 
     @property
     def width(self) -> int:
@@ -159,34 +143,58 @@ class Headers:
         return self.files.join(layout, "header").select(FILE_NAME_COLUMN, "position", "column_name")
 
 
-def read_headers(spark: SparkSession, source: Source, pattern: str | None = "*.csv") -> Headers:
-    """The header of each file: its first non-blank line.
+def _records(spark: SparkSession, source: Source, pattern: str | None, width: int, header: bool, multiline: bool) -> DataFrame:
+    """The CSV records by position, with the text of those that have another number of fields than ``width``."""
+    names = [*(f"_f{i}" for i in range(width)), RAW_COLUMN]
+    reader, where = _files(spark.read.format("csv"), source, pattern)
+    options = dict(
+        header=header,
+        multiLine=multiline,
+        escape='"',
+        quote='"',
+        mode="PERMISSIVE",
+        columnNameOfCorruptRecord=RAW_COLUMN,
+        # Without all columns, Spark does not see how many fields a record has.
+        columnPruning=False,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        enforceSchema=True,
+    )
+    return reader.schema(T.StructType([T.StructField(n, T.StringType()) for n in names])).options(**options).load(where)
+
 
-    One text scan over the files keeps, per file, the first line with any
+def read_headers(spark: SparkSession, source: Source, pattern: str | None = "*.csv", multiline: bool = True) -> Headers:
+    """The header of each file: its first record that is not blank.
+
+    One scan over the files keeps, per file, the first record with any
     text (``min_by`` over the scan position within the file's first block).
     That table of one row per file is written once; only its distinct
-    header lines, with the first path that uses each, are collected.  A
-    header split by a quoted newline is not supported.
+    headers, with the first file that uses each, are collected.  With
+    ``multiline``, a quoted name may run over several lines.
     """
-    reader, where = _files(spark.read.format("text"), source, pattern)
     # Only the first block of a file can hold its header, and within one block
     # the scan position follows the file; across blocks it need not, because
     # splits are packed into partitions by size.
-    lines = reader.load(where).select(
+    alone = F.when(F.col("_f0").rlike('[,"\n]'), F.concat(F.lit('"'), F.replace("_f0", F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(F.col("_f0"))
+    lines = _records(spark, source, pattern, 1, header=False, multiline=multiline).select(
         F.col("_metadata.file_path").alias("path"),
         file_name_of(F.col("_metadata.file_name")).alias(FILE_NAME_COLUMN),
         F.col("_metadata.file_block_start").alias("_block"),
-        "value",
+        F.regexp_replace(F.coalesce(RAW_COLUMN, alone), r"^[\r\n]+|[\r\n]+\z", "").alias("value"),
         F.monotonically_increasing_id().alias("_pos"),
     )
+    filled = F.when(~F.col("value").rlike(_BLANK), F.col("_pos"))
     firsts = (
-        lines.where((F.col("_block") == 0) & (F.regexp_replace("value", "\r$", "") != ""))
+        lines.where(F.col("_block") == 0)
         .groupBy("path", FILE_NAME_COLUMN)
-        .agg(F.min_by("value", "_pos").alias("header"))
+        .agg(F.min_by("value", filled).alias("header"), (F.min(filled) > F.min("_pos")).alias("late"))
+        .where(F.col("header").isNotNull())
     )
     files = write_result(spark, firsts, "csv_headers")
     layouts = (
-        files.groupBy("header").agg(F.min("path").alias("_first"), F.count(F.lit(1)).alias("_files")).collect()
+        files.groupBy("header")
+        .agg(F.min(F.struct(FILE_NAME_COLUMN, "path")).alias("_first"), F.count(F.lit(1)).alias("_files"), F.max("late").alias("_late"))
+        .collect()
     )
     raw: dict[str, list[str]] = {}
     names: dict[str, list[str]] = {}
@@ -195,13 +203,13 @@ def read_headers(spark: SparkSession, source: Source, pattern: str | None = "*.c
     for row in sorted(layouts, key=lambda r: r["_first"]):
         fields = split_header(row["header"])
         raw[row["header"]] = fields
-        names[row["header"]] = dedupe_names(fields)
+        names[row["header"]] = dedupe_names(fields, columns)
         for name in names[row["header"]]:
             if name not in known:
                 known.add(name)
                 columns.append(name)
     n_files = sum(r["_files"] for r in layouts)
-    return Headers(files=files, names=names, raw=raw, columns=columns, n_files=n_files)
+    return Headers(files, names, raw, columns, n_files, late=any(r["_late"] for r in layouts))
 
 
 def _header_table(spark: SparkSession, headers: Headers, columns: Sequence[str]) -> DataFrame:
@@ -223,7 +231,7 @@ def _header_table(spark: SparkSession, headers: Headers, columns: Sequence[str])
     layouts = spark.createDataFrame(rows, schema)
     if len(rows) <= BROADCAST_FILE_LIMIT:
         layouts = F.broadcast(layouts)
-    return headers.files.join(layouts, "header").select(F.col("path").alias("_hpath"), "_hwidth", "_hpos")
+    return headers.files.join(layouts, "header").select(F.col("path").alias("_hpath"), F.col("late").alias("_late"), "_hwidth", "_hpos")
 
 
 def _field_count(raw: Column, width: int) -> Column:
@@ -252,36 +260,19 @@ def read_csv_as_text(
     (the scan position follows the file only within one block).  A field
     present but empty is ``""``; a field missing from a short row, or a
     column the file lacks, is null.  Quoted fields are unquoted (a doubled
-    quote becomes one).  Blank lines are not records; a row of only commas
-    is.  A row longer than its header raises an error when the rows are
+    quote becomes one).  Lines that are empty or hold only white space are
+    not records; a row of only commas is.  A row longer than its header raises an error when the rows are
     computed.
 
     ``source`` is a folder (files matching ``pattern``) or a list of files.
     ``multiline=True`` lets quoted fields span lines but makes each file one
     task; turn it off for large files without quoted newlines.
     """
-    headers = headers or read_headers(spark, source, pattern)
+    headers = headers or read_headers(spark, source, pattern, multiline)
     columns = headers.columns
     width = headers.width + 1
-    raw_name = "_raw_record"
-    schema = T.StructType(
-        [T.StructField(f"_f{i}", T.StringType()) for i in range(width)] + [T.StructField(raw_name, T.StringType())]
-    )
-    reader, where = _files(spark.read.format("csv"), source, pattern)
     scan = (
-        reader.schema(schema)
-        .options(
-            header=True,
-            multiLine=multiline,
-            escape='"',
-            quote='"',
-            mode="PERMISSIVE",
-            columnNameOfCorruptRecord=raw_name,
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-            enforceSchema=True,
-        )
-        .load(where)
+        _records(spark, source, pattern, width, header=True, multiline=multiline)
         .select(
             "*",
             F.col("_metadata.file_path").alias(FILE_COLUMN),
@@ -290,22 +281,27 @@ def read_csv_as_text(
             F.monotonically_increasing_id().alias(ROW_COLUMN),
         )
     )
+    # Spark refuses a CSV scan whose only column is the raw-text one (as in a
+    # bare row count), so the filter also reads the first field; the extra
+    # term is always true.
+    reads_first = F.coalesce(F.length(F.col("_f0")), F.lit(0)) >= 0
+    scan = scan.where((F.col(RAW_COLUMN).isNull() | ~F.col(RAW_COLUMN).rlike(_BLANK)) & reads_first)
     table = _header_table(spark, headers, columns)
     if headers.n_files <= BROADCAST_FILE_LIMIT:
         table = F.broadcast(table)
     joined = scan.join(table, scan[FILE_COLUMN] == table["_hpath"])
-    n_fields = _field_count(F.col(raw_name), width)
-    # Spark refuses a CSV scan whose only column is the raw-text one (as in a
-    # bare row count), so the check also reads the first field; the extra
-    # term is always true.
-    reads_first = F.coalesce(F.length(F.col("_f0")), F.lit(0)) >= 0
-    too_long = (n_fields > F.col("_hwidth")) & reads_first
+    if headers.late:  # Spark took the white space for the header, which is then the first record
+        tops = joined.where("_late").groupBy(F.col(FILE_COLUMN).alias("_hfile")).agg(F.min(ROW_COLUMN).alias("_top"))
+        tops = write_result(spark, tops, "late_headers")
+        joined = joined.join(tops, (F.col(FILE_COLUMN) == F.col("_hfile")) & (F.col(ROW_COLUMN) == F.col("_top")), "left_anti")
+    n_fields = _field_count(F.col(RAW_COLUMN), width)
+    too_long = n_fields > F.col("_hwidth")
     error = F.raise_error(
         F.concat(
             F.lit("row longer than its header in "),
             F.col(FILE_NAME_COLUMN),
             F.lit(": "),
-            F.coalesce(F.col(raw_name), F.lit("")),
+            F.coalesce(F.col(RAW_COLUMN), F.lit("")),
         )
     )
     fields = F.array(*[F.col(f"_f{i}") for i in range(width)])

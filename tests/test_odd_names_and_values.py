@@ -10,7 +10,7 @@ from tablelens.operators.distribution import box_stats, outliers
 from tablelens.operators.stats import corr_with, group_mean
 from tablelens.operators.table import concat_by_name, sort_values, value_counts
 from tablelens.operators.types import infer_types
-from tablelens.sources.csv_folder import load_csv_folder
+from tablelens.sources.csv_folder import load_csv_folder, read_csv_as_text
 from tablelens.streaming.jobs import streaming_clean_house_sales, streaming_missing_report
 from tablelens.streaming.sales import committed_batches, current_state, write_batch_once
 
@@ -80,3 +80,27 @@ def test_a_half_written_batch_is_written_again(spark, tmp_folder):
         write_batch_once(state, tmp_folder, 0)
     assert current_state(spark, tmp_folder, state.schema).count() == 100
     assert committed_batches(spark, tmp_folder).count() == 1
+
+
+def test_names_that_differ_only_in_case_are_columns_of_their_own(spark, tmp_folder):
+    folder = write_files(os.path.join(tmp_folder, "case"), {"a.csv": "Id,A\n1,x\n", "b.csv": "id,A\n2,y\n", "c.csv": "A,Id\nz,3\n"})
+    loaded = load_csv_folder(spark, folder)
+    assert loaded.columns == ["Id", "A", "id.1"]
+    assert sorted(rows(loaded), key=lambda r: r[1]) == [(1, "x", None), (None, "y", 2), (3, "z", None)]
+    both = concat_by_name([spark.createDataFrame([(1,)], "Id int"), spark.createDataFrame([(2,)], "id int")])
+    assert rows(both) == [(1, None), (None, 2)]
+
+
+def test_headers_over_two_lines_and_lines_of_white_space(spark, tmp_folder):
+    bodies = {"a.csv": '   \nId,"Central\nAir",N\n1,Y,\n  \t\n\n2,"  ",5\n   \n', "b c.csv": '\r\n"Central\r\nAir",Id\r\nN,3\r\n  \r\nCentral,4\r\n', "d.csv": " \nId\n5\n"}
+    loaded = load_csv_folder(spark, write_files(os.path.join(tmp_folder, "lines"), bodies))
+    assert loaded.columns == ["Id", "Central\nAir", "N"]
+    assert sorted(rows(loaded)) == [(1, "Y", None), (2, "  ", 5), (3, "N", None), (4, "Central", None), (5, None, None)]
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+def test_records_can_be_counted_without_their_cells(spark, tmp_folder, multiline):
+    folder = write_files(os.path.join(tmp_folder, "count"), {"a.csv": "a,b,c\n1,2,3\n4\n   \n", "b!.csv": "c\n5\n", "b .csv": "c\n6\n"})
+    text = read_csv_as_text(spark, folder, multiline=multiline)
+    assert text.count() == 4
+    assert sorted(r.c or "" for r in text.select("c").collect()) == ["", "3", "5", "6"]
