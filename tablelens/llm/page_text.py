@@ -1,9 +1,10 @@
 """The main text of web pages, without what their sites put around it.
 
-What a site repeats on its pages is its template: menus, notices, footers.  Every element
-outside a page's article is hashed with all it contains, the hashes are counted for each host,
-and elements that many pages of a host share are deleted.  Elements whose tag or name says that
-they are no main text go as well, on sites of any size.
+What a site repeats on its pages is its template: menus, notices, footers, adverts between the
+paragraphs of its articles.  Elements are hashed with all they contain, and those that many pages
+of a host share are deleted.  Pages count once for each main text that they have beside the
+element, so that copies of a page do not make its text a template.  Elements whose tag or name
+says that they are no main text go as well, on sites of any size.
 """
 
 from __future__ import annotations
@@ -22,9 +23,13 @@ from pyspark.sql import functions as F
 from tablelens.llm.common import read
 from tablelens.output import write_result
 
-#: An element is part of the template if so many pages of the host, and this share of them, have it.
+#: An element is part of the template if so many different pages of the host, and this share of them, have it.
 LEAST_PAGES = 5
 LEAST_SHARE = 0.02
+#: What this share of a host's pages have is deleted from all; what fewer have, only where ``LEAST_LEFT`` of the text stays:
+#: else the page is one of several versions of one text.
+USUAL_SHARE = 0.5
+LEAST_LEFT = 0.25
 #: Hashes of template elements that are sent to every task; more are joined by host instead.
 MOST_SENT = 1_000_000
 
@@ -37,6 +42,8 @@ BLOCK = frozenset(
 )
 #: Elements that an element of the same kind ends.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+#: Inside an article, these stay or go as a whole: a word in bold or a table's cell is no template, however common.
+WHOLE = frozenset("dl h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
 NO_TEXT = frozenset("aside button dialog footer form head header iframe menu nav noscript script select style svg template textarea title".split())
 #: Words of a class, id or role that mark what is no main text.
 NO_TEXT_NAMES = frozenset(
@@ -129,31 +136,50 @@ def hashes(page: Element) -> dict[int, int]:
     return found
 
 
-def _outside(page: Element) -> list[Element]:
-    """The elements that are not in the article and do not contain it."""
+def _repeatable(page: Element) -> list[Element]:
+    """The elements that may be part of a template: all outside the articles, and those in them that are no part of a sentence, list or table."""
     main = articles(page)
-    inside = {id(x) for article in main for x in _walk(article)}
-    holding, order = {id(x) for x in main}, list(_walk(page))
-    for element in reversed(order):
-        if any(id(x) in holding for x in element.inside if isinstance(x, Element)):
-            holding.add(id(element))
-    return [x for x in order if id(x) not in inside and id(x) not in holding and x is not page]
+    found, stack = [], [(page, False)]
+    starts = {id(x) for x in main}
+    while stack:
+        element, inside = stack.pop()
+        inside = inside or id(element) in starts
+        if element.tag not in ("html", "body"):
+            found.append(element)
+        if inside and element.tag in WHOLE:
+            continue
+        in_text = inside and any(isinstance(x, str) and x.strip() for x in element.inside)
+        stack += [(x, inside) for x in element.inside if isinstance(x, Element) and (not in_text or x.tag in BLOCK)]
+    return found
 
 
-def page_hashes(html: str | None) -> set[int]:
-    """The hashes of a page's elements outside its article."""
-    page = parse(html)
-    known = hashes(page)
-    return {known[id(x)] for x in _outside(page) if id(x) in known and x.tag not in ("html", "body")}
+def _contents(page: Element) -> dict[int, int]:
+    """A sum of hashes of the main text in each element, by the element's ``id()``, and that of the page at -1."""
+    main, stack = [], list(articles(page) or [page])
+    while stack:
+        element = stack.pop()
+        if not element.is_extra():
+            main.append(element)
+            stack += [x for x in element.inside if isinstance(x, Element)]
+    found: dict[int, int] = {}
+    for element in reversed(main):  # what is inside comes first
+        found[id(element)] = sum(xxhash.xxh64_intdigest(" ".join(x.split())) if isinstance(x, str) else found.get(id(x), 0) for x in element.inside if not isinstance(x, str) or x.strip())
+    return found | {-1: sum(found.get(id(x), 0) for x in articles(page) or [page])}
 
 
-def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
-    """A page's blocks of main text, one on each line, without elements whose hash is in ``template``."""
+def page_hashes(html: str | None) -> dict[int, int]:
+    """The hashes of a page's elements, each with a hash of the main text beside it; at -1, a hash of all main text."""
     page = parse(html)
-    dropped: set[int] = set()
-    if template:
-        known = hashes(page)
-        dropped = {id(x) for x in _outside(page) if known.get(id(x)) in template}
+    known, contents = hashes(page), _contents(page)
+    beside = {-1: contents[-1]}
+    for x in _repeatable(page):
+        if id(x) in known:
+            h = known[id(x)]
+            beside[h] = beside.get(h, contents[-1]) - contents.get(id(x), 0)
+    return {h: (rest & (2**64 - 1)) >> 1 for h, rest in beside.items()}
+
+
+def _text(page: Element, dropped: set[int]) -> str:
     blocks: list[list[str]] = [[]]
     stack: list[Element | str | None] = list(reversed(articles(page) or [page]))
     while stack:
@@ -171,47 +197,65 @@ def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
     return "\n".join(t for t in texts if t)
 
 
+def main_text(html: str | None, template: frozenset[int] = frozenset(), usual: frozenset[int] = frozenset()) -> str:
+    """A page's blocks of main text, one on each line, without elements whose hash is in ``usual`` or ``template``.
+
+    Those in ``template`` alone stay if little else would be left.
+    """
+    page = parse(html)
+    if not template and not usual:
+        return _text(page, set())
+    known = hashes(page)
+    found = [(id(x), known[id(x)]) for x in _repeatable(page) if id(x) in known]
+    always = {x for x, h in found if h in usual}
+    dropped = always | {x for x, h in found if h in template}
+    text = _text(page, dropped)
+    if len(dropped) > len(always) and len(text) < LEAST_LEFT * len(more := _text(page, always)):
+        return more
+    return text
+
+
 def templates(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
-    """``host`` and ``template``, the hashes of the elements that many of its pages share, from ``host`` and ``html``.
+    """``host``, ``template`` and ``usual``, from ``host`` and ``html``: hashes of the elements that many, and that most, of its different pages share.
 
     A host has at most ``1 / least_share`` times as many as one page has elements.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts: Counter[tuple[str, int]] = Counter()
-            for host, html in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
-                counts.update((host, h) for h in page_hashes(html.as_py()))
-                counts[host, -1] += 1
-            hosts, found = zip(*counts, strict=True) if counts else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(found, pa.int64()), pa.array(list(counts.values()), pa.int64())], names=["host", "hash", "n"])
-
-    counts = pages.select("host", "html").mapInArrow(count, "host string, hash long, n long").groupBy("host", "hash").agg(F.sum("n").alias("n"))
+            rows = {(host, h, rest) for host, html in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True) for h, rest in page_hashes(html.as_py()).items()}
+            hosts, found, beside = zip(*rows, strict=True) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(found, pa.int64()), pa.array(beside, pa.int64())], names=["host", "hash", "beside"])
+
+    found = pages.select("host", "html").mapInArrow(list_, "host string, hash long, beside long").distinct()
+    counts = found.groupBy("host", "hash").agg(F.count("*").alias("n"))
     counts = write_result(pages.sparkSession, counts.where((F.col("n") >= least_pages) | (F.col("hash") == -1)), "page-elements")
     sizes = counts.where("hash = -1").select("host", F.col("n").alias("pages"))
     shared = counts.where("hash <> -1").join(sizes, "host").where(F.col("n") >= least_share * F.col("pages"))
-    return shared.groupBy("host").agg(F.collect_list("hash").alias("template"))
+    usual = F.col("n") >= USUAL_SHARE * F.col("pages")
+    return shared.groupBy("host").agg(F.collect_list(F.when(~usual, F.col("hash"))).alias("template"), F.collect_list(F.when(usual, F.col("hash"))).alias("usual"))
 
 
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``pages`` without its html, with the main text in ``text`` and its length in ``n_chars``, which replace any of these names.
 
     A null or empty page has an empty text.  Pages whose url is null or names no host share one
-    template.  Repeated pages are counted as pages of their own.
+    template.
     """
-    kept = [c for c in pages.columns if c != html_col and c.lower() not in ("text", "n_chars", "_host", "_html", "_template")]
+    kept = [c for c in pages.columns if c != html_col and c.lower() not in ("text", "n_chars", "_host", "_html", "_template", "_usual")]
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^[^:/?#]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     html = F.col(html_col).cast("string")
     found = write_result(pages.sparkSession, templates(pages.select(host.alias("host"), html.alias("html"))), "page-templates")
-    few = (found.agg(F.sum(F.size("template"))).first()[0] or 0) <= MOST_SENT
-    found = found.select(F.col("host").alias("_host"), F.col("template").alias("_template"))
+    few = (found.agg(F.sum(F.size("template") + F.size("usual"))).first()[0] or 0) <= MOST_SENT
+    found = found.select(F.col("host").alias("_host"), F.col("template").alias("_template"), F.col("usual").alias("_usual"))
     slim = pages.select(*(F.col(f"`{c}`") for c in kept), host.alias("_host"), html.alias("_html"))
-    joined = slim.join(F.broadcast(found) if few else found, "_host", "left").select(*(F.col(f"`{c}`") for c in kept), "_html", "_template")
+    joined = slim.join(F.broadcast(found) if few else found, "_host", "left").select(*(F.col(f"`{c}`") for c in kept), "_html", "_template", "_usual")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(h.as_py(), frozenset(t.as_py() or ())) for h, t in zip(batch.column("_html"), batch.column("_template"), strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())], names=[*kept, "text", "n_chars"])
+            found = zip(*(batch.column(c) for c in ("_html", "_template", "_usual")), strict=True)
+            texts = [main_text(h.as_py(), frozenset(t.as_py() or ()), frozenset(u.as_py() or ())) for h, t, u in found]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-3], pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())], names=[*kept, "text", "n_chars"])
 
     return joined.mapInArrow(extract, slim.drop("_host", "_html").schema.add("text", "string").add("n_chars", "long"))
 

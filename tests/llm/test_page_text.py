@@ -28,3 +28,13 @@ def test_repeated_articles_stay(spark):
     rows = [(i, "https://a.example.com/", PAGE.format(banner="<p>Sale</p>")) for i in range(12)]
     texts = {r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert texts == {"A & B\nOne two three\nFour five\nx\ny"}
+
+
+def texts_of(spark, bodies):
+    rows = [(i, "https://news.example.com/", f"<body>{body}</body>") for i, body in enumerate(bodies)]
+    return [r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_what_a_site_repeats_inside_its_articles_is_removed(spark):
+    story = "<article><p>Story {0} is <b>not</b> about {0}.</p><div class=x7><p>Read us daily!</p></div><p>It ends with {0}.</p></article>"
+    assert texts_of(spark, [story.format(i // 2) for i in range(40)]) == [f"Story {i // 2} is not about {i // 2}.\nIt ends with {i // 2}." for i in range(40)]
