@@ -38,3 +38,12 @@ def texts_of(spark, bodies):
 def test_what_a_site_repeats_inside_its_articles_is_removed(spark):
     story = "<article><p>Story {0} is <b>not</b> about {0}.</p><div class=x7><p>Read us daily!</p></div><p>It ends with {0}.</p></article>"
     assert texts_of(spark, [story.format(i // 2) for i in range(40)]) == [f"Story {i // 2} is not about {i // 2}.\nIt ends with {i // 2}." for i in range(40)]
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    others = [f"<div><p>Page {i} has a text.</p></div><div>Our shop</div>" for i in range(100)]
+    for tag in ("div", "article"):
+        copy = f"<{tag}><p>This text is on several pages.</p><p>All of them have it in full.</p><p>{{}}</p></{tag}><div>Our shop</div>"
+        whole = "This text is on several pages.\nAll of them have it in full."
+        assert texts_of(spark, others + [copy.format("")] * 8)[100:] == [whole] * 8
+        assert texts_of(spark, others + [copy.format(i) for i in range(8)])[100:] == [f"{whole}\n{i}" for i in range(8)]  # with a counter
