@@ -31,8 +31,14 @@ CYRILLIC_SYLLABLES = "бар бел бор вал вер гор дан дол з
 _EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _ADDRESS = rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"
-_CARD = r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)"
+# A card number as cards have it, and the same beside other digits that _CARD would take for a part of it.
+_PRINTED = r"(?:\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{13,19})"
+_CROWDED = rf"(?<![\d+]){_PRINTED}[ -]\d|\d[ -]{_PRINTED}(?!\d)"
+#: Set around card numbers that stand beside other digits; no character, so no text has it.
+_EDGE = "\ufdd0"
 _PHONE = r"(?<![\p{L}\d])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+# What follows a long number may be an address or a phone number of its own.
+_CARD = rf"(?<![\d+])\d(?:\d|[ -](?!{_ADDRESS}|{_PHONE})\d){{12,18}}(?!\d)"
 _ASSIGNED = r"(?:password|passwd|pwd|secret|token|api[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?"
 _SECRET = rf"(?i:(?<!\p{{L}}){_ASSIGNED})[\w+/.-]{{8,}}"
 _ACCESS_KEY = r"(?<![\p{L}\d])AKIA[A-Z0-9]{16}(?![\p{L}\d])"
@@ -80,6 +86,16 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(worth, F.lit(0), lambda a, b: a + b)
 
 
+def _cards_apart(text: Column) -> Column:
+    """The text with an ``_EDGE`` on either side of valid card numbers that stand beside other digits, such as a date."""
+    longer = F.regexp_extract_all(text, F.lit(rf"(?<![\d+])(?=({_PRINTED}(?:[ -]\d{{1,3}})?)(?!\d))"), F.lit(1))
+    printed = F.regexp_extract_all(text, F.lit(rf"(?<![\d+])(?=({_PRINTED})(?!\d))"), F.lit(1))
+    valid = lambda m: (F.length(F.regexp_replace(m, r"\D", "")) <= 19) & (_luhn(F.regexp_replace(m, r"\D", "")) % 10 == 0)
+    cards = F.array_distinct(F.zip_with(longer, printed, lambda a, b: F.when(valid(a), a).when(valid(b), b)))
+    apart = lambda t, card: F.regexp_replace(t, F.concat(F.lit(r"(?<![\d+])"), card, F.lit(r"(?!\d)")), F.concat(F.lit(_EDGE), card, F.lit(_EDGE)))
+    return F.when(text.rlike(_CROWDED) & ~text.contains(_EDGE), F.aggregate(F.filter(cards, lambda c: c.isNotNull()), text, apart)).otherwise(text)
+
+
 def _drawn(seed: Column, i: Column | int, among: int) -> Column:
     return F.pmod(F.xxhash64(seed, F.lit(i) if isinstance(i, int) else i), F.lit(among)).cast("int")
 
@@ -201,7 +217,8 @@ def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataF
     spark = docs.sparkSession
     docs = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c.lower() != "n_replaced"))
     text = F.col(f"`{text_col}`")
-    mentions = F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
+    searched = _cards_apart(text)
+    mentions = F.regexp_extract_all(searched, F.lit(ENTITY), F.lit(0))
     has_one = F.coalesce((text.rlike(_SIGN) | text.rlike(_NAME_SIGN)) & text.rlike(ENTITY), F.lit(False))
     lists = write_result(spark, docs.where(has_one).select(mentions.alias("mentions")).distinct(), "mentions")
     each = lists.select("mentions", F.posexplode("mentions").alias("at", "mention"))
@@ -214,7 +231,8 @@ def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataF
         F.array_sort(F.collect_list(F.struct("at", F.coalesce("written", "mention").alias("written")))).alias("_written"),
         F.count("written").cast("int").alias("n_replaced"),
     )
-    gaps = F.split(text, ENTITY)
+    gaps = F.split(searched, ENTITY)
+    gaps = F.when(text.contains(_EDGE), gaps).otherwise(F.transform(gaps, lambda gap: F.replace(gap, F.lit(_EDGE), F.lit(""))))
     whole = F.array_join(F.zip_with(gaps, F.col("_written.written"), lambda gap, w: F.concat(gap, F.coalesce(w, F.lit("")))), "")
     changed = docs.where(has_one).withColumn("mentions", mentions).join(replaced, "mentions")
     changed = changed.withColumn(text_col, whole).select(*(F.col(f"`{c}`") for c in docs.columns), "n_replaced")

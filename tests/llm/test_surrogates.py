@@ -53,3 +53,18 @@ def test_odd_rows(spark):
     assert len(found) == len(rows) and len({r.text for r in found if r.text and r.text.startswith("at")}) == 1
     assert sorted(r.n_replaced for r in found) == [0, 0, 0, 1, 1, 1, 1]
     assert replace_entities(docs.where("false"), "k").count() == 0
+
+
+def test_card_numbers_beside_other_digits(spark):
+    # Made up for the test, as are all entities here.
+    card = "4111 1111 1111 1111"
+    beside = ["{} 12/27", "{} 123", "{}-1 2 7", "12 {}", "{} 70.123.182.155", "{} 988-555-2485", "{} 12 and {}"]
+    for form, text in zip(beside, replaced(spark, [f.format(card, card) for f in beside]), strict=True):
+        found = re.findall(r"4\d{3} \d{4} \d{4} \d{4}", text)
+        assert len(found) == form.count("{}") and card not in text and all(luhn(f.replace(" ", "")) for f in found)
+        assert "70.123.182.155" not in text and "988-555-2485" not in text
+        if "." not in form and "555" not in form:
+            assert text == form.format(*found)
+    number, both = "4111 1111 1111 1112", ("70.123.182.155", "988-555-2485")
+    assert all(text.startswith(number) and entity not in text for text, entity in zip(replaced(spark, [f"{number} {x}" for x in both]), both, strict=True))
+    assert replaced(spark, ["4111 1111 1111 1112 12/27"]) == ["4111 1111 1111 1112 12/27"]
