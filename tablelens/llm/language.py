@@ -8,7 +8,7 @@ far as the profile is long.  The language with the smallest distance wins.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 
@@ -24,7 +24,11 @@ LONGEST_GRAM = 3
 PROFILE_SIZE = 400
 UNDETERMINED = "und"
 #: Below this share of agreement with its best profile, a text is in none of the known languages.
+#: It holds where too few labelled texts are there to learn limits from (see ``least_scores``).
 LEAST_SCORE = 0.05
+LEAST_TEXTS = 50
+#: A limit is so many times as far below the median score as the lowest twentieth of the scores begins.
+SPREADS = 4
 _BITS = 21  # of one code point; three fit into 64 bits
 
 
@@ -128,7 +132,48 @@ def identify(docs: DataFrame, known: dict[str, np.ndarray], text_col: str = "tex
     return slim.mapInArrow(of, schema)
 
 
-def recognised(score: str = "lang_score", lang: str = "lang_pred", least: float = LEAST_SCORE) -> Column:
+def _letter_count(text: str) -> int:
+    return int(_letters()[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")].sum())
+
+
+def least_scores(docs: DataFrame, known: dict[str, np.ndarray], text_col: str = "text", lang_col: str = "lang") -> list[float]:
+    """The least score of a text in a known language, by the number of binary digits of its count of letters.
+
+    Learnt from the scores of the texts that have a language, and of their beginnings of many
+    lengths.  Lengths of which there are too few take the limit of the next shorter one.
+    """
+    places = Places(known)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[tuple[int, int]] = Counter()
+        for batch in batches:
+            for text in batch.column("text").to_pylist():
+                for part in (*(text[: 3 << i] for i in range(len(text).bit_length()) if 3 << i < len(text)), text):
+                    if letters := _letter_count(part):
+                        counts[letters.bit_length(), round(1000 * places.nearest(part)[1])] += 1
+        sizes, scores = zip(*counts, strict=True) if counts else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (sizes, scores, list(counts.values()))], names=["size", "score", "n"])
+
+    labelled = docs.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).alias("lang")).dropna().select("text")
+    counts = labelled.mapInArrow(count, "size long, score long, n long").groupBy("size", "score").agg(F.sum("n").alias("n")).orderBy("size", "score").collect()
+    limits = [LEAST_SCORE]
+    for size in range(1, max([0, *(r["size"] for r in counts)]) + 1):
+        scores, n = np.array([(r.score, r.n) for r in counts if r["size"] == size]).reshape(-1, 2).T
+        if n.sum() < LEAST_TEXTS:
+            limits.append(limits[-1])
+            continue
+        low, median = (scores[np.searchsorted(n.cumsum(), share * n.sum())] / 1000 for share in (0.05, 0.5))
+        limits.append(max(LEAST_SCORE, float(median - SPREADS * (median - low))))
+    return limits
+
+
+def least_score(text: Column, limits: list[float]) -> Column:
+    """The limit for a text, from those that ``least_scores`` has learnt."""
+    size = F.length(F.bin(F.length(F.regexp_replace(text, r"\P{L}+", "")).cast("long")))
+    return F.get(F.array(*map(F.lit, limits)), F.least(size, F.lit(len(limits) - 1)))
+
+
+def recognised(score: str = "lang_score", lang: str = "lang_pred", least: float | Column = LEAST_SCORE) -> Column:
     """True where a text is in one of the known languages."""
     return (F.col(lang) != UNDETERMINED) & (F.col(score) >= least)
 

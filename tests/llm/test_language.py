@@ -1,4 +1,6 @@
-from tablelens.llm.language import Places, identify, profiles, recognised
+from pyspark.sql import functions as F
+
+from tablelens.llm.language import Places, identify, least_score, least_scores, profiles, recognised
 
 ENGLISH = "the quick brown fox jumps over the lazy dog and then the other fox thinks that this is the thing"
 GERMAN = "der schnelle braune Fuchs springt über den faulen Hund und dann denkt der andere Fuchs nicht daran"
@@ -30,3 +32,17 @@ def test_held_out_documents(spark, data_dir):
     found = document_languages(spark, f"{data_dir}/sf0.01").join(spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet"), "doc_id")
     held_out = found.where("held_out and lang is not null").collect()
     assert sum(r.lang == r.lang_pred for r in held_out) > 0.95 * len(held_out)
+
+
+def test_texts_in_unknown_languages_go_and_short_ones_stay(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    known = profiles(docs)
+    limits = least_scores(docs, known)
+    polish = "Prezydent powiedział wczoraj, że nie będzie można znaleźć rozwiązania przed końcem roku, ponieważ wiele spraw pozostaje otwartych"
+    finnish = "Presidentti sanoi eilen, että ratkaisua ei voida löytää ennen vuoden loppua, koska monet kysymykset ovat vielä avoinna"
+    foreign = spark.createDataFrame([(polish,), (finnish,), ("xq zvkj wpfgh qqzx jkvw bzzk pqxv wkjh zxcv qwpf",)], "text string")
+    kept = lambda texts: identify(texts, known).where(recognised(least=least_score(F.col("text"), limits))).count()
+    assert kept(foreign) == 0
+    for length in (25, 50, 10_000):
+        short = docs.where("lang is not null and length(text) > 50").select(F.left("text", F.lit(length)).alias("text"))
+        assert kept(short) > 0.99 * short.count()
