@@ -271,7 +271,9 @@ def hard_negatives(
     everything = asking.withColumns({"lows": F.array(F.lit(-LIMIT)), "highs": F.array(F.lit(LIMIT))})
     best = _search(index, everything, same=True, most=positives)
     best = write_result(spark, best.select(F.col("anchor").alias("id"), F.col("found").alias("positive_id"), F.col("score").alias("positive_score")), "positives")
-    low, high = (F.transform("scores", lambda s, percent=percent, up=up: F.floor((s * percent + up) / 100)) for percent, up in zip(window, (99, 0), strict=True))
+    hundredth = lambda x: F.call_function("div", x - F.pmod(x, F.lit(100)), F.lit(100))  # rounded down
+    low = F.transform("scores", lambda s: hundredth(s * window[0] + 99))
+    high = F.transform("scores", lambda s: hundredth(s * window[1]))
     windows = best.groupBy("id").agg(F.sort_array(F.collect_set("positive_score")).alias("scores"))
     near = _search(index, asking.join(windows, "id").withColumns({"lows": low, "highs": high}), same=False, most=negatives)
     scores = windows.select("id", F.posexplode("scores").alias("window", "positive_score"))
