@@ -22,8 +22,10 @@ from tablelens.output import write_result
 
 #: How much each level's covering radius is smaller than that of the level above.
 SHRINK = 1.2
-#: Nodes with so few vectors are leaves.
-LEAF_ROWS = 400
+#: Children that a node has at most.
+CHILDREN = 16
+#: Nodes with at most ``LEAST_ROWS`` vectors are leaves, and with at most ``LEAF_ROWS`` where children would hardly be tighter.
+LEAST_ROWS, LEAF_ROWS = 100, 1500
 #: Vectors in one tree, and anchors that one task takes to it.
 TREE_ROWS, TASK_ANCHORS = 10_000, 20_000
 #: Vectors that choose the cells and give a first limit for the scores of each anchor; all vectors are searched.
@@ -71,18 +73,21 @@ class CoverTree:
             self.radii.append(radius)
             self.children.append([])
             self.spans.append(None)
-            if len(rows) <= LEAF_ROWS or radius <= 1e-6 * (1 + self.reach**0.5):
+            # The node's own centre is the first child's; others are added until all rows are near one.
+            chosen, all_away = [centre], [away]
+            while len(chosen) < CHILDREN and (far := np.min(all_away, axis=0) > radius / SHRINK).any():
+                chosen.append(rows[far.argmax()])
+                all_away.append(np.sqrt(((points[rows] - points[chosen[-1]]) ** 2).sum(axis=1)))
+            nearest = np.argmin(all_away, axis=0)
+            parts = [(i, nearest == i) for i in np.unique(nearest)]
+            tighter = sum(all_away[i][own].max() * own.sum() for i, own in parts) < len(rows) * radius / SHRINK
+            if len(rows) <= LEAST_ROWS or radius <= 1e-6 * (1 + self.reach**0.5) or (len(rows) <= LEAF_ROWS and not tighter):
                 start = sum(map(len, order))
                 order.append(rows)
                 self.spans[node] = (start, start + len(rows))
                 return node
-            while len(rows):  # the node's own centre covers the first child
-                near = away <= radius / SHRINK
-                self.children[node].append(grow(rows[near], centre, away[near]))
-                rows = rows[~near]
-                if len(rows):
-                    centre = rows[0]
-                    away = np.sqrt(((points[rows] - points[centre]) ** 2).sum(axis=1))
+            for i, own in parts:
+                self.children[node].append(grow(rows[own], chosen[i], all_away[i][own]))
             return node
 
         grow(np.arange(len(ids)), 0, np.sqrt(((points - points[0]) ** 2).sum(axis=1)))

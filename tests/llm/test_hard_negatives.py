@@ -27,7 +27,7 @@ def brute_force(rows, every):
 @pytest.mark.parametrize("small", [False, True])
 def test_result_is_that_of_brute_force(spark, monkeypatch, small):
     if small:  # many trees with several levels, and several tasks for one tree
-        for name, value in {"TREE_ROWS": 60, "TASK_ANCHORS": 20, "LEAF_ROWS": 5, "SAMPLE": 40}.items():
+        for name, value in {"TREE_ROWS": 60, "TASK_ANCHORS": 20, "LEAST_ROWS": 5, "LEAF_ROWS": 20, "SAMPLE": 40}.items():
             monkeypatch.setattr(module, name, value)
     draw = np.random.default_rng(1)
     centres = draw.normal(size=(6, 5))
