@@ -35,24 +35,27 @@ def terms(text: bytes | None) -> list[bytes]:
 
 
 def term_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
-    """``lang``, ``source``, ``term``, ``count`` and ``docs`` for each part of the documents.
+    """``lang``, ``source``, ``term``, ``count``, ``docs`` and ``first`` for each part of the documents.
 
-    A term comes once from each part that has it, so sums over ``count`` and ``docs`` are its
-    occurrences and documents.
+    A source's term comes once from each part that has it, so sums over ``count`` and ``docs`` are
+    its occurrences and documents.  ``first`` holds for one of a part's rows with the same term.
     """
-    kinds = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()), ("count", pa.int64()), ("docs", pa.int64())])
+    kinds = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()), ("count", pa.int64()), ("docs", pa.int64()), ("first", pa.bool_())])
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[tuple[str, str], tuple[Counter, Counter]] = {}
 
         def passed_on() -> Iterator[pa.RecordBatch]:
+            seen: set[bytes] = set()
             for (lang, source), (count, in_docs) in held.items():
                 found = list(count)
+                first = [t not in seen for t in found]
+                seen.update(found)
                 for start in range(0, len(found), 50_000):
                     part = found[start : start + 50_000]
                     columns = [pa.array([name], pa.string()).take(pa.array(np.zeros(len(part), dtype=np.int32))) for name in (lang, source)]
                     numbers = [pa.array(list(map(c.__getitem__, part)), pa.int64()) for c in (count, in_docs)]
-                    yield pa.RecordBatch.from_arrays([*columns, pa.array(part, pa.string()), *numbers], schema=kinds)
+                    yield pa.RecordBatch.from_arrays([*columns, pa.array(part, pa.string()), *numbers, pa.array(first[start : start + 50_000])], schema=kinds)
             held.clear()
 
         for batch in batches:
@@ -67,7 +70,7 @@ def term_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
         yield from passed_on()
 
     slim = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (lang_col, source_col)), F.col(text_col).cast("string").cast("binary"))
-    return slim.mapInArrow(of, "lang string, source string, term string, count long, docs long")
+    return slim.mapInArrow(of, "lang string, source string, term string, count long, docs long, first boolean")
 
 
 def _frequent(parts: DataFrame, least: int, *key: str) -> DataFrame:
@@ -87,7 +90,7 @@ def frequent_terms(parts: DataFrame, least: int = LEAST_DOCUMENTS, digest: Calla
     spark = parts.sparkSession
     parts = write_result(spark, parts.withColumn("digest", digest("term")), "term-counts")
     merged = write_result(spark, _frequent(parts, least, "digest"), "frequent-digests")
-    texts = parts.groupBy("digest").agg(F.min("term").alias("text"), F.max("term").alias("last"))
+    texts = parts.where("first").groupBy("digest").agg(F.min("term").alias("text"), F.max("term").alias("last"))
     texts = write_result(spark, texts.join(merged.select("digest"), "digest", "left_semi"), "digest-texts")
     shared = texts.where("text < last").select("digest")
     apart = _frequent(parts.join(shared, "digest", "left_semi"), least, "digest", "term")
@@ -135,6 +138,7 @@ def source_pairs(found: DataFrame, groups: DataFrame) -> DataFrame:
     with_one = [pairs.join(of(name), ["lang", f"{name}_source"]).withColumn(f"{name}_p", F.expr(share[name])) for name in "ab"]
     met = alike.where(F.size("by_source") > 1).select("lang", "times", "by_source", F.inline("by_source").alias("a_source", "a_count"))
     met = met.select("lang", "times", "a_source", "a_count", F.inline("by_source").alias("b_source", "b_count")).where("a_source <> b_source")
+    met = met.groupBy("lang", "a_source", "a_count", "b_source", "b_count").agg(F.sum("times").alias("times"))
     met = met.join(pairs, ["lang", "a_source", "b_source"]).withColumns({f"{name}_p": F.expr(share[name]) for name in "ab"})
     parts = [
         part(pairs, "kept", neither),
