@@ -6,17 +6,15 @@ works in four steps, each a distributed job, and only metadata (file names,
 header lines and one row of type counters) reaches the driver:
 
 1. ``list_sources``: the files of the folder matching a name pattern.
-2. ``read_headers``: one scan that keeps the first record of each file that
-   is not blank, written as a table of one row per file; only the distinct
-   headers are split into names on the driver.
-3. ``read_csv_as_text``: one CSV scan of all files with a positional schema
-   one column wider than the widest header.  Each record is joined to its
-   file's header positions (one small row per file) and every output column
-   picks the field at *its* position in *its* file.  A folder is scanned
-   with a name filter, so no list of every file is built on the driver.  The scan also keeps the
-   raw text of each record, which gives the exact field count: that is how a
-   present-but-empty field (``""``) is told apart from one missing from a
-   short row (null), and how a row longer than its header raises an error.
+2. ``read_headers``: one scan that reads every file once, in pieces, into a table
+   of its lines, and finds the records in it.  The first record of each file
+   is its header; only the distinct headers are split into names on the driver.
+3. ``read_csv_as_text``: each record is parsed from that table and joined to its
+   file's header positions (one small row per file), and every output column
+   picks the field at *its* position in *its* file.  The record's text gives
+   the exact field count: that is how a present-but-empty field (``""``) is told
+   apart from one missing from a short row (null), and how a row longer than its
+   header raises an error.
 4. ``load_csv_folder``: missing spellings become null, one aggregate infers
    a type per column over all files, and the columns are cast.
 """
@@ -36,44 +34,24 @@ from tablelens.functions.columns import MISSING_TOKENS, col, dedupe_names
 from tablelens.operators.missing import normalize_missing
 from tablelens.operators.types import apply_types, infer_types
 from tablelens.output import write_result
-
-FILE_COLUMN = "_source_file"
-BLOCK_COLUMN = "_source_block"
-ROW_COLUMN = "_source_row"
-FILE_NAME_COLUMN = "file_name"
-RAW_COLUMN = "_raw_record"
+from tablelens.sources.csv_records import (
+    BLOCK_COLUMN,
+    FILE_COLUMN,
+    FILE_NAME_COLUMN,
+    QUOTED_FIELD,
+    RECORD_COLUMN,
+    ROW_COLUMN,
+    csv_records,
+    file_name_of,
+)
 
 # Rows (files, or distinct header layouts) up to which a header table is
 # joined by broadcast; beyond it the join is a regular shuffle join.
 BROADCAST_FILE_LIMIT = 200_000
 
-# A quoted CSV field: quote, text without quotes or with doubled quotes, quote.  A quote
-# opens a field only at its start; anywhere else it is text.
-# Possessive runs keep the regex engine from recursing once per character.
-_BLANK = r"^[ \t\r\n]*\z"
-_QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"'
-
-
 Source = Union[str, Sequence[str]]
 
 
-def file_name_of(metadata_name: Column) -> Column:
-    """The file's name as written: Spark's metadata keeps it URL-encoded (a space is ``%20``).
-
-    A ``+`` is protected first, since URL decoding would read it as a space.
-    """
-    return F.url_decode(F.regexp_replace(metadata_name, r"\+", "%2B"))
-
-
-def _files(reader, source: Source, pattern: str | None):
-    """Point a reader at a folder (with a name pattern) or at explicit files."""
-    if isinstance(source, str):
-        if pattern:
-            reader = reader.option("pathGlobFilter", pattern)
-        return reader, [source]
-    return reader, sorted(source)
-
-
 def list_sources(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
     """``(path, file_name)`` of the files directly in ``path`` whose name matches ``pattern``.
 
@@ -115,11 +93,11 @@ class Headers:
     """The headers of a set of files.
 
     ``files`` is a Spark table of one row per file (``path``, ``file_name``,
-    ``header``), written once.  Only the distinct header lines reach the
+    ``header`` and the header's ``_source_row``), written once.  Only the distinct header lines reach the
     driver: ``names`` maps each to its column names (made unique), ``raw``
     to its fields as written.  ``columns`` is the global column order: first
-    appearance, files taken in order of their names.  ``late`` says that in
-    some file a record of only white space comes before the header.
+    appearance, files taken in order of their names.  ``records`` has all
+    records of the files, headers included.
     """
 
     files: DataFrame
@@ -127,7 +105,7 @@ class Headers:
     raw: Mapping[str, list[str]]
     columns: list[str]
     n_files: int
-    late: bool = False
+    records: DataFrame
 
     @property
     def width(self) -> int:
@@ -143,57 +121,22 @@ class Headers:
         return self.files.join(layout, "header").select(FILE_NAME_COLUMN, "position", "column_name")
 
 
-def _records(spark: SparkSession, source: Source, pattern: str | None, width: int, header: bool, multiline: bool) -> DataFrame:
-    """The CSV records by position, with the text of those that have another number of fields than ``width``."""
-    names = [*(f"_f{i}" for i in range(width)), RAW_COLUMN]
-    reader, where = _files(spark.read.format("csv"), source, pattern)
-    options = dict(
-        header=header,
-        multiLine=multiline,
-        escape='"',
-        quote='"',
-        mode="PERMISSIVE",
-        columnNameOfCorruptRecord=RAW_COLUMN,
-        # Without all columns, Spark does not see how many fields a record has.
-        columnPruning=False,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        enforceSchema=True,
-    )
-    return reader.schema(T.StructType([T.StructField(n, T.StringType()) for n in names])).options(**options).load(where)
-
-
 def read_headers(spark: SparkSession, source: Source, pattern: str | None = "*.csv", multiline: bool = True) -> Headers:
     """The header of each file: its first record that is not blank.
 
-    One scan over the files keeps, per file, the first record with any
-    text (``min_by`` over the scan position within the file's first block).
-    That table of one row per file is written once; only its distinct
-    headers, with the first file that uses each, are collected.  With
+    The files are read once, into the records that :func:`read_csv_as_text`
+    takes from the result.  The table of one row per file is written; only its
+    distinct headers, with the first file that uses each, are collected.  With
     ``multiline``, a quoted name may run over several lines.
     """
-    # Only the first block of a file can hold its header, and within one block
-    # the scan position follows the file; across blocks it need not, because
-    # splits are packed into partitions by size.
-    alone = F.when(F.col("_f0").rlike('[,"\n]'), F.concat(F.lit('"'), F.replace("_f0", F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(F.col("_f0"))
-    lines = _records(spark, source, pattern, 1, header=False, multiline=multiline).select(
-        F.col("_metadata.file_path").alias("path"),
-        file_name_of(F.col("_metadata.file_name")).alias(FILE_NAME_COLUMN),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.regexp_replace(F.coalesce(RAW_COLUMN, alone), r"^[\r\n]+|[\r\n]+\z", "").alias("value"),
-        F.monotonically_increasing_id().alias("_pos"),
-    )
-    filled = F.when(~F.col("value").rlike(_BLANK), F.col("_pos"))
-    firsts = (
-        lines.where(F.col("_block") == 0)
-        .groupBy("path", FILE_NAME_COLUMN)
-        .agg(F.min_by("value", filled).alias("header"), (F.min(filled) > F.min("_pos")).alias("late"))
-        .where(F.col("header").isNotNull())
-    )
+    records = csv_records(spark, [source], pattern, multiline) if isinstance(source, str) else csv_records(spark, sorted(source), None, multiline)
+    # Within the first block of a file, rows are numbered in its order.
+    tops = records.where(F.col(BLOCK_COLUMN) == 0).groupBy(FILE_COLUMN).agg(F.min(ROW_COLUMN).alias(ROW_COLUMN))
+    firsts = records.join(tops, [FILE_COLUMN, ROW_COLUMN]).select(F.col(FILE_COLUMN).alias("path"), FILE_NAME_COLUMN, F.col(RECORD_COLUMN).alias("header"), ROW_COLUMN)
     files = write_result(spark, firsts, "csv_headers")
     layouts = (
         files.groupBy("header")
-        .agg(F.min(F.struct(FILE_NAME_COLUMN, "path")).alias("_first"), F.count(F.lit(1)).alias("_files"), F.max("late").alias("_late"))
+        .agg(F.min(F.struct(FILE_NAME_COLUMN, "path")).alias("_first"), F.count(F.lit(1)).alias("_files"))
         .collect()
     )
     raw: dict[str, list[str]] = {}
@@ -209,7 +152,7 @@ def read_headers(spark: SparkSession, source: Source, pattern: str | None = "*.c
                 known.add(name)
                 columns.append(name)
     n_files = sum(r["_files"] for r in layouts)
-    return Headers(files, names, raw, columns, n_files, late=any(r["_late"] for r in layouts))
+    return Headers(files, names, raw, columns, n_files, records)
 
 
 def _header_table(spark: SparkSession, headers: Headers, columns: Sequence[str]) -> DataFrame:
@@ -231,18 +174,12 @@ def _header_table(spark: SparkSession, headers: Headers, columns: Sequence[str])
     layouts = spark.createDataFrame(rows, schema)
     if len(rows) <= BROADCAST_FILE_LIMIT:
         layouts = F.broadcast(layouts)
-    return headers.files.join(layouts, "header").select(F.col("path").alias("_hpath"), F.col("late").alias("_late"), "_hwidth", "_hpos")
+    return headers.files.join(layouts, "header").select(F.col("path").alias("_hpath"), F.col(ROW_COLUMN).alias("_hrow"), "_hwidth", "_hpos")
 
 
-def _field_count(raw: Column, width: int) -> Column:
-    """Fields in a record: commas outside quoted fields, plus one.
-
-    The CSV scan fills the raw-text column only for records whose field count
-    differs from the scan width; a record without it has exactly ``width``
-    fields.
-    """
-    unquoted = F.regexp_replace(raw, _QUOTED_FIELD, "")
-    return F.when(raw.isNull(), F.lit(width)).otherwise(F.size(F.split(unquoted, ",", -1)))
+def _field_count(record: Column) -> Column:
+    """Fields in a record: commas outside quoted fields, plus one."""
+    return F.size(F.split(F.regexp_replace(record, QUOTED_FIELD, ""), ",", -1))
 
 
 def read_csv_as_text(
@@ -265,46 +202,29 @@ def read_csv_as_text(
     computed.
 
     ``source`` is a folder (files matching ``pattern``) or a list of files.
-    ``multiline=True`` lets quoted fields span lines but makes each file one
-    task; turn it off for large files without quoted newlines.
+    Large files are read in pieces.  ``multiline=True`` lets quoted fields span
+    lines; without it every line is a record, which saves finding out.
     """
     headers = headers or read_headers(spark, source, pattern, multiline)
     columns = headers.columns
-    width = headers.width + 1
-    scan = (
-        _records(spark, source, pattern, width, header=True, multiline=multiline)
-        .select(
-            "*",
-            F.col("_metadata.file_path").alias(FILE_COLUMN),
-            file_name_of(F.col("_metadata.file_name")).alias(FILE_NAME_COLUMN),
-            F.col("_metadata.file_block_start").alias(BLOCK_COLUMN),
-            F.monotonically_increasing_id().alias(ROW_COLUMN),
-        )
-    )
-    # Spark refuses a CSV scan whose only column is the raw-text one (as in a
-    # bare row count), so the filter also reads the first field; the extra
-    # term is always true.
-    reads_first = F.coalesce(F.length(F.col("_f0")), F.lit(0)) >= 0
-    scan = scan.where((F.col(RAW_COLUMN).isNull() | ~F.col(RAW_COLUMN).rlike(_BLANK)) & reads_first)
+    width = max(headers.width, 1)
     table = _header_table(spark, headers, columns)
     if headers.n_files <= BROADCAST_FILE_LIMIT:
         table = F.broadcast(table)
-    joined = scan.join(table, scan[FILE_COLUMN] == table["_hpath"])
-    if headers.late:  # Spark took the white space for the header, which is then the first record
-        tops = joined.where("_late").groupBy(F.col(FILE_COLUMN).alias("_hfile")).agg(F.min(ROW_COLUMN).alias("_top"))
-        tops = write_result(spark, tops, "late_headers")
-        joined = joined.join(tops, (F.col(FILE_COLUMN) == F.col("_hfile")) & (F.col(ROW_COLUMN) == F.col("_top")), "left_anti")
-    n_fields = _field_count(F.col(RAW_COLUMN), width)
+    joined = headers.records.join(table, (F.col(FILE_COLUMN) == F.col("_hpath")) & (F.col(ROW_COLUMN) != F.col("_hrow")))
+    options = {"escape": '"', "quote": '"', "multiLine": "true", "mode": "PERMISSIVE"}
+    joined = joined.withColumn("_fields", F.from_csv(RECORD_COLUMN, ", ".join(f"_f{i} string" for i in range(width)), options))
+    n_fields = _field_count(F.col(RECORD_COLUMN))
     too_long = n_fields > F.col("_hwidth")
     error = F.raise_error(
         F.concat(
             F.lit("row longer than its header in "),
             F.col(FILE_NAME_COLUMN),
             F.lit(": "),
-            F.coalesce(F.col(RAW_COLUMN), F.lit("")),
+            F.col(RECORD_COLUMN),
         )
     )
-    fields = F.array(*[F.col(f"_f{i}") for i in range(width)])
+    fields = F.array(*[F.col(f"_fields._f{i}") for i in range(width)])
     out = [F.col(FILE_NAME_COLUMN)]
     for j, name in enumerate(columns):
         pos = F.element_at(F.col("_hpos"), j + 1)
