@@ -256,8 +256,9 @@ def outlier_fences(df: DataFrame, columns: Sequence[str], whis: float = 1.5) ->
     """``(column_name, n, q1, q3, lower_fence, upper_fence, n_outliers)`` per column, ungrouped.
 
     The columns are unpivoted into one long ``(column_name, value)`` table and
-    treated as groups, so all columns share one exact-quantile job.  A
-    column without values has ``n = 0`` and nulls elsewhere.
+    treated as groups, so all columns share one exact-quantile job.  The
+    fences, one row per column, are written before the values meet them, so
+    the values stay where they are.  A column without values has ``n = 0`` and nulls elsewhere.
     """
     spark = df.sparkSession
     long = _long_values(df, columns)
@@ -269,6 +270,7 @@ def outlier_fences(df: DataFrame, columns: Sequence[str], whis: float = 1.5) ->
     fenced = stats.select("column_name", "n", "q1", "q3",
                           (F.col("q1") - F.lit(whis) * iqr).alias("lower_fence"),
                           (F.col("q3") + F.lit(whis) * iqr).alias("upper_fence"))
+    fenced = write_result(spark, fenced, "column_fences")
     v = F.col("_v")
     counted = freq.join(fenced, "column_name").groupBy("column_name", "n", "q1", "q3", "lower_fence", "upper_fence").agg(
         F.sum(F.when((v < F.col("lower_fence")) | (v > F.col("upper_fence")), F.col(WEIGHT)).otherwise(0))

@@ -100,12 +100,14 @@ def exact_quantiles(
         lo, hi, _ = bounds(p)
         ranks += [lo, hi]
     # The chunk that holds each needed rank: a table of at most two rows per
-    # quantile and group.
+    # quantile and group, written so that Spark knows its size and leaves the
+    # values where they are.
     targets = (
         offsets.select("_chunk", *keys, "_cw", "_before", "_n", F.explode(F.array(*ranks)).alias("_t"))
         .where((F.col("_t") > F.col("_before")) & (F.col("_t") <= F.col("_before") + F.col("_cw")))
         .select("_chunk", *keys, "_before", "_n", "_t")
     )
+    targets = write_result(freq.sparkSession, targets, "needed_ranks")
     # Only those chunks are sorted: a running sum of weights gives each value
     # its rank interval within the chunk.
     needed = targets.select("_chunk", *keys).distinct()

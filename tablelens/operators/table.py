@@ -157,6 +157,19 @@ def first_rows(df: DataFrame, order: Sequence[Column], n: int = 5) -> DataFrame:
     return top.withColumn("position", pos)
 
 
+def first_stored_rows(df: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` rows of a Parquet table as stored, with a 1-based ``position``.
+
+    Where they are is found from file metadata, without reading a column.  Only the
+    files that hold them are then read.
+    """
+    place = [F.col("_file"), F.col("_row")]
+    ordered = with_stored_order(df)
+    files = {r["_file"] for r in ordered.select(*place).orderBy(*place).limit(n).collect()}
+    kept = with_stored_order(df.where(F.col("_metadata.file_path").isin(*files) if files else F.lit(False)))
+    return first_rows(kept, place, n).select("position", *[col(c) for c in df.columns])
+
+
 def with_position(df: DataFrame, order: Sequence[Column], num_partitions: int | None = None) -> DataFrame:
     """Add a 1-based ``position`` in ``order`` to every row, fully distributed.
 

@@ -94,10 +94,11 @@ def explore_sections(df: DataFrame, plan: Exploration, priced: DataFrame | None
 
 
 def write_exploration(spark: SparkSession, df: DataFrame, plan: Exploration, folder: str | None = None,
-                      parallel: int = 4) -> DataFrame:
+                      parallel: int = 4, written_already: bool = False) -> DataFrame:
     """Write every section under ``folder`` and return ``(result_name, n_rows)``.
 
-    ``folder`` defaults to a new folder under the shared folder.  Each
+    ``folder`` defaults to a new folder under the shared folder.  A ``df`` that
+    is ``written_already`` is itself the section ``loaded`` and not copied.  Each
     section's row count is read from its written table.  The outliers take
     their fences from the written box-plot quartiles, so the exact quantile
     job runs once.  Independent sections are written as concurrent Spark
@@ -115,8 +116,9 @@ def write_exploration(spark: SparkSession, df: DataFrame, plan: Exploration, fol
             for name, future in futures.items():
                 written[name] = future.result()
 
-    run({
-        "loaded": lambda: df,
+    if written_already:
+        written["loaded"] = df
+    run(({} if written_already else {"loaded": lambda: df}) | {
         "missing_report": lambda: missing_report(df),
         "unpriced": lambda: keep_missing(df, plan.target),
         "priced": lambda: drop_missing(df, plan.target),

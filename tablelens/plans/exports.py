@@ -193,4 +193,4 @@ def group_means_loaded_exports(spark: SparkSession, folder: str) -> DataFrame:
 def explore_sale_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Load the folder, then run and write the whole exploration on it."""
     loaded = load_sale_exports(spark, folder)
-    return write_exploration(spark, loaded, EXPORT_EXPLORATION)
+    return write_exploration(spark, loaded, EXPORT_EXPLORATION, written_already=True)

@@ -27,14 +27,13 @@ from tablelens.operators.stats import corr_matrix, corr_with, group_mean, sort_c
 from tablelens.operators.table import (
     drop_missing,
     filter_rows,
-    first_rows,
+    first_stored_rows,
     repeated_rows,
     shape,
     shape_before_after,
     spread,
     value_counts,
     with_position,
-    with_stored_order,
 )
 from tablelens.output import new_location, write_result, write_table
 from tablelens.plans.explore import Exploration, write_exploration
@@ -409,10 +408,7 @@ FROM house_sales
 
 def first_five_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The first five sales in stored order (files by path, rows in file order)."""
-    sales = house_sales(spark, folder)
-    ordered = with_stored_order(sales)
-    top = first_rows(ordered, [F.col("_file"), F.col("_row")], 5)
-    return top.select("position", *[col(c) for c in sales.columns])
+    return first_stored_rows(house_sales(spark, folder), 5)
 
 
 # --- whole exploration ----------------------------------------------------------

@@ -53,6 +53,11 @@ def streaming_box_stats_by_central_air(spark: SparkSession, folder: str) -> Data
     return sales_stream(spark, folder).box_stats()
 
 
+def streaming_outliers_by_central_air(spark: SparkSession, folder: str) -> DataFrame:
+    """Priced sales appended as they are recorded if they are outliers among the prices read by then."""
+    return sales_stream(spark, folder).outliers()
+
+
 def streaming_group_means_by_zoning(spark: SparkSession, folder: str) -> DataFrame:
     """Per-zoning means kept current as priced sales are recorded."""
     return sales_stream(spark, folder).group_means()

@@ -1,11 +1,13 @@
 """Streaming versions of the sales analyses.
 
-Rows arrive as Parquet files in a watched folder.  Two kinds of job cover
+Rows arrive as Parquet files in a watched folder.  Three kinds of job cover
 every analysis:
 
 * **Append jobs** (cleaned sales, high-price alerts) filter each batch and
   append it through Spark's file sink, whose commit log makes the output
   exactly-once across restarts.
+* **Outliers** are appended by each batch against fences that it has first brought
+  up to date, from value counts kept beside the outliers.
 * **Aggregate jobs** keep their aggregate in Spark's state store: the
   missing counts (one row), value frequencies for histograms and exact
   quartiles (one row per distinct value and group, spread over the state
@@ -32,15 +34,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablelens.functions.columns import col, equals, greater_than, numeric_columns, numeric_value
-from tablelens.operators.distribution import box_stats_from_frequencies, histogram_from_frequencies
+from tablelens.operators.distribution import box_stats_from_frequencies, histogram_from_frequencies, outliers
 from tablelens.operators.missing import missing_count_row, report_from_counts, token_census
-from tablelens.operators.quantiles import WEIGHT
+from tablelens.operators.quantiles import WEIGHT, exact_quantiles
 from tablelens.operators.stats import correlation_moments, correlations_from_moments, sort_correlations
 from tablelens.operators.table import drop_missing, filter_rows
-from tablelens.output import new_location
+from tablelens.output import new_location, write_table
 
 BATCH = "stream-batch"
 COMMITS = "batch long, part string"
+PART_COLUMN = "stream_part"
 
 
 # --- sources and sinks ----------------------------------------------------------
@@ -91,6 +94,11 @@ def write_batch_once(df: DataFrame, folder: str, batch_id: int) -> None:
         return
     part = f"{BATCH}-{batch_id}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(f"{folder}/{part}")
+    _commit(spark, folder, batch_id, part)
+
+
+def _commit(spark: SparkSession, folder: str, batch_id: int, part: str) -> None:
+    """Name the folder of a batch whose files are all written."""
     commit = spark.range(1).select(F.lit(batch_id).cast("long").alias("batch"), F.lit(part).alias("part"))
     commit.coalesce(1).write.mode("append").parquet(f"{folder}/commits")
 
@@ -129,6 +137,47 @@ def run_append(stream: DataFrame, output: str, checkpoint: str) -> DataFrame:
     return stream.sparkSession.read.schema(stream.schema).parquet(output)
 
 
+def append_outliers(batch: DataFrame, batch_id: int, folder: str, column: str, by: str, whis: float = 1.5) -> None:
+    """Add a micro-batch to its groups' value counts, then append its outliers by the fences as they are then.
+
+    The counts and the outliers go to new folders, which one commit names after both are written.
+    A batch that runs again after a failure therefore counts no row twice and appends none twice.
+    """
+    spark = batch.sparkSession
+    done = committed_batches(spark, folder)
+    if not done.where(F.col("batch") == batch_id).isEmpty():
+        return
+    part = f"{BATCH}-{batch_id}-{uuid.uuid4().hex}"
+    counts = price_frequencies(batch, column, [by])
+    newest = done.orderBy(F.desc("batch")).first()
+    if newest is not None:
+        earlier = spark.read.schema(counts.schema).parquet(f"{folder}/{newest.part}")
+        counts = counts.unionByName(earlier).groupBy(by, "_v").agg(F.sum(WEIGHT).alias(WEIGHT))
+    counts = write_table(counts, f"{folder}/{part}")
+    quartiles = exact_quantiles(counts, [by], "_v", [0.25, 0.75], names=["q1", "q3"])
+    found = outliers(batch, column, by, whis, stats=quartiles)
+    found.write.mode("errorifexists").parquet(f"{folder}/outliers/{PART_COLUMN}={part}")
+    _commit(spark, folder, batch_id, part)
+
+
+def appended_outliers(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """All rows that committed batches have appended."""
+    parts = committed_batches(spark, folder).select(F.col("part").alias(PART_COLUMN))
+    if parts.isEmpty():
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField(PART_COLUMN, T.StringType())])).parquet(f"{folder}/outliers")
+    return rows.join(parts, PART_COLUMN, "left_semi").select(*[col(c) for c in schema.names])
+
+
+def price_frequencies(rows: DataFrame, target: str, keys: Sequence[str]) -> DataFrame:
+    """How often each present value of ``target`` occurs in each group without a null key."""
+    keep = F.col("_v").isNotNull()
+    for k in keys:
+        keep = keep & F.col(k).isNotNull()
+    values = rows.select(*[col(k).alias(k) for k in keys], numeric_value(rows, target).alias("_v")).where(keep)
+    return values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias(WEIGHT))
+
+
 def _locations(spark: SparkSession, name: str, output: str | None, checkpoint: str | None) -> tuple[str, str]:
     base = None if output and checkpoint else new_location(spark, name)
     return output or f"{base}/output", checkpoint or f"{base}/checkpoint"
@@ -179,13 +228,7 @@ class SalesStream:
         return report_from_counts(counts, s.columns)
 
     def _price_frequencies(self, keys: Sequence[str], output: str, checkpoint: str) -> DataFrame:
-        s = self.stream()
-        keep = F.col("_v").isNotNull()
-        for k in keys:
-            keep = keep & F.col(k).isNotNull()
-        values = s.select(*[col(k).alias(k) for k in keys], numeric_value(s, self.target).alias("_v")).where(keep)
-        freq = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias(WEIGHT))
-        return run_aggregate(freq, output, checkpoint)
+        return run_aggregate(price_frequencies(self.stream(), self.target, keys), output, checkpoint)
 
     def price_histogram(self, bins: int = 60, output: str | None = None, checkpoint: str | None = None) -> DataFrame:
         """Equal-width bins of the target over every priced row read; re-cut as the range grows."""
@@ -199,6 +242,14 @@ class SalesStream:
         freq = self._price_frequencies([self.flag], output, checkpoint)
         return box_stats_from_frequencies(freq, [self.flag])
 
+    def outliers(self, output: str | None = None, checkpoint: str | None = None) -> DataFrame:
+        """Append each batch's outliers within their flag value, by the exact quartiles of every row read by then."""
+        output, checkpoint = _locations(self.spark, "stream_outliers", output, checkpoint)
+        stream = drop_missing(self.stream(), self.target)
+        write = lambda batch, batch_id: append_outliers(batch, batch_id, output, self.target, self.flag)
+        run_available(stream.writeStream.foreachBatch(write), checkpoint)
+        return appended_outliers(self.spark, output, self.schema)
+
     def group_means(self, output: str | None = None, checkpoint: str | None = None) -> DataFrame:
         """Per-zoning means of every numeric column over every priced row read."""
         output, checkpoint = _locations(self.spark, "stream_means", output, checkpoint)

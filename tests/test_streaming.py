@@ -6,11 +6,14 @@ import random
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from tablelens.operators.distribution import box_stats, histogram
 from tablelens.operators.missing import missing_report
 from tablelens.operators.stats import corr_with, group_mean, sort_correlations
 from tablelens.operators.table import drop_missing
+from tablelens.streaming import sales
 from tablelens.streaming.exports import load_exports_stream
 from tablelens.streaming.sales import SalesStream
 from tablelens.sources.csv_folder import load_csv_folder
@@ -102,3 +105,26 @@ def test_export_stream_loads_each_file_once(spark, tmp_folder):
     batch = load_csv_folder(spark, watched)
     assert _canon(final) == _canon(batch.select(*types))
     assert np.isclose(final.where("Id = 9").first()["Frontage"], 15.5)
+
+
+def test_outliers_are_appended_once_by_the_fences_of_their_time(spark, tmp_folder, monkeypatch):
+    rng = random.Random(4)
+    chunks = [_parts(rng, 200), _parts(rng, 30), [(i, "Y", "R1", 1.0, 2_000_000 + i) for i in range(90)] + [(7, "N", None, 1.0, 1)] * 2]
+    watched, output, checkpoint = (os.path.join(tmp_folder, name) for name in ("watched", "out", "ckpt"))
+    stream = lambda: SalesStream(spark, watched, spark.createDataFrame([], SCHEMA).schema, max_files_per_trigger=1)
+    expected, seen, commit = [], [], sales._commit
+    for i, chunk in enumerate(chunks):
+        _write_part(chunk, os.path.join(watched, f"part-{i}.parquet"))
+        seen += [r for r in chunk if r[4] is not None and r[1] is not None]
+        for flag in "YN":
+            q1, q3 = np.quantile([r[4] for r in seen if r[1] == flag], [0.25, 0.75])
+            low, high = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+            expected += [(r[0], r[1], r[4]) for r in chunk if r[1] == flag and r[4] is not None and not low <= r[4] <= high]
+        if i == 1:  # the batch fails when all but its commit is written
+            monkeypatch.setattr(sales, "_commit", lambda *_: 1 / 0)
+            with pytest.raises(StreamingQueryException):
+                stream().outliers(output, checkpoint)
+            monkeypatch.setattr(sales, "_commit", commit)
+        found = stream().outliers(output, checkpoint)
+        assert sorted(rows(found, "sale_id", "central_air", "sale_price")) == sorted(expected)
+    assert expected and found.columns == ["sale_id", "central_air", "ms_zoning", "area", "sale_price"]
