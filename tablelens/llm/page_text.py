@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -33,7 +34,9 @@ LEAST_LEFT = 0.25
 #: Hashes of template elements that are sent to every task; more are joined by host instead.
 MOST_SENT = 1_000_000
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+|[^>]*)>", re.DOTALL)
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/><]*+)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+|[^>]*)>", re.DOTALL)
+#: Where a tag or comment begins that the page does not end.
+UNFINISHED = re.compile(r"<[a-zA-Z/!?]")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript iframe".split())
@@ -45,10 +48,23 @@ SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 #: Inside an article, these stay or go as a whole: a word in bold or a table's cell is no template, however common.
 WHOLE = frozenset("dl h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
 NO_TEXT = frozenset("aside button dialog footer form head header iframe menu nav noscript script select style svg template textarea title".split())
-#: Words of a class, id or role that mark what is no main text.
+#: A class, id or role that is one of these marks what is no main text, and so does a compound that ends with one.
 NO_TEXT_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments contentinfo cookie cookies disqus footer header menu nav navbar navigation newsletter notice notices popup promo related share sharing sidebar social sponsored subscribe widget".split()
 )
+#: A compound that begins with one of ``NO_TEXT_NAMES`` marks it too if it ends with one of these.
+FRAMES = frozenset("area bar block box buttons container content form inner items links list section slot wrapper".split())
+#: These begin names that only say what a page has beside its text.
+REMARKS = frozenset("has hide is no show with without".split())
+
+
+@lru_cache(maxsize=100_000)
+def marks_extra(name: str) -> bool:
+    """True if a class, id or role says that an element holds no main text: ``site-footer``, but not ``has-sidebar`` or ``notice-period``."""
+    words = [w for w in re.split(r"[_-]+", name) if w]
+    if not words or words[0] in REMARKS:
+        return False
+    return words[-1] in NO_TEXT_NAMES or (words[0] in NO_TEXT_NAMES and words[-1] in FRAMES)
 
 
 @dataclass
@@ -59,7 +75,7 @@ class Element:
 
     def is_extra(self) -> bool:
         """True if its tag or name says that it holds no main text."""
-        return self.tag in NO_TEXT or not NO_TEXT_NAMES.isdisjoint(self.names)
+        return self.tag in NO_TEXT or (self.tag not in ("html", "body", "main") and any(map(marks_extra, self.names)))
 
 
 def parse(html: str | None) -> Element:
@@ -67,39 +83,46 @@ def parse(html: str | None) -> Element:
     html = html or ""
     root = Element("html")
     open_, at = [root], 0
-    tokens = TOKEN.finditer(html)
-    for token in tokens:
-        if token.start() < at:
-            continue  # inside a script or the like
+    tags = Counter()  # those of the open elements
+
+    def close(first: int) -> None:
+        tags.subtract(x.tag for x in open_[first:])
+        del open_[first:]
+
+    last = html.rfind(">") + 1  # no tag ends after it
+    while token := TOKEN.search(html, at, last):
         if token.start() > at:
             open_[-1].inside.append(html[at : token.start()])
         at = token.end()
+        if at == last and token[0].startswith("<!--") and not token[0].endswith("-->"):
+            at = len(html)
         if not token[2]:
             continue
         tag = token[2].lower()
         if token[1]:
-            for i in range(len(open_) - 1, 0, -1):
+            for i in range(len(open_) - 1, 0, -1) if tags[tag] > 0 else ():
                 if open_[i].tag == tag:
-                    del open_[i:]
+                    close(i)
                     break
             continue
-        ends = {"p"} if tag in BLOCK else SIBLINGS.get(tag)
-        for i in range(len(open_) - 1, 0, -1) if ends else ():
-            if open_[i].tag in ends | SIBLINGS.get(tag, set()):
-                del open_[i:]
+        ends = ({"p"} if tag in BLOCK else set()) | SIBLINGS.get(tag, set())
+        for i in range(len(open_) - 1, 0, -1) if any(tags[e] > 0 for e in ends) else ():
+            if open_[i].tag in ends:
+                close(i)
                 break
             if open_[i].tag in BLOCK:
                 break
         names = " ".join(a or b or c for a, b, c in NAMES.findall(token[3])) if token[3] else ""
-        element = Element(tag, frozenset(re.split(r"[\s_-]+", names.lower())) if names else frozenset())
+        element = Element(tag, frozenset(names.lower().split()) if names else frozenset())
         open_[-1].inside.append(element)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
         elif tag not in VOID and not token[3].endswith("/"):
             open_.append(element)
+            tags[tag] += 1
     if at < len(html):
-        open_[-1].inside.append(html[at:])
+        open_[-1].inside.append(UNFINISHED.split(html[at:], maxsplit=1)[0])
     return root
 
 

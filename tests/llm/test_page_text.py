@@ -1,3 +1,6 @@
+import time
+
+import pytest
 from tablelens.llm.page_text import extract_text, main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a = "</p>";</script></head><body>
@@ -47,3 +50,22 @@ def test_copies_of_a_page_keep_their_text(spark):
         whole = "This text is on several pages.\nAll of them have it in full."
         assert texts_of(spark, others + [copy.format("")] * 8)[100:] == [whole] * 8
         assert texts_of(spark, others + [copy.format(i) for i in range(8)])[100:] == [f"{whole}\n{i}" for i in range(8)]  # with a counter
+
+
+@pytest.mark.parametrize("page", [
+    '<body class="single has-sidebar"><p>Text.</p></body>',
+    '<article class="post no-comments"><p>Text.</p></article>',
+    '<main id="main-content" class="with-ads"><p class="notice-period">Text.</p></main>',
+    '<p>Text.</p><script>if (a < b) x = "<!--"; </script>',
+    "<script>if (a<b) say('it')</script><p>Text.</p><script>a<b && it's</script>",
+    '<div class="comments-list"><p>Mine!</p></div><p>Text.</p><div id="site-footer">2020</div>',
+])
+def test_names_and_scripts_neither_empty_a_page_nor_leave_markup(page):
+    assert main_text(page) == "Text."
+
+
+@pytest.mark.parametrize("part", ["</i>", "<b>", "<b></i>", "<div>", "<a '>", '<a ">', "<li><b>", "<!--", "<p"])
+def test_time_grows_with_the_page(part):
+    start = time.process_time()
+    main_text("<p>Text.</p>" + part * 100_000)
+    assert time.process_time() - start < 20
