@@ -132,13 +132,17 @@ def source_pairs(found: DataFrame, groups: DataFrame) -> DataFrame:
     def part(rows: DataFrame, times: str, value: str) -> DataFrame:
         return rows.select("lang", "a_source", "b_source", F.expr(f"cast({times} as decimal(17, 0)) * cast({value} as decimal(20, 0))").alias("value"))
 
-    alike = found.groupBy("lang", "by_source").agg(F.count("*").alias("times"))
+    alike = write_result(found.sparkSession, found.groupBy("lang", "by_source").agg(F.count("*").alias("times")), "terms-with-equal-counts")
     single = alike.select("lang", "times", F.inline("by_source")).groupBy("lang", "source", "count").agg(F.sum("times").alias("times"))
+    single = write_result(found.sparkSession, single, "terms-by-count")
     of = lambda name: single.select("lang", "times", F.col("source").alias(f"{name}_source"), F.col("count").alias(f"{name}_count"))
     with_one = [pairs.join(of(name), ["lang", f"{name}_source"]).withColumn(f"{name}_p", F.expr(share[name])) for name in "ab"]
-    met = alike.where(F.size("by_source") > 1).select("lang", "times", "by_source", F.inline("by_source").alias("a_source", "a_count"))
-    met = met.select("lang", "times", "a_source", "a_count", F.inline("by_source").alias("b_source", "b_count")).where("a_source <> b_source")
-    met = met.groupBy("lang", "a_source", "a_count", "b_source", "b_count").agg(F.sum("times").alias("times"))
+    # Sources lie in order, so each two meet once, and once more the other way round after their equal counts are added up.
+    met = alike.where(F.size("by_source") > 1).select("lang", "times", "by_source", F.posexplode("by_source").alias("at", "a"))
+    met = met.select("lang", "times", "a", F.explode(F.expr("slice(by_source, at + 2, size(by_source))")).alias("b"))
+    met = met.groupBy("lang", *(F.col(f"{x}.{c}").alias(f"{x}_{c}") for x in "ab" for c in ("source", "count"))).agg(F.sum("times").alias("times"))
+    ways = [F.struct(*(F.col(f"{x}_{c}").alias(f"{y}_{c}") for y, x in zip("ab", order, strict=True) for c in ("source", "count"))) for order in ("ab", "ba")]
+    met = met.select("lang", "times", F.inline(F.array(*ways)))
     met = met.join(pairs, ["lang", "a_source", "b_source"]).withColumns({f"{name}_p": F.expr(share[name]) for name in "ab"})
     parts = [
         part(pairs, "kept", neither),
