@@ -10,7 +10,7 @@ says that they are no main text go as well, on sites of any size.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -78,15 +78,22 @@ class Element:
         return self.tag in NO_TEXT or (self.tag not in ("html", "body", "main") and any(map(marks_extra, self.names)))
 
 
+@lru_cache(maxsize=10_000)
+def ended_by(tag: str) -> frozenset[str]:
+    """The elements that end where one with this tag begins."""
+    return frozenset({"p"} if tag in BLOCK else ()) | SIBLINGS.get(tag, set())
+
+
 def parse(html: str | None) -> Element:
     """The elements of a page.  Missing end tags are made up for; end tags without a start are skipped."""
     html = html or ""
     root = Element("html")
     open_, at = [root], 0
-    tags = Counter()  # those of the open elements
+    tags: dict[str, int] = defaultdict(int)  # those of the open elements
 
     def close(first: int) -> None:
-        tags.subtract(x.tag for x in open_[first:])
+        for x in open_[first:]:
+            tags[x.tag] -= 1
         del open_[first:]
 
     last = html.rfind(">") + 1  # no tag ends after it
@@ -105,8 +112,8 @@ def parse(html: str | None) -> Element:
                     close(i)
                     break
             continue
-        ends = ({"p"} if tag in BLOCK else set()) | SIBLINGS.get(tag, set())
-        for i in range(len(open_) - 1, 0, -1) if any(tags[e] > 0 for e in ends) else ():
+        ends = ended_by(tag)
+        for i in range(len(open_) - 1, 0, -1) if ends and any([tags[e] for e in ends]) else ():
             if open_[i].tag in ends:
                 close(i)
                 break
