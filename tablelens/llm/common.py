@@ -15,6 +15,11 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer than the name of any column of ``docs``, so that it replaces none."""
+    return name + "_" * max(map(len, docs.columns), default=0)
+
+
 def fold(id_col: str, folds: int) -> Column:
     """Which of ``folds`` parts an id belongs to, from its CRC-32: null for a null id."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds

@@ -2,7 +2,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from tablelens.llm.surrogates import GIVEN_NAMES, assign_surrogates, replace_entities
+from tablelens.llm.surrogates import GIVEN_NAMES, KEY_SETTING, assign_surrogates, replace_entities, session_key
 
 # All entities here are made up for the test.
 TEXTS = [
@@ -68,3 +68,43 @@ def test_card_numbers_beside_other_digits(spark):
     number, both = "4111 1111 1111 1112", ("70.123.182.155", "988-555-2485")
     assert all(text.startswith(number) and entity not in text for text, entity in zip(replaced(spark, [f"{number} {x}" for x in both]), both, strict=True))
     assert replaced(spark, ["4111 1111 1111 1112 12/27"]) == ["4111 1111 1111 1112 12/27"]
+
+
+def test_kinds_of_numbers_and_names(spark):
+    # Made up for the test or published as examples.
+    forms = {
+        "+49 30 1234567": r"\+49 \d\d \d{7}",
+        "020 7946 0958": r"0\d\d \d{4} \d{4}",
+        "9885552485": r"[2-9]\d{9}",
+        "219-09-9999": r"\d{3}-\d\d-\d{4}",
+        "GB82 WEST 1234 5698 7654 32": r"GB\d\d [A-Z]{4} \d{4} \d{4} \d{4} \d\d",
+        "DE89370400440532013000": r"DE\d{20}",
+        "2001:db8::8a2e:370:7334": r"2001:[0-9a-f]{3}::[0-9a-f]{4}:\d{3}:\d{4}",
+        "2001:0db8:0000:0000:0000:8a2e:0370:7334": r"2001(:[0-9a-f]{4}){7}",
+        "Olga Smith": r"\w+ \w+",
+        "Priya Patel": r"\w+ \w+",
+        "Kenji Sato": r"\w+ \w+",
+    }
+    for (entity, form), text in zip(forms.items(), replaced(spark, [f"It was {e}, they said." for e in forms]), strict=True):
+        found = re.fullmatch(rf"It was ({form}), they said\.", text)
+        assert found and not set(entity.split(" ") if entity[0] in "OPK" else [entity]) & set(found[1].split(" ") if entity[0] in "OPK" else [found[1]]), text
+        if form[:2] in ("GB", "DE"):
+            digits = found[1].replace(" ", "")
+            assert int("".join(str(int(c, 36)) for c in digits[4:] + digits[:4])) % 97 == 1
+    abroad, home = replaced(spark, ["+44 20 7946 0958", "020 7946 0958"])
+    assert abroad.replace("+44 ", "0") == home
+
+
+def test_other_numbers_stay(spark):
+    texts = ["On 2024-01-02 at 12:30:45, 1700000000 s", "GB82 WEST 1234 5698 7654 33", "ISBN 978-3-16-148410-0", "a ratio of 2001:12", "order 000-12-3456", "01-02-2024 12:30"]
+    assert replaced(spark, texts) == texts
+
+
+def test_key_is_secret(spark):
+    before = spark.conf.get(KEY_SETTING, None)
+    spark.conf.unset(KEY_SETTING)
+    drawn = session_key(spark)
+    assert len(drawn) == 64 and session_key(spark) == drawn
+    spark.conf.unset(KEY_SETTING)
+    assert session_key(spark) != drawn
+    spark.conf.set(KEY_SETTING, before) if before else spark.conf.unset(KEY_SETTING)
