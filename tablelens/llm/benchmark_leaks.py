@@ -2,7 +2,8 @@
 
 An item that occurs with at most ``e`` edits keeps at least one of any ``e + 1`` pieces intact.
 So all pieces of all items are searched in one pass over a text, and around each hit the
-item's true edit distance decides, computed by Myers' bit-parallel method.
+item's true edit distance decides, computed by Myers' bit-parallel method.  Short items must
+occur exactly, as whole words.
 """
 
 from __future__ import annotations
@@ -16,15 +17,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.llm.common import read
+from tablelens.llm.common import free_name, read
+from tablelens.output import write_result
 
 #: Edits allowed for each character of an item.
 EDIT_RATE = 0.06
-#: Items with fewer characters say nothing about a leak: ordinary text holds them too.
+#: Items with fewer characters count only where they occur exactly and as whole words.
 LEAST_CHARS = 30
+#: Such a short item in over this share of the documents, and in over so many, is an ordinary phrase and no leak.
+COMMON_SHARE = 0.001
+COMMON_DOCS = 10
 #: Characters of benchmark items that are searched in one pass; more items take more passes.
 BLOCK_CHARS = 4_000_000
-LEAKS = "array<struct<item_id: bigint, edits: int, ends_at: bigint>>"
+LEAKS = "array<struct<item_id: bigint, edits: int, ends_at: bigint, item_chars: int>>"
 
 
 def plain(text: str | None) -> str:
@@ -56,11 +61,16 @@ def nearest_occurrence(item: str, text: str) -> tuple[int, int]:
     return best
 
 
+def _within_word(text: str, at: int) -> bool:
+    """True if a word goes on across position ``at``.  East Asian scripts write words without blanks."""
+    return 0 < at < len(text) and all(c.isalnum() and c < "\u2e80" for c in text[at - 1 : at + 1])
+
+
 class Finder:
     """Finds a set of items in texts."""
 
     def __init__(self, items: list[tuple[int, str]], edit_rate: float):
-        self.items, self.budgets = items, [int(len(text) * edit_rate) for _, text in items]
+        self.items, self.budgets = items, [int(len(text) * edit_rate) if len(text) >= LEAST_CHARS else 0 for _, text in items]
         pieces = defaultdict(list)
         for i, (_, text) in enumerate(items):
             parts = self.budgets[i] + 1
@@ -82,12 +92,17 @@ class Finder:
         found = []
         for i, own in sorted(starts.items()):
             (item_id, item), budget = self.items[i], self.budgets[i]
+            if len(item) < LEAST_CHARS:
+                whole = [s + len(item) for s in own if not _within_word(text, s) and not _within_word(text, s + len(item))]
+                if whole:
+                    found.append({"item_id": item_id, "edits": 0, "ends_at": min(whole), "item_chars": len(item)})
+                continue
             best = (budget + 1, 0)
             for low, high in _joined(sorted(own), budget, len(item)):
                 edits, end = nearest_occurrence(item, text[low:high])
                 best = min(best, (edits, low + end))
             if best[0] <= budget:
-                found.append({"item_id": item_id, "edits": best[0], "ends_at": best[1]})
+                found.append({"item_id": item_id, "edits": best[0], "ends_at": best[1], "item_chars": len(item)})
         return found
 
 
@@ -117,17 +132,17 @@ def mark_leaks(
 ) -> DataFrame:
     """``docs`` with the column ``into``, which replaces any of that name: the items in each text.
 
-    A null or empty text has no leaks.  Items that are null or under ``LEAST_CHARS`` characters
-    are not searched; equal items are each reported.  The benchmark is taken in blocks of about
-    ``block_chars`` characters, one pass over the documents each, so memory stays bounded
-    however large it is.
+    A null or empty text has no leaks.  Items that are null or empty are not searched; equal
+    items are each reported.  The benchmark is taken in blocks of about ``block_chars``
+    characters, one pass over the documents each.  A pass is written before the next begins, so
+    no task holds more than one block, however large the benchmark is.
     """
     items = benchmark.select(F.col(item_id).cast("long").alias("id"), F.col(item_text).cast("string").alias("text")).where("text is not null")
     blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / block_chars)
     kept = [c for c in docs.columns if c.lower() != into.lower()]
     docs = docs.select(*(F.col(f"`{c}`") for c in kept), F.array().cast(LEAKS).alias(into))
     schema, text_at = docs.schema, docs.columns.index(text_col)
-    leak_type = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32()), ("ends_at", pa.int64())]))
+    leak_type = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32()), ("ends_at", pa.int64()), ("item_chars", pa.int32())]))
 
     def search(block: list[tuple[int, str]]):
         def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,16 +157,41 @@ def mark_leaks(
         return of
 
     for k in range(blocks):
+        if k:
+            docs = write_result(docs.sparkSession, docs, "searched-texts")
         block = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == k).collect()
         block = sorted(((r.id, plain(r.text)) for r in block), key=lambda x: (x[0] is None, x[0] or 0, x[1]))
-        docs = docs.mapInArrow(search([x for x in block if len(x[1]) >= LEAST_CHARS]), schema)
+        docs = docs.mapInArrow(search([x for x in block if x[1]]), schema)
     return docs
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, **how) -> DataFrame:
-    """The documents that hold no benchmark item, columns unchanged."""
-    free = "leaks" + "_" * max(map(len, docs.columns))  # longer than any column's name
-    return mark_leaks(docs, benchmark, into=free, **how).where(F.size(free) == 0).select(*(F.col(f"`{c}`") for c in docs.columns))
+def ordinary_phrases(marked: DataFrame, leaks: str = "leaks") -> list[int | None]:
+    """The ids of short items that occur in too many of the documents to tell of a leak.
+
+    Each is in over ``COMMON_SHARE`` of the documents, so there are at most as many as
+    documents hold short items on average, divided by that share.
+    """
+    most = max(COMMON_DOCS, COMMON_SHARE * marked.count())
+    short = marked.select(F.array_distinct(F.transform(F.filter(leaks, lambda x: x.item_chars < LEAST_CHARS), lambda x: x.item_id)).alias("ids"))
+    return [r.item for r in short.select(F.explode("ids").alias("item")).groupBy("item").count().where(F.col("count") > most).collect()]
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, item_text: str = "text", **how) -> DataFrame:
+    """The documents that hold no benchmark item, columns unchanged.
+
+    Short items that are ordinary phrases remove none; ``ordinary_phrases`` names them.
+    """
+    leaks = free_name(docs, "leaks")
+    marked = mark_leaks(docs, benchmark, item_text=item_text, into=leaks, **how)
+    held = F.col(leaks)
+    chars = F.length(F.trim(F.regexp_replace(F.col(item_text).cast("string"), r"\s+", " ")))
+    if not benchmark.where((chars > 0) & (chars < LEAST_CHARS)).isEmpty():
+        marked = write_result(docs.sparkSession, marked, "searched-texts")
+        phrases = ordinary_phrases(marked, leaks)
+        known = F.array(*map(F.lit, (i for i in phrases if i is not None))).cast("array<bigint>")
+        ordinary = lambda x: F.coalesce(F.array_contains(known, x.item_id), F.lit(None in phrases))
+        held = F.filter(leaks, lambda x: (x.item_chars >= LEAST_CHARS) | ~ordinary(x))
+    return marked.where(F.size(held) == 0).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
