@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.llm.common import fold, in_fold, read
+from tablelens.llm.common import fold, free_name, in_fold, read
 
-SENTENCE = re.compile(r"[^.!?\n]*[^\W\d_][^.!?\n]*")
+BETWEEN_MARKS = re.compile(r"[^.!?\n]+")
+LETTER = re.compile(r"[^\W\d_]")
 WORD = re.compile(r"[^\W\d_]+")
 #: At most so many labelled documents are used for training, those with the smallest hash of their id.
 TRAINING_DOCS = 8_000
@@ -30,6 +31,11 @@ LEAST_SHARE = 0.01
 SCHEMA = "score double, sentence_start long, sentence_length long, sentence_score double"
 
 
+def sentences(text: str | None) -> Iterator[re.Match]:
+    """The parts of a text between end marks and line breaks that hold a letter."""
+    return (part for part in BETWEEN_MARKS.finditer(text or "") if LETTER.search(part[0]))
+
+
 def features(sentence: str) -> set[str]:
     """The words of a sentence, and their beginnings, which inflected forms of a word share."""
     words = set(WORD.findall(sentence.lower()))
@@ -46,7 +52,7 @@ class Model:
     def score(self, text: str | None) -> tuple[float, int | None, int | None, float | None]:
         """The text's probability to be toxic; its worst sentence's start, length and probability."""
         get, signs, worst = self.weights.get, set(), (-math.inf, None, None)
-        for sentence in SENTENCE.finditer(text or ""):
+        for sentence in sentences(text):
             odds = self.bias + sum(get(f, 0.0) for f in features(sentence[0]))
             signs.add(round(odds, 9))
             if odds > worst[0]:
@@ -67,11 +73,11 @@ def train(texts: list[str], toxic: list[int], steps: int = 500, rate: float = 1.
     positives = sum(toxic)
     if not 0 < positives < len(toxic):
         return Model(30.0 if positives else -30.0, {})  # nothing to tell apart
-    in_toxic = Counter(f for t, y in zip(texts, toxic, strict=True) if y for f in set().union(*map(features, SENTENCE.findall(t))))
+    in_toxic = Counter(f for t, y in zip(texts, toxic, strict=True) if y for f in set().union(*(features(s[0]) for s in sentences(t))))
     names = sorted(f for f, n in in_toxic.items() if n >= max(2, least_share * positives))
     numbers = {f: i for i, f in enumerate(names)}
     # Only the numbers of these features are kept of each sentence, which is little of all texts.
-    split = [{tuple(sorted(numbers[f] for f in features(s) if f in numbers)) for s in SENTENCE.findall(t)} for t in texts]
+    split = [{tuple(sorted(numbers[f] for f in features(s[0]) if f in numbers)) for s in sentences(t)} for t in texts]
     in_clean = Counter(i for doc, y in zip(split, toxic, strict=True) if not y for i in set().union(*doc))
     clean_docs = len(toxic) - positives
     telling = [i for i, f in enumerate(names) if in_toxic[f] / positives > 1.25 * in_clean[i] / clean_docs]
@@ -118,13 +124,13 @@ def score_toxicity(docs: DataFrame, model: Model, text_col: str = "text") -> Dat
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scored = zip(*(model.score(t.as_py()) for t in batch.column("_text")), strict=True)
+            scored = zip(*(model.score(t.as_py()) for t in batch.columns[-1]), strict=True)
             columns = [pa.array(c, t) for c, t in zip(scored, (pa.float64(), pa.int64(), pa.int64(), pa.float64()), strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], names=[*kept, *added])
 
     slim = docs.select(*(F.col(f"`{c}`") for c in kept))
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in slim.schema), SCHEMA])
-    return docs.select(*(F.col(f"`{c}`") for c in kept), F.col(text_col).cast("string").alias("_text")).mapInArrow(of, schema)
+    return docs.select(*(F.col(f"`{c}`") for c in kept), F.col(text_col).cast("string").alias(free_name(docs, "text"))).mapInArrow(of, schema)
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:

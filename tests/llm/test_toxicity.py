@@ -1,6 +1,6 @@
 import random
 
-from tablelens.llm.toxicity import fit, score_toxicity, train
+from tablelens.llm.toxicity import fit, score_toxicity, sentences, train
 
 
 def invented(number, seed):
@@ -25,6 +25,11 @@ def test_sentences_are_learnt_from_document_labels():
             assert "grobnik" in text[start : start + length] or "zlumpf" in text[start : start + length]
 
 
+def test_sentences_hold_letters():
+    assert [m[0] for m in sentences("One, 2. 3, 4! Five?\n--\nsix")] == ["One, 2", " Five", "six"]
+    assert not list(sentences("1 2 - " * 200_000)) and not list(sentences(None))
+
+
 def test_odd_rows(spark):
     texts, toxic = invented(120, 1)
     rows = [(i, t, "clash") for i, t in enumerate(texts)] + [(500, None, None), (501, "", "x"), (502, "...", None), (None, texts[0], None), (503, "mulo sira. " * 50_000, None)]
