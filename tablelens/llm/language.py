@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.llm.common import fold, in_fold, read
+from tablelens.llm.common import fold, free_name, in_fold, read
 from tablelens.output import write_result
 
 LONGEST_GRAM = 3
@@ -121,13 +121,13 @@ def identify(docs: DataFrame, known: dict[str, np.ndarray], text_col: str = "tex
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [places.nearest(t.as_py()) for t in batch.column("_text")]
+            found = [places.nearest(t.as_py()) for t in batch.columns[-1]]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
                 names=[*kept, "lang_pred", "lang_score"],
             )
 
-    slim = docs.select(*(F.col(f"`{c}`") for c in kept), F.col(text_col).cast("string").alias("_text"))
+    slim = docs.select(*(F.col(f"`{c}`") for c in kept), F.col(text_col).cast("string").alias(free_name(docs, "text")))
     schema = docs.select(*(F.col(f"`{c}`") for c in kept)).schema.add("lang_pred", "string").add("lang_score", "double")
     return slim.mapInArrow(of, schema)
 

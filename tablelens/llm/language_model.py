@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.llm.common import fold, in_fold, read, words
+from tablelens.llm.common import fold, free_name, in_fold, read, words
 from tablelens.output import write_result
 
 END = b""  # counts as a word of its own at the end of each text
@@ -205,6 +205,7 @@ def score_texts(docs: DataFrame, counts: Counts, model: LogBilinear, text_col: s
     log_head = {w: counts.log10(n) for w, n in counts.head.items()}
     log_others = math.log10(max(1 - sum(10 ** log_head[w] for w in model.classes if w in log_head), 1e-12))
     classes, unseen = model.classes, counts.log10(0)
+    tail, row, rare_log, rare_known = (free_name(docs, c) for c in ("tail", "row", "log", "known"))
     tail_type = pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,7 +213,7 @@ def score_texts(docs: DataFrame, counts: Counts, model: LogBilinear, text_col: s
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 rows = batch.slice(at, 500)
-                texts = [words(t.as_py()) for t in rows.column("_text")]
+                texts = [words(t.as_py()) for t in rows.columns[-1]]
                 ids, before, earlier, starts = _ids(texts, classes)
                 logs = np.add.reduceat(table(ids, before, earlier) / math.log(10) - np.where(ids == _OTHER, log_others, 0), starts)
                 flat = np.fromiter((log_head.get(w, np.nan) for w in chain.from_iterable(chain(t, (END,)) for t in texts)), dtype=float, count=len(ids))
@@ -221,24 +222,24 @@ def score_texts(docs: DataFrame, counts: Counts, model: LogBilinear, text_col: s
                 base, others = np.add.reduceat(flat, starts), np.add.reduceat(np.where(ids == _OTHER, flat, 0), starts)
                 tails = [[{"word": w, "n": n} for w, n in Counter(w for w in t if w not in log_head).items()] for t in texts]
                 made = [pa.array([len(t) + 1 for t in texts], pa.int64()), pa.array(known), pa.array(base), pa.array(logs + others), pa.array(tails, tail_type)]
-                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], *made], names=[*kept, *added, "_tail"])
+                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], *made], names=[*kept, *added, tail])
 
     slim = docs.select(*(F.col(f"`{c}`") for c in kept))
     schema = ", ".join(
-        [*(f"`{f.name}` {f.dataType.simpleString()}" for f in slim.schema), "n_tokens long, n_known long, base_score double, score double, _tail array<struct<word: binary, n: bigint>>"]
+        [*(f"`{f.name}` {f.dataType.simpleString()}" for f in slim.schema), f"n_tokens long, n_known long, base_score double, score double, `{tail}` array<struct<word: binary, n: bigint>>"]
     )
-    scored = docs.select(*(F.col(f"`{c}`") for c in kept), F.col(text_col).cast("string").alias("_text")).mapInArrow(score, schema)
+    scored = docs.select(*(F.col(f"`{c}`") for c in kept), F.col(text_col).cast("string").alias(free_name(docs, "text"))).mapInArrow(score, schema)
     # Once written, a row keeps its number, whatever becomes of the tasks that made it.
-    scored = write_result(docs.sparkSession, scored.withColumn("_row", F.monotonically_increasing_id()), "scored-texts")
-    rare = scored.select("_row", F.explode("_tail").alias("t")).select("_row", "t.word", F.col("t.n").alias("times"))
+    scored = write_result(docs.sparkSession, scored.withColumn(row, F.monotonically_increasing_id()), "scored-texts")
+    rare = scored.select(row, F.explode(tail).alias("t")).select(row, "t.word", F.col("t.n").alias("times"))
     zeros = counts.tokens + SMOOTHING * (counts.distinct + 1)
     log = F.coalesce(F.log10((F.col("n") + SMOOTHING) / zeros), F.lit(unseen))
-    rare = rare.join(counts.tail, "word", "left").groupBy("_row").agg(
-        F.sum(log * F.col("times")).alias("_log"), F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("_known")
+    rare = rare.join(counts.tail, "word", "left").groupBy(row).agg(
+        F.sum(log * F.col("times")).alias(rare_log), F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias(rare_known)
     )
     more = lambda c, by: (F.col(c) + F.coalesce(F.col(by), F.lit(0))).alias(c)
-    return scored.drop("_tail").join(rare, "_row", "left").select(
-        *(F.col(f"`{c}`") for c in kept), "n_tokens", more("n_known", "_known"), more("base_score", "_log"), more("score", "_log")
+    return scored.drop(tail).join(rare, row, "left").select(
+        *(F.col(f"`{c}`") for c in kept), "n_tokens", more("n_known", rare_known), more("base_score", rare_log), more("score", rare_log)
     )
 
 

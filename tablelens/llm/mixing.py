@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tablelens.llm.common import read
+from tablelens.llm.common import free_name, read
 from tablelens.output import write_result
 
 #: The wished-for part of the largest possible entropy, and how often a source may repeat.
@@ -139,14 +139,15 @@ def mix(
     plan = budgets(shares, exponent(shares, entropy, repeats), tokens)
     last = _place(seed, F.lit(-1), F.col("row"))
     plan = last_places(slim, plan, last, F.col("n"), F.col("source"))
-    plan = plan.select(F.col("source").alias("_source"), F.floor("passes").cast("int").alias("_whole"), "before", F.col("weight"))
-    counted = docs.where(F.col(text_col).rlike(r"\S")).withColumns({"n_tokens": F.regexp_count(text_col, F.lit(r"\S+")), "_row": F.struct(*row)})
-    joined = counted.join(plan, F.col(f"`{source_col}`").cast("string").eqNullSafe(F.col("_source")))
-    taken = F.col("_whole") + (_place(seed, F.lit(-1), F.col("_row")) < F.col("before")).cast("int")
+    source, whole, before, own = (free_name(docs, c) for c in ("source", "whole", "before", "row"))
+    plan = plan.select(F.col("source").alias(source), F.floor("passes").cast("int").alias(whole), F.col("before").alias(before), "weight")
+    counted = docs.where(F.col(text_col).rlike(r"\S")).withColumns({"n_tokens": F.regexp_count(text_col, F.lit(r"\S+")), own: F.struct(*row)})
+    joined = counted.join(plan, F.col(f"`{source_col}`").cast("string").eqNullSafe(F.col(source)))
+    taken = F.col(whole) + (_place(seed, F.lit(-1), F.col(own)) < F.col(before)).cast("int")
     passes = F.filter(F.sequence(F.lit(0), taken), lambda i: i > 0)
     return (
         joined.withColumn("pass", F.explode(passes))
-        .withColumn("place", _place(seed, F.when(F.col("pass") > F.col("_whole"), -1).otherwise(F.col("pass")), F.col("_row")))
+        .withColumn("place", _place(seed, F.when(F.col("pass") > F.col(whole), -1).otherwise(F.col("pass")), F.col(own)))
         .select(*(F.col(f"`{c}`") for c in docs.columns), *added)
     )
 

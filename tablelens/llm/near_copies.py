@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.llm.common import read, whole_groups, words
+from tablelens.llm.common import free_name, read, whole_groups, words
 from tablelens.llm.components import connected_components
 from tablelens.output import write_result
 
@@ -157,11 +157,12 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Columns stay as they are; a row with a null id is kept only where its component has no other.
     """
     copies = near_copies(docs, id_col, text_col, **how)
+    own_id, own_hash = free_name(docs, "id"), free_name(docs, "hash")
     first = F.min(F.struct(F.col("id").isNull(), "id", "text_hash")).alias("first")
     kept = copies.groupBy("root").agg(first)
-    kept = kept.select(F.coalesce(F.col("first.id").cast("string"), F.lit("")).alias("_id"), F.col("first.text_hash").alias("_hash"))
-    keyed = docs.withColumns({"_id": F.coalesce(F.col(id_col).cast("long").cast("string"), F.lit("")), "_hash": F.xxhash64(text_col)})
-    return keyed.join(kept, ["_id", "_hash"], "left_semi").dropDuplicates(["_id", "_hash"]).drop("_id", "_hash")
+    kept = kept.select(F.coalesce(F.col("first.id").cast("string"), F.lit("")).alias(own_id), F.col("first.text_hash").alias(own_hash))
+    keyed = docs.withColumns({own_id: F.coalesce(F.col(id_col).cast("long").cast("string"), F.lit("")), own_hash: F.xxhash64(text_col)})
+    return keyed.join(kept, [own_id, own_hash], "left_semi").dropDuplicates([own_id, own_hash]).drop(own_id, own_hash)
 
 
 def document_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.llm.common import read
+from tablelens.llm.common import free_name, read
 from tablelens.output import write_result
 
 #: An element is part of the template if so many different pages of the host, and this share of them, have it.
@@ -272,22 +272,23 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html")
     A null or empty page has an empty text.  Pages whose url is null or names no host share one
     template.
     """
-    kept = [c for c in pages.columns if c != html_col and c.lower() not in ("text", "n_chars", "_host", "_html", "_template", "_usual")]
+    kept = [c for c in pages.columns if c != html_col and c.lower() not in ("text", "n_chars")]
+    host_, html_, template, usual = (free_name(pages, c) for c in ("host", "html", "template", "usual"))
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^[^:/?#]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     html = F.col(html_col).cast("string")
     found = write_result(pages.sparkSession, templates(pages.select(host.alias("host"), html.alias("html"))), "page-templates")
     few = (found.agg(F.sum(F.size("template") + F.size("usual"))).first()[0] or 0) <= MOST_SENT
-    found = found.select(F.col("host").alias("_host"), F.col("template").alias("_template"), F.col("usual").alias("_usual"))
-    slim = pages.select(*(F.col(f"`{c}`") for c in kept), host.alias("_host"), html.alias("_html"))
-    joined = slim.join(F.broadcast(found) if few else found, "_host", "left").select(*(F.col(f"`{c}`") for c in kept), "_html", "_template", "_usual")
+    found = found.select(F.col("host").alias(host_), F.col("template").alias(template), F.col("usual").alias(usual))
+    slim = pages.select(*(F.col(f"`{c}`") for c in kept), host.alias(host_), html.alias(html_))
+    joined = slim.join(F.broadcast(found) if few else found, host_, "left").select(*(F.col(f"`{c}`") for c in kept), html_, template, usual)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = zip(*(batch.column(c) for c in ("_html", "_template", "_usual")), strict=True)
+            found = zip(*(batch.column(c) for c in (html_, template, usual)), strict=True)
             texts = [main_text(h.as_py(), frozenset(t.as_py() or ()), frozenset(u.as_py() or ())) for h, t, u in found]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-3], pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())], names=[*kept, "text", "n_chars"])
 
-    return joined.mapInArrow(extract, slim.drop("_host", "_html").schema.add("text", "string").add("n_chars", "long"))
+    return joined.mapInArrow(extract, slim.drop(host_, html_).schema.add("text", "string").add("n_chars", "long"))
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
