@@ -267,8 +267,11 @@ def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataF
     searched = _cards_apart(text)
     mentions = F.regexp_extract_all(searched, F.lit(ENTITY), F.lit(0))
     has_one = F.coalesce((text.rlike(_SIGN) | text.rlike(_NAME_SIGN)) & text.rlike(ENTITY), F.lit(False))
-    lists = write_result(spark, docs.where(has_one).select(mentions.alias("mentions")).distinct(), "mentions")
     listed, written_ = free_name(docs, "mentions"), free_name(docs, "written")
+    # The search costs more than all else, so texts are written with what it found in them.
+    found = write_result(spark, docs.withColumn(listed, F.when(has_one, mentions)), "searched-texts")
+    has_mentions = F.coalesce(F.size(listed) > 0, F.lit(False))
+    lists = write_result(spark, found.where(has_mentions).select(F.col(listed).alias("mentions")).distinct(), "mentions")
     each = lists.select("mentions", F.posexplode("mentions").alias("at", "mention"))
     forms = each.select("mention").distinct().withColumn("kind", _kind(F.col("mention")))
     forms = forms.withColumn("entity", _identity(F.col("kind"), F.col("mention"))).where(_valid(F.col("kind"), F.col("entity")))
@@ -282,9 +285,9 @@ def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataF
     gaps = F.split(searched, ENTITY)
     gaps = F.when(text.contains(_EDGE), gaps).otherwise(F.transform(gaps, lambda gap: F.replace(gap, F.lit(_EDGE), F.lit(""))))
     whole = F.array_join(F.zip_with(gaps, F.col(f"{written_}.written"), lambda gap, w: F.concat(gap, F.coalesce(w, F.lit("")))), "")
-    changed = docs.where(has_one).withColumn(listed, mentions).join(replaced, listed)
+    changed = found.where(has_mentions).join(replaced, listed)
     changed = changed.withColumn(text_col, whole).select(*(F.col(f"`{c}`") for c in docs.columns), "n_replaced")
-    return docs.where(~has_one).withColumn("n_replaced", F.lit(0)).unionByName(changed)
+    return found.where(~has_mentions).drop(listed).withColumn("n_replaced", F.lit(0)).unionByName(changed)
 
 
 def session_key(spark: SparkSession) -> str:
