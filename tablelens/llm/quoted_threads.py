@@ -2,8 +2,10 @@
 
 Lines that start with ``>`` quote another message, with ``> >`` one that was quoted there, and
 so on.  Sentences of quoted passages are hashed in a normal form, however they were wrapped, and
-joined to the message that wrote them first.  A message answers the one from which it quotes
-most.  Without the quotes, its own words are left, in reply order.
+joined to the message that wrote them.  Where several messages wrote a sentence, the deeper
+quotes below it tell which one is meant; if they do not, the sentence says nothing.  A message
+answers the one from which it quotes most.  Without the quotes, its own words are left, in reply
+order.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelens.output import write_result
@@ -51,27 +53,36 @@ def _sentences(passage: str) -> Iterator[tuple[int, int]]:
 
 
 def _read_messages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sentence = pa.list_(pa.struct([("hash", pa.int64()), ("words", pa.int32()), ("level", pa.int32())]))
+    sentence = pa.list_(pa.struct([("hash", pa.int64()), ("words", pa.int32()), ("level", pa.int32()), ("below", pa.int64())]))
     for batch in batches:
         own, sentences = [], []
         for text in batch.column("text"):
             passages = quote_levels(text.as_py())
             own.append("\n".join(p for level, p in passages if not level))
-            sentences.append([{"hash": h, "words": n, "level": min(level, 2)} for level, p in passages for h, n in _sentences(p)])
+            found = [(level, h, n) for level, p in passages if level <= 2 for h, n in _sentences(p)]
+            below = [xxhash.xxh64_intdigest(str(hs)) - (1 << 63) if (hs := [h for at, h, _ in found if at == level]) else None for level in (1, 2)]
+            sentences.append([{"hash": h, "words": n, "level": level, "below": below[level]} for level, h, n in found if level < 2])
         yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(own, pa.string()), pa.array(sentences, sentence)], names=["thread", "id", "at", "text", "sentences"])
 
 
 def replies(read: DataFrame) -> DataFrame:
     """``thread``, ``id`` and ``parent`` of the messages that quote an earlier one directly.
 
-    Of the messages that wrote a sentence the earliest counts, so a sentence has one writer
-    however many repeat it.
+    A sentence counts if one earlier message alone wrote it, or wrote it above the same quotes.
     """
     each = read.select("thread", "id", "at", F.inline("sentences"))
     place = F.struct("at", "id")
-    writers = each.where("level = 0").groupBy("thread", "hash").agg(F.min(place).alias("writer"))
-    quoted = each.where("level = 1").groupBy("thread", "hash", "id", "at").agg(F.sum("words").alias("words"))
-    links = quoted.join(writers, ["thread", "hash"]).where(F.col("writer") < place)
+    written = each.where("level = 0").select("thread", "hash", "below", place.alias("writer")).distinct()
+    quoted = each.where("level = 1").groupBy("thread", "hash", "below", "id", "at").agg(F.sum("words").alias("words"))
+
+    def only_writer(*keys: str) -> DataFrame:
+        turn = F.row_number().over(Window.partitionBy(*keys).orderBy("writer"))
+        first_two = written.withColumn("turn", turn).where("turn <= 2").groupBy(*keys)
+        writers = first_two.agg(F.min("writer").alias("writer"), F.max(F.when(F.col("turn") == 2, F.col("writer"))).alias("next"))
+        alone = (F.col("writer") < place) & (F.col("next").isNull() | (F.col("next") >= place))
+        return quoted.join(writers, list(keys)).where(alone).select("thread", "id", "hash", "below", "words", "writer")
+
+    links = only_writer("thread", "hash").unionByName(only_writer("thread", "hash", "below")).distinct()
     weighed = links.groupBy("thread", "id", "writer").agg(F.sum("words").alias("words"))
     best = weighed.groupBy("thread", "id").agg(F.max(F.struct("words", "writer")).alias("best"))
     return best.select("thread", "id", F.col("best.writer.id").alias("parent"))
@@ -95,7 +106,7 @@ def link_quotes(messages: DataFrame, id_col: str, at_col: str, text_col: str = "
 
     Sorted by ``root``, ``depth`` and ``at``, every message follows the one it answers.  Quotes
     are only looked up within one ``thread_col`` (a mailing list or a subject), if given.  A
-    message that quotes none, or whose quotes no earlier message wrote, starts a conversation of
+    message that quotes none, or whose quotes no earlier message or several wrote, starts a conversation of
     its own, as does one with a null or empty text.  Rows with a null id are left out; of rows
     with one thread and id, the first by time and text counts.  Other columns are not read.
     """
@@ -103,7 +114,7 @@ def link_quotes(messages: DataFrame, id_col: str, at_col: str, text_col: str = "
     thread = F.col(thread_col).cast("string") if thread_col else F.lit("")
     rows = messages.select(F.coalesce(thread, F.lit("")).alias("thread"), F.col(id_col).alias("id"), F.col(at_col).alias("at"), F.col(text_col).cast("string").alias("text"))
     first = rows.where("id is not null").groupBy("thread", "id").agg(F.min(F.struct("at", "text")).alias("first")).select("thread", "id", "first.*")
-    schema = ", ".join(f"{name} {kind}" for name, kind in first.dtypes) + ", sentences array<struct<hash: bigint, words: int, level: int>>"
+    schema = ", ".join(f"{name} {kind}" for name, kind in first.dtypes) + ", sentences array<struct<hash: bigint, words: int, level: int, below: bigint>>"
     read = write_result(spark, first.mapInArrow(_read_messages, schema), "messages")
     parents = write_result(spark, replies(read), "replies")
     found = read.drop("sentences").join(parents, ["thread", "id"], "left").join(_roots(parents), ["thread", "id"], "left")

@@ -35,3 +35,21 @@ def test_long_chain(spark):
     rows = [(str(i), i, f"> Answer number {i - 1}.\nAnswer number {i}.", "") for i in range(1, 40)]
     found = {r.id: (r.root, r.depth) for r in link_quotes(spark.createDataFrame(rows, SCHEMA), "id", "at").collect()}
     assert found == {str(i): ("1", i - 1) for i in range(1, 40)}
+
+
+def test_conversations_that_share_a_sentence_stay_apart(spark):
+    # Invented mail: five conversations open alike, and two answers in each are the same everywhere.
+    rows = []
+    for i in range(5):
+        first, second, third, fourth = "Hello, can you help me?", f"What is wrong with number {i}?", "It is broken.", "Then send it back."
+        rows += [
+            (f"{i}a", 1, first, ""),
+            (f"{i}b", 2, f"> {first}\n{second}", ""),
+            (f"{i}c", 3, f">> {first}\n> {second}\n{third}", ""),
+            (f"{i}d", 4, f">> {second}\n> {third}\n{fourth}", ""),
+        ]
+    found = {r.id: (r.root, r.parent) for r in link_quotes(spark.createDataFrame(rows, SCHEMA), "id", "at").collect()}
+    for i in range(5):
+        # Nothing tells whose greeting the second message answers.
+        assert found[f"{i}a"] == (f"{i}a", None) and found[f"{i}b"] == (f"{i}b", None)
+        assert found[f"{i}c"] == (f"{i}b", f"{i}b") and found[f"{i}d"] == (f"{i}b", f"{i}c")
