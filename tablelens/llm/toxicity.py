@@ -27,7 +27,7 @@ WORD = re.compile(r"[^\W\d_]+")
 #: At most so many labelled documents are used for training, those with the smallest hash of their id.
 TRAINING_DOCS = 8_000
 #: Features in a smaller share of the toxic training documents have no weight.
-LEAST_SHARE = 0.01
+LEAST_SHARE = 0.003
 SCHEMA = "score double, sentence_start long, sentence_length long, sentence_score double"
 
 
@@ -63,7 +63,7 @@ class Model:
         return -math.expm1(clean), worst[1], worst[2], 1 / (1 + math.exp(-max(worst[0], -700.0)))
 
 
-def train(texts: list[str], toxic: list[int], steps: int = 500, rate: float = 1.0, least_share: float = LEAST_SHARE) -> Model:
+def train(texts: list[str], toxic: list[int], steps: int = 200, rate: float = 1.0, least_share: float = LEAST_SHARE) -> Model:
     """Fit sentence weights to document labels by gradient descent on the noisy-or likelihood.
 
     Each step also moves every weight towards zero (an L1 penalty), by as much as a feature in
