@@ -91,7 +91,7 @@ def frequent_terms(parts: DataFrame, least: int = LEAST_DOCUMENTS, digest: Calla
     parts = write_result(spark, parts.withColumn("digest", digest("term")), "term-counts")
     merged = write_result(spark, _frequent(parts, least, "digest"), "frequent-digests")
     texts = parts.where("first").groupBy("digest").agg(F.min("term").alias("text"), F.max("term").alias("last"))
-    texts = write_result(spark, texts.join(merged.select("digest"), "digest", "left_semi"), "digest-texts")
+    texts = write_result(spark, texts.join(merged.select("digest").hint("merge"), "digest", "left_semi"), "digest-texts")
     shared = texts.where("text < last").select("digest")
     apart = _frequent(parts.join(shared, "digest", "left_semi"), least, "digest", "term")
     alone = merged.join(shared, "digest", "left_anti").withColumn("term", F.lit(None).cast("string"))
@@ -122,10 +122,12 @@ def source_pairs(found: DataFrame, groups: DataFrame) -> DataFrame:
 
     Most terms are in few sources.  The sum starts from terms that neither source has, then
     corrects it for those in the one, in the other and in both.  Terms with equal counts in the
-    same sources are worked out once.
+    same sources are worked out once.  Only ``groups``, one row a source, is sent to every task;
+    tables that grow with the terms are not, however small their files are.
     """
-    side = lambda name: groups.select("lang", *(F.col(c).alias(f"{name}_{c}") for c in ("source", "n", "absent")), *(["kept"] if name == "a" else []))
-    pairs = side("a").join(side("b"), "lang").where("a_source <> b_source")
+    columns = {"a": ("source", "n", "absent", "kept"), "b": ("source", "n", "absent")}
+    side = {name: F.broadcast(groups.select("lang", *(F.col(c).alias("kept" if c == "kept" else f"{name}_{c}") for c in cs))) for name, cs in columns.items()}
+    pairs = side["a"].join(side["b"], "lang").where("a_source <> b_source")
     share = {name: smoothed(f"{name}_count", f"{name}_n", "kept") for name in "ab"}
     neither, only_a, only_b, both = excess("a_absent", "b_absent"), excess("a_p", "b_absent"), excess("a_absent", "b_p"), excess("a_p", "b_p")
 
@@ -136,14 +138,17 @@ def source_pairs(found: DataFrame, groups: DataFrame) -> DataFrame:
     single = alike.select("lang", "times", F.inline("by_source")).groupBy("lang", "source", "count").agg(F.sum("times").alias("times"))
     single = write_result(found.sparkSession, single, "terms-by-count")
     of = lambda name: single.select("lang", "times", F.col("source").alias(f"{name}_source"), F.col("count").alias(f"{name}_count"))
-    with_one = [pairs.join(of(name), ["lang", f"{name}_source"]).withColumn(f"{name}_p", F.expr(share[name])) for name in "ab"]
+    with_one = [
+        of(name).join(side[name], ["lang", f"{name}_source"]).join(side[other], "lang").where("a_source <> b_source").withColumn(f"{name}_p", F.expr(share[name]))
+        for name, other in ("ab", "ba")
+    ]
     # Sources lie in order, so each two meet once, and once more the other way round after their equal counts are added up.
     met = alike.where(F.size("by_source") > 1).select("lang", "times", "by_source", F.posexplode("by_source").alias("at", "a"))
     met = met.select("lang", "times", "a", F.explode(F.expr("slice(by_source, at + 2, size(by_source))")).alias("b"))
     met = met.groupBy("lang", *(F.col(f"{x}.{c}").alias(f"{x}_{c}") for x in "ab" for c in ("source", "count"))).agg(F.sum("times").alias("times"))
     ways = [F.struct(*(F.col(f"{x}_{c}").alias(f"{y}_{c}") for y, x in zip("ab", order, strict=True) for c in ("source", "count"))) for order in ("ab", "ba")]
     met = met.select("lang", "times", F.inline(F.array(*ways)))
-    met = met.join(pairs, ["lang", "a_source", "b_source"]).withColumns({f"{name}_p": F.expr(share[name]) for name in "ab"})
+    met = met.join(side["a"], ["lang", "a_source"]).join(side["b"], ["lang", "b_source"]).withColumns({f"{name}_p": F.expr(share[name]) for name in "ab"})
     parts = [
         part(pairs, "kept", neither),
         part(with_one[0], "times", f"{only_a} - {neither}"),
@@ -156,13 +161,13 @@ def source_pairs(found: DataFrame, groups: DataFrame) -> DataFrame:
 
 def telling_terms(found: DataFrame, texts: DataFrame, groups: DataFrame, most: int = REPORTED) -> DataFrame:
     """``lang``, ``source``, ``item`` (a term) and ``value`` of the ``most`` terms that a source uses more than its language, by excess."""
-    used = found.select("lang", "digest", "term", "total", F.inline("by_source")).join(groups, ["lang", "source"])
+    used = found.select("lang", "digest", "term", "total", F.inline("by_source")).join(F.broadcast(groups), ["lang", "source"])
     used = used.withColumns({"p": F.expr(smoothed("count", "n", "kept")), "q": F.expr(smoothed("total", "lang_n", "kept"))}).where("p > q")
     used = used.select("lang", "source", "digest", "term", F.expr(excess("p", "q")).alias("value"))
     # Ties at the limit stay until their text decides.
     near = used.withColumn("place", F.rank().over(Window.partitionBy("lang", "source").orderBy(F.desc("value")))).where(F.col("place") <= most)
     near = write_result(found.sparkSession, near.drop("place"), "telling-digests")
-    named = near.join(texts, "digest").select("lang", "source", F.coalesce("term", "text").alias("item"), "value")
+    named = near.join(texts.hint("merge"), "digest").select("lang", "source", F.coalesce("term", "text").alias("item"), "value")
     return named.withColumn("place", _place()).where(F.col("place") <= most).drop("place")
 
 

@@ -1,11 +1,12 @@
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import takewhile
 
 import pytest
 from pyspark.sql import functions as F
 
-from tablelens.llm.source_terms import source_divergence, terms
+from tablelens.llm.source_terms import source_divergence, source_pairs, telling_terms, terms
 
 SCHEMA = "doc_id long, text string, lang string, source string, term string, digest string"
 
@@ -55,3 +56,16 @@ def test_empty_table(spark):
 def test_terms():
     assert terms("Straße ÄB ab_CD,x1".encode()) == [t.encode() for t in ("straße", "Äb", "ab", "cd", "x")]
     assert terms(None) == terms(b"") == []
+
+
+def test_only_sources_are_broadcast(spark):
+    found = spark.createDataFrame([("en", 7, 3, [("a", 1), ("b", 2)], None)], "lang string, digest long, total long, by_source array<struct<source string, count long>>, term string")
+    groups = spark.createDataFrame([("en", "a", 1, 3, 1, 5), ("en", "b", 2, 3, 1, 4)], "lang string, source string, n long, lang_n long, kept long, absent long")
+    texts = spark.createDataFrame([(7, "x")], "digest long, text string")
+    for report in (source_pairs(found, groups), telling_terms(found, texts, groups)):
+        lines = report._jdf.queryExecution().executedPlan().toString().splitlines()
+        depth = lambda line: len(re.match(r"[\s:+-]*", line)[0])
+        for i, line in enumerate(lines):
+            if "BroadcastExchange" in line:
+                sent = list(takewhile(lambda x: depth(x) > depth(line), lines[i + 1 :]))
+                assert not any("FileScan" in x or "Generate" in x for x in sent)  # tables of terms are written before
