@@ -27,8 +27,6 @@ UNDETERMINED = "und"
 #: It holds where too few labelled texts are there to learn limits from (see ``least_scores``).
 LEAST_SCORE = 0.05
 LEAST_TEXTS = 50
-#: Limits are learnt from about so many of the labelled texts, drawn at random, or from all if there are fewer.
-LIMIT_TEXTS = 5_000
 #: A limit is so many times as far below the median score as the lowest twentieth of the scores begins.
 SPREADS = 4
 _BITS = 21  # of one code point; three fit into 64 bits
@@ -138,11 +136,11 @@ def _letter_count(text: str) -> int:
     return int(_letters()[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")].sum())
 
 
-def least_scores(docs: DataFrame, known: dict[str, np.ndarray], text_col: str = "text", lang_col: str = "lang", most: int = LIMIT_TEXTS) -> list[float]:
+def least_scores(docs: DataFrame, known: dict[str, np.ndarray], text_col: str = "text", lang_col: str = "lang") -> list[float]:
     """The least score of a text in a known language, by the number of binary digits of its count of letters.
 
-    Learnt from the scores of about ``most`` texts that have a language, and of their beginnings of
-    many lengths.  Lengths of which there are too few take the limit of the next shorter one.
+    Learnt from the scores of all texts that have a language, and of their beginnings of many
+    lengths.  Lengths of which there are too few take the limit of the next shorter one.
     """
     places = Places(known)
 
@@ -157,7 +155,6 @@ def least_scores(docs: DataFrame, known: dict[str, np.ndarray], text_col: str =
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (sizes, scores, list(counts.values()))], names=["size", "score", "n"])
 
     labelled = docs.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).alias("lang")).dropna().select("text")
-    labelled = labelled.sample(min(1.0, most / max(labelled.count(), 1)), seed=0)
     counts = labelled.mapInArrow(count, "size long, score long, n long").groupBy("size", "score").agg(F.sum("n").alias("n")).orderBy("size", "score").collect()
     limits = [LEAST_SCORE]
     for size in range(1, max([0, *(r["size"] for r in counts)]) + 1):

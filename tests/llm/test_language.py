@@ -46,3 +46,14 @@ def test_texts_in_unknown_languages_go_and_short_ones_stay(spark, data_dir):
     for length in (25, 50, 10_000):
         short = docs.where("lang is not null and length(text) > 50").select(F.left("text", F.lit(length)).alias("text"))
         assert kept(short) > 0.99 * short.count()
+
+
+def test_limits_come_from_all_labelled_texts(spark):
+    # Made up: one text in a hundred is long, and all long ones are alike.
+    text = F.when(F.col("id") % 100 == 0, F.lit(ENGLISH)).otherwise("the fox")
+    docs = spark.range(6_000).select(text.alias("text"), F.lit("en").alias("lang"))
+    known = profiles(docs)
+    limits = least_scores(docs, known)
+    letters = sum(map(str.isalpha, ENGLISH)).bit_length()
+    assert len(limits) == letters + 1
+    assert limits[letters] == round(Places(known).nearest(ENGLISH)[1], 3)  # 60 texts are enough for a limit of their own
