@@ -291,20 +291,17 @@ def concat_by_name(dfs: Sequence[DataFrame], nan_as_null: bool = True) -> DataFr
     return reduce(lambda a, b: a.unionByName(b), aligned)
 
 
-def _cells(df: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
-    """``(column_name, value)`` of every cell; equal values have equal texts, a missing one is null."""
-    cells = []
-    for f in df.schema.fields:
-        c, common = col(f.name), types[f.name]
-        if isinstance(common, T.TimestampType):
-            text = F.unix_micros(c).cast("string")  # a local time can occur twice
-        elif isinstance(common, FRACTIONAL_TYPES):
-            number = c.cast(common) + F.lit(0.0).cast(common)  # makes -0.0 the same as 0.0
-            text = F.when(~F.isnan(number), number.cast("string"))
-        else:
-            text = _convert(c, f.dataType, common).cast("string")
-        cells.append(F.struct(F.lit(f.name).alias("column_name"), text.alias("value")))
-    return df.select(F.inline(F.array(*cells)))
+def _values(df: DataFrame, name: str, common: T.DataType) -> DataFrame:
+    """``value`` of every row in one column; equal values have equal texts, a missing one is null."""
+    c = col(name)
+    if isinstance(common, T.TimestampType):
+        text = F.unix_micros(c).cast("string")  # a local time can occur twice
+    elif isinstance(common, FRACTIONAL_TYPES):
+        number = c.cast(common) + F.lit(0.0).cast(common)  # makes -0.0 the same as 0.0
+        text = F.when(~F.isnan(number), number.cast("string"))
+    else:
+        text = _convert(c, df.schema[name].dataType, common).cast("string")
+    return df.select(text.alias("value"))
 
 
 def compare_columns(left: DataFrame, right: DataFrame, names: tuple[str, str] = ("left", "right")) -> DataFrame:
@@ -312,27 +309,25 @@ def compare_columns(left: DataFrame, right: DataFrame, names: tuple[str, str] =
 
     Values are compared in the type that :func:`concat_by_name` would give the column.  What
     a table without the column would say is null, as is the percentage for a table without rows.
+    Each column is read and counted by itself, so a task holds distinct values of one column
+    only; write a table first if it is costly to derive.
     """
-    types: dict[str, T.DataType] = {}
-    for df in (left, right):
-        for f in df.schema.fields:
-            types[f.name] = merge_types(types[f.name], f.dataType) if f.name in types else f.dataType
-    sides = [_cells(df, types).select("*", F.lit(i).alias("side")) for i, df in enumerate((left, right))]
-    times = [F.count_if(F.col("side") == i).alias(f"_t{i}") for i in (0, 1)]
-    values = sides[0].union(sides[1]).groupBy("column_name", "value").agg(*times)
+    held = [{f.name: f.dataType for f in df.schema.fields} for df in (left, right)]
     present = F.col("value").isNotNull()
-    sums = []
-    held = [{f.name: f.dataType.simpleString() for f in df.schema.fields} for df in (left, right)]
-    for i in (0, 1):
-        t = F.col(f"_t{i}")
-        sums += [F.sum(t).alias(f"_rows{i}"), F.sum(F.when(~present, t).otherwise(0)).alias(f"_missing{i}"), F.count_if(present & (t > 0)).alias(f"_values{i}")]
-    both = F.count_if(present & (F.col("_t0") > 0) & (F.col("_t1") > 0)).alias("_shared")
-    counted = values.groupBy("column_name").agg(*sums, both)
-    rows = [(i, name, held[0].get(name), held[1].get(name)) for i, name in enumerate(types)]
-    columns = left.sparkSession.createDataFrame(rows, "_at int, column_name string, _type0 string, _type1 string")
-    has = [F.col(f"_type{i}").isNotNull() for i in (0, 1)]
-    shown = [F.col(f"_type{i}").alias(f"{n}_type") for i, n in enumerate(names)]
-    shown += [F.when(F.col(f"_rows{i}") > 0, percent_of_total(F.col(f"_missing{i}"), F.col(f"_rows{i}"))).alias(f"{n}_pct_missing") for i, n in enumerate(names)]
-    shown += [F.when(has[i], F.coalesce(F.col(f"_values{i}"), F.lit(0))).alias(f"{n}_values") for i, n in enumerate(names)]
-    shared = F.when(has[0] & has[1], F.coalesce(F.col("_shared"), F.lit(0))).alias("shared_values")
-    return columns.join(counted, "column_name", "left").orderBy("_at").select("column_name", *shown, shared)
+    compared = []
+    for at, name in enumerate(held[0] | held[1]):
+        own = [types.get(name) for types in held]
+        common = merge_types(*(t or T.NullType() for t in own))
+        sides = [_values(df, name, common).withColumn("side", F.lit(i)) for i, df in enumerate((left, right)) if own[i]]
+        times = [F.count_if(F.col("side") == i).alias(f"_t{i}") for i in (0, 1)]
+        values = reduce(DataFrame.union, sides).groupBy("value").agg(*times)
+        kinds, missing, counts = [], [], []
+        for i, n in enumerate(names):
+            t = F.col(f"_t{i}")
+            rows, gaps = F.sum(t), F.sum(F.when(~present, t).otherwise(0))
+            kinds.append(F.lit(own[i] and own[i].simpleString()).cast("string").alias(f"{n}_type"))
+            missing.append(F.when(rows > 0, percent_of_total(gaps, rows)).alias(f"{n}_pct_missing"))
+            counts.append(F.when(F.lit(bool(own[i])), F.count_if(present & (t > 0))).alias(f"{n}_values"))
+        shared = F.when(F.lit(all(own)), F.count_if(present & (F.col("_t0") > 0) & (F.col("_t1") > 0))).alias("shared_values")
+        compared.append(values.agg(*missing, *counts, shared).select(F.lit(at).alias("_at"), F.lit(name).alias("column_name"), *kinds, "*"))
+    return reduce(DataFrame.union, compared).orderBy("_at").drop("_at")

@@ -1,6 +1,7 @@
 """Operators for a first look at a table, against results written out by hand."""
 
 import datetime
+import re
 
 from sample_tables import rows
 
@@ -48,3 +49,11 @@ def test_compared_columns_share_values_across_types(spark):
     ]
     none = compare_columns(left.limit(0), right).where("column_name = 'a'")
     assert rows(none) == [("a", "int", "double", None, 50.0, 0, 1, 0)]
+
+
+def test_compared_columns_are_read_one_by_one(spark, tmp_folder):
+    spark.createDataFrame([(1, "x", 0.5)], "a int, b string, c double").write.parquet(f"{tmp_folder}/t")
+    table = spark.read.parquet(f"{tmp_folder}/t")
+    plan = compare_columns(table, table)._jdf.queryExecution().executedPlan().toString()
+    # So the values that a task holds are those of a single column.
+    assert sorted(re.findall(r"ReadSchema: struct<(.*?)>", plan)) == sorted(["a:int", "b:string", "c:double"] * 2)
