@@ -92,7 +92,8 @@ def frequent_terms(parts: DataFrame, least: int = LEAST_DOCUMENTS, digest: Calla
     merged = write_result(spark, _frequent(parts, least, "digest"), "frequent-digests")
     texts = parts.where("first").groupBy("digest").agg(F.min("term").alias("text"), F.max("term").alias("last"))
     texts = write_result(spark, texts.join(merged.select("digest").hint("merge"), "digest", "left_semi"), "digest-texts")
-    shared = texts.where("text < last").select("digest")
+    # Hardly any: two of a billion terms share a digest of 64 bits less than once in ten tables.
+    shared = F.broadcast(texts.where("text < last").select("digest"))
     apart = _frequent(parts.join(shared, "digest", "left_semi"), least, "digest", "term")
     alone = merged.join(shared, "digest", "left_anti").withColumn("term", F.lit(None).cast("string"))
     return write_result(spark, alone.unionByName(apart), "frequent-terms"), texts.select("digest", "text")
